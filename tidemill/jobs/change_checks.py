@@ -9,19 +9,23 @@ from tidemill.operators.changes import apply_changes, first_arrivals, latest_sta
 
 STATE_CUTOFF_MS = 1715731200000  # 2024-05-15 00:00:00 UTC
 
-FIRST_ARRIVALS_SQL = """
-SELECT * EXCLUDE (rk) FROM (
-  SELECT *, CAST(count(*) OVER (PARTITION BY log_seq) AS INTEGER) AS n_copies,
-         row_number() OVER (PARTITION BY log_seq ORDER BY received_at) AS rk
-  FROM file_changes)
-WHERE rk = 1
-"""
+# Earliest-received row of each log_seq; rows received at the same instant are
+# ordered by their other columns, NULL first.
+_FIRST_ROW = """
+  SELECT * EXCLUDE (rk) FROM (
+    SELECT *, CAST(count(*) OVER (PARTITION BY log_seq) AS INTEGER) AS n_copies,
+           row_number() OVER (PARTITION BY log_seq ORDER BY received_at, shard NULLS FIRST,
+             log_file NULLS FIRST, log_pos NULLS FIRST, op NULLS FIRST, event_ms NULLS FIRST, id NULLS FIRST,
+             task_id NULLS FIRST, status NULLS FIRST, file_size NULLS FIRST, update_time NULLS FIRST) AS rk
+    FROM file_changes)
+  WHERE rk = 1"""
+
+FIRST_ARRIVALS_SQL = _FIRST_ROW
 
-_LAST_EVENT = """
+_LAST_EVENT = f"""
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY id ORDER BY log_seq DESC) AS rk
-    FROM (SELECT DISTINCT log_seq, op, event_ms, id, task_id, status, file_size, update_time
-          FROM file_changes {where}))
+    FROM ({_FIRST_ROW}) {{where}})
   WHERE rk = 1 AND op <> 'DELETE'"""
 
 STATE_AS_OF_SQL = f"""
@@ -34,11 +38,11 @@ SELECT id, task_id, status, file_size, update_time, log_seq AS last_log_seq, eve
 FROM ({_LAST_EVENT.format(where="")})
 """
 
-APPLIED_SNAPSHOT_SQL = """
+APPLIED_SNAPSHOT_SQL = f"""
 WITH snap AS (
   SELECT *, CASE WHEN length(CAST(update_time AS VARCHAR)) = 10 THEN update_time * 1000 ELSE update_time END AS inst
   FROM monitored_files),
-ev AS (SELECT DISTINCT log_seq, op, event_ms, id, task_id, status, file_size, update_time FROM file_changes),
+ev AS ({_FIRST_ROW}),
 app AS (
   SELECT ev.* FROM ev LEFT JOIN snap ON ev.id = snap.id
   WHERE snap.id IS NULL OR snap.inst IS NULL OR snap.inst < ev.event_ms),

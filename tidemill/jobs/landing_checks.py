@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemill.jobs.change_checks import FIRST_ARRIVALS_SQL
 from tidemill.jobs.common import FILE_TIME_COLUMNS, read_table
 from tidemill.operators import landing as ops
 from tidemill.sinks.tables import table_spec
@@ -103,7 +104,7 @@ l AS (
   SELECT id, dt AS landed_dt,
          CASE WHEN length(update_time) = 10 THEN {_LANDED_VERSION} * 1000 ELSE {_LANDED_VERSION} END AS at
   FROM latest),
-ev AS (SELECT DISTINCT log_seq, CAST(id AS VARCHAR) AS id, event_ms FROM file_changes)
+ev AS (SELECT log_seq, CAST(id AS VARCHAR) AS id, event_ms FROM ({FIRST_ARRIVALS_SQL}))
 SELECT l.id, l.landed_dt, count(*) AS n_events, max(ev.event_ms) AS last_event_ms
 FROM l JOIN ev ON ev.id = l.id AND ev.event_ms > l.at
 WHERE l.at IS NOT NULL

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.functions.text import landed_instant_ms, strict_integer, value_text
+from tidemill.operators.changes import first_arrivals
 from tidemill.operators.shape import day_partition
 
 
@@ -107,14 +108,14 @@ def stale_ids(landed: DataFrame, changes: DataFrame, key: str = "id", partition:
 
     The landed instant is the latest version's ``update_time`` (10-character
     text = seconds); rows without an integer time are skipped.  Change events
-    count once per log_seq.
+    count once per log_seq, as their earliest-received row.
     """
     latest = latest_versions(landed, key, partition, version)
     landed_at = (latest.select(F.col(key).alias("__k"), F.col(partition).alias("landed_dt"),
                                landed_instant_ms(F.col(version)).alias("__at"))
                        .where(F.col("__at").isNotNull()))
-    events = (changes.select(F.col(key).cast("string").alias("__k"), "log_seq", "event_ms")
-                     .dropDuplicates(["log_seq"]))
+    events = (first_arrivals(changes, copies=None)
+              .select(F.col(key).cast("string").alias("__k"), "log_seq", "event_ms"))
     later = events.join(landed_at, "__k").where(F.col("event_ms") > F.col("__at"))
     return (later.groupBy(F.col("__k").alias(key), "landed_dt")
                  .agg(F.count(F.lit(1)).alias("n_events"), F.max("event_ms").alias("last_event_ms")))
