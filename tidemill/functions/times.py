@@ -120,7 +120,12 @@ def local_to_ms(local: str | Column, tz: str = "UTC") -> Column:
     t = _col(local)
     if tz not in ("UTC", "Z", "Etc/UTC", "+00:00"):
         t = F.convert_timezone(F.lit(tz), F.lit("UTC"), t)
-    return F.timestamp_diff("MILLISECOND", _epoch_ntz(), t)
+    # Field arithmetic on the wall-clock value: a timestamp difference would go
+    # through the session zone and shift times inside its daylight-saving gaps.
+    days = F.datediff(t.cast("date"), F.lit("1970-01-01").cast("date")).cast("long")
+    millis = F.floor(F.date_part(F.lit("SECOND"), t) * 1000).cast("long")
+    return (days * MS_PER_DAY + F.hour(t).cast("long") * MS_PER_HOUR
+            + F.minute(t).cast("long") * 60_000 + millis)
 
 
 def day_number(local: str | Column) -> Column:
