@@ -72,3 +72,34 @@ def test_apply_changes_only_newer_than_snapshot(spark):
     assert out[5]["status"] == "NEW"
     assert out[8]["status"] == "DONE" and out[8]["remark"] == "r"
     assert out[9]["status"] == "NEW" and out[9]["host"] is None
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_requests_leave_each_day_to_its_last_request(spark, folder):
+    from tidemill.jobs.loads import FILES_WITH_TIMES_SQL, LANDING_ROW_SQL
+
+    d = data_dir(folder)
+    _, landing = request_checks.run_load_requests(spark, d)
+    conds = duck(d).sql("SELECT request_id, requested_at, partition_condition FROM load_requests "
+                        "WHERE extract_type = 1 AND partition_condition IS NOT NULL").fetchall()
+    cond_parts = [f"SELECT files.*, {rid} AS request_id FROM files WHERE {p}"
+                  for rid, _, text in conds for p in text.split("||")]
+    sql = f"""
+    WITH hours AS ({request_checks.EXPANDED_HOURS_SQL}),
+    ok AS (SELECT r.* FROM load_requests r WHERE r.extract_type = 1 AND r.target_table = 'ods_monitored_files'
+           AND NOT EXISTS (SELECT 1 FROM hours h WHERE h.request_id = r.request_id AND h.hour_start IS NULL)),
+    {FILES_WITH_TIMES_SQL},
+    by_hour AS (
+      SELECT DISTINCT files.*, ok.request_id FROM files
+      JOIN hours h ON files.created = h.hour_start
+                   OR (files.inst >= epoch_ms(h.hour_start) AND files.inst < epoch_ms(h.hour_start) + 3600000)
+      JOIN ok ON ok.request_id = h.request_id AND ok.partition_condition IS NULL),
+    pairs AS (SELECT * FROM by_hour {''.join(' UNION ALL ' + c for c in cond_parts)}),
+    landed AS (
+      SELECT {LANDING_ROW_SQL}, pairs.request_id, ok.requested_at
+      FROM pairs JOIN ok USING (request_id)),
+    last AS (SELECT dt, arg_max(request_id, (requested_at, request_id)) AS winner FROM landed GROUP BY dt)
+    SELECT landed.* EXCLUDE (request_id, requested_at) FROM landed JOIN last USING (dt)
+    WHERE landed.request_id = last.winner
+    """
+    assert_same_rows(spark.table(landing), d, sql)

@@ -3,10 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from tidemill.jobs.common import CREATE_TIME, UPDATE_TIME, read_table
+from pyspark.sql import functions as F
+
+from tidemill.jobs.common import (
+    CREATE_TIME,
+    FILE_TIME_COLUMNS,
+    LANDING_TABLE,
+    UPDATE_TIME,
+    make_target,
+    new_database,
+    read_table,
+    source,
+)
 from tidemill.operators.requests import expand_hours, late_runs, request_windows as merged_windows, uncovered_hours
-from tidemill.plans.requests import request_outcomes
+from tidemill.operators.shape import conform_to_table, derive_day_partition, stringify_columns, untimed_rows
+from tidemill.plans.loads import full_load
+from tidemill.plans.requests import final_landing, request_batches, request_outcomes
+from tidemill.session import work_path
+from tidemill.sinks.tables import overwrite_partitions, table_schema
 
 PERIOD_START_MS = 1714521600000  # 2024-05-01 00:00 UTC
 PERIOD_HOURS = 672               # through 2024-05-28 23:00 UTC
@@ -116,8 +130,40 @@ def late_request_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scheduled_request_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Outcome and row count of every submitted load request."""
+    """Outcome and row count of every submitted load request, after writing their targets."""
+    return run_load_requests(spark, data_dir)[0]
+
+
+def run_load_requests(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
+    """Run every submitted load request; returns the outcomes and the landing table written.
+
+    Requests are validated before anything is read.  The loaded requests'
+    targets are then written as running them in ``requested_at`` order would
+    leave them: full loads replace their snapshot, and each incremental batch
+    replaces the day partitions it touches, so a day keeps the rows of the last
+    request that touched it.  Each target is written once.
+    """
     requests = read_table(spark, data_dir, "load_requests")
     files = read_table(spark, data_dir, "monitored_files")
     counts = {target: read_table(spark, data_dir, src).count() for target, src in FULL_LOAD_SOURCES.items()}
-    return request_outcomes(requests, files, counts, CREATE_TIME, UPDATE_TIME)
+    outcomes = request_outcomes(requests, files, counts, CREATE_TIME, UPDATE_TIME).cache()
+    loaded = requests.join(outcomes.where(F.col("status") == "loaded").select("request_id"), "request_id", "left_semi")
+
+    database = new_database(spark)
+    for target, src in FULL_LOAD_SOURCES.items():
+        if loaded.where((F.col("extract_type") == 0) & (F.col("target_table") == target)).limit(1).count():
+            full_load(spark, source(data_dir, src), make_target(spark, data_dir, database, target))
+    incremental = loaded.where((F.col("extract_type") == 1) & (F.col("target_table") == LANDING_TABLE))
+    landing = make_target(spark, data_dir, database, LANDING_TABLE)
+    pairs = request_batches(incremental, files, CREATE_TIME, UPDATE_TIME)
+
+    def to_landing(df: DataFrame) -> DataFrame:
+        with_dt = derive_day_partition(df, FILE_TIME_COLUMNS, "dt", on_missing="keep")
+        return stringify_columns(with_dt, exclude=("dt", "request_id", "requested_at"))
+
+    final = final_landing(pairs, to_landing)
+    overwrite_partitions(conform_to_table(final, table_schema(spark, landing)), landing)
+    # rows a condition selected but no time column can place in a day partition
+    untimed = untimed_rows(pairs, FILE_TIME_COLUMNS)
+    untimed.write.mode("append").parquet(work_path(spark, "warehouse", database, "request_quarantine"))
+    return outcomes, landing

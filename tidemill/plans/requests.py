@@ -96,4 +96,51 @@ def request_outcomes(requests: DataFrame, rows: DataFrame, source_counts: dict,
                     .select(F.col(key), "status", "reason", n_rows.alias("n_rows")))
 
 
-__all__ = ["request_status", "condition_counts", "hour_request_counts", "request_outcomes", "MS_PER_HOUR"]
+def request_batches(requests: DataFrame, rows: DataFrame, created, updated, key: str = "request_id") -> DataFrame:
+    """Every (request, source row) pair an incremental request loads, copies included.
+
+    Hour requests take each matching row once; condition requests take a row
+    once per condition it satisfies.  Rows are matched to hours through their
+    creation hour and update hour, so the source is scanned once however many
+    requests there are.  Adds ``key`` and ``requested_at`` to the row's columns.
+    """
+    from tidemill.operators.profile import hour_keys
+
+    c_ms, u_ms = hour_keys(created, updated)
+    hours = (expand_hours(requests.where(F.col("partition_condition").isNull()), key)
+             .select(key, F.unix_millis("hour_start").alias("hour")).distinct()
+             .join(requests.select(key, "requested_at"), key))
+    # a row matching two hours of one request is loaded by it once; identical
+    # source rows stay separate rows
+    keyed = (rows.withColumn("__row", F.monotonically_increasing_id())
+                 .withColumn("__hours", F.array_distinct(F.array_compact(F.array(c_ms, u_ms)))))
+    by_hour = (keyed.select("*", F.explode("__hours").alias("hour"))
+                    .join(hours, "hour")
+                    .dropDuplicates(["__row", key])
+                    .select(*rows.columns, key, "requested_at"))
+    cond_requests = (requests.where(F.col("partition_condition").isNotNull())
+                             .select(key, "requested_at", "partition_condition").collect())
+    pieces = [(r[key], r["requested_at"], p) for r in cond_requests for p in r["partition_condition"].split("||")]
+    if not pieces:
+        return by_hour
+    matches = F.array_compact(F.array(*[
+        F.when(F.coalesce(F.expr(p), F.lit(False)), F.struct(F.lit(rid).alias(key), F.lit(at).alias("requested_at")))
+        for rid, at, p in pieces]))
+    by_condition = (rows.select("*", F.explode(matches).alias("__m"))
+                        .select(*rows.columns, F.col(f"__m.{key}").alias(key), F.col("__m.requested_at")))
+    return by_hour.unionByName(by_condition)
+
+
+def final_landing(pairs: DataFrame, to_landing, key: str = "request_id") -> DataFrame:
+    """Landing contents after running the requests in ``requested_at`` order, each replacing its days.
+
+    A day partition ends up holding the rows of the last request whose batch
+    had a row in that day.  ``to_landing`` turns source rows into landing rows
+    with a ``dt`` column; the request columns are carried through it.  Rows
+    without a day partition are left out (see :func:`untimed_pairs`).
+    """
+    landed = to_landing(pairs).where(F.col("dt").isNotNull())
+    last = (landed.groupBy("dt").agg(F.max(F.struct("requested_at", key)).alias("__last"))
+                  .select("dt", F.col(f"__last.{key}").alias("__winner")))
+    keep = [c for c in landed.columns if c not in (key, "requested_at")]
+    return landed.join(last, "dt").where(F.col(key) == F.col("__winner")).select(*keep)
