@@ -50,6 +50,8 @@ CASES = [
     (change_checks.dedupe_redelivered_changes, change_checks.FIRST_ARRIVALS_SQL),
     (change_checks.state_as_of, change_checks.STATE_AS_OF_SQL),
     (change_checks.apply_changes_to_snapshot, change_checks.APPLIED_SNAPSHOT_SQL),
+    (change_checks.current_file_state, change_checks.CURRENT_STATE_SQL),
+    (landing_checks.landing_partition_audit, landing_checks.LANDING_PARTITION_AUDIT_SQL),
     (request_checks.expand_batch_hours, request_checks.EXPANDED_HOURS_SQL),
     (request_checks.request_windows, request_checks.REQUEST_WINDOWS_SQL),
     (request_checks.missing_hour_batches, request_checks.MISSING_HOURS_SQL),

@@ -74,3 +74,8 @@ def state_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_changes_to_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source snapshot brought up to date with the changes newer than its rows."""
     return apply_changes(read_table(spark, data_dir, "monitored_files"), read_table(spark, data_dir, "file_changes"))
+
+
+def current_file_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """State of every monitored file after all captured changes (greatest log_seq wins, deletes remove)."""
+    return latest_state(read_table(spark, data_dir, "file_changes"))

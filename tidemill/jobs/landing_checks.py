@@ -175,3 +175,18 @@ def target_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = ("target_table string, position int, source_column string, source_type string, "
               "target_column string, target_type string, action string")
     return spark.createDataFrame(rows, schema).withColumn("position", F.col("position").cast("int"))
+
+
+LANDING_PARTITION_AUDIT_SQL = """
+WITH copies AS (SELECT *, count(*) AS n FROM landed_files GROUP BY ALL)
+SELECT dt, CAST(sum(n) AS BIGINT) AS n_rows, count(*) AS n_distinct_rows, count(DISTINCT id) AS n_ids,
+       max(CASE WHEN regexp_full_match(update_time, '-?[0-9]+')
+                THEN CASE WHEN length(update_time) = 10 THEN TRY_CAST(update_time AS BIGINT) * 1000
+                          ELSE TRY_CAST(update_time AS BIGINT) END END) AS last_update_ms
+FROM copies GROUP BY dt
+"""
+
+
+def landing_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing day partition: rows, distinct rows, distinct ids and newest landed update."""
+    return ops.partition_audit(read_table(spark, data_dir, "landed_files"))

@@ -121,6 +121,21 @@ def stale_ids(landed: DataFrame, changes: DataFrame, key: str = "id", partition:
                  .agg(F.count(F.lit(1)).alias("n_events"), F.max("event_ms").alias("last_event_ms")))
 
 
+def partition_audit(landed: DataFrame, key: str = "id", partition: str = "dt",
+                    version: str = "update_time") -> DataFrame:
+    """Per day partition: rows, distinct rows, distinct ids and the newest landed update instant.
+
+    Identical rows are first combined with their count, so repeats cost one
+    row each in the second aggregation.
+    """
+    copies = landed.groupBy(*landed.columns).agg(F.count(F.lit(1)).alias("__n"))
+    return (copies.groupBy(partition)
+                  .agg(F.sum("__n").cast("bigint").alias("n_rows"),
+                       F.count(F.lit(1)).alias("n_distinct_rows"),
+                       F.count_distinct(key).alias(f"n_{key}s"),
+                       F.max(landed_instant_ms(F.col(version))).alias("last_update_ms")))
+
+
 def approx_distinct_per_partition(landed: DataFrame, key: str = "id", partition: str = "dt",
                                   rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct ids per day partition."""
