@@ -51,6 +51,13 @@ CASES = [
     (change_checks.state_as_of, change_checks.STATE_AS_OF_SQL),
     (change_checks.apply_changes_to_snapshot, change_checks.APPLIED_SNAPSHOT_SQL),
     (change_checks.current_file_state, change_checks.CURRENT_STATE_SQL),
+    (source_checks.hour_rows, source_checks.HOUR_ROWS_SQL),
+    (source_checks.day_rows, source_checks.DAY_ROWS_SQL),
+    (source_checks.condition_slice_rows, source_checks.CONDITION_SLICE_ROWS_SQL),
+    (source_checks.text_rows, source_checks.TEXT_ROWS_SQL),
+    (source_checks.valid_file_days, source_checks.VALID_FILE_DAYS_SQL),
+    (loads.conformed_snapshot_rows, loads.FILES_SNAPSHOT_SQL),
+    (loads.hour_load_audit, loads.HOUR_LOAD_AUDIT_SQL),
     (landing_checks.landing_partition_audit, landing_checks.LANDING_PARTITION_AUDIT_SQL),
     (request_checks.expand_batch_hours, request_checks.EXPANDED_HOURS_SQL),
     (request_checks.request_windows, request_checks.REQUEST_WINDOWS_SQL),

@@ -103,6 +103,16 @@ def test_task_table_text_target_matches_python(spark, folder):
     assert got == _expected_ods_tasks(d)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_normalized_task_table_matches_python(spark, folder):
+    from tidemill.jobs import source_checks
+
+    d = data_dir(folder)
+    got = sorted((tuple(r) for r in source_checks.normalized_tasks(spark, d).collect()), key=repr)
+    want = [(r[0], r[1], r[2], None if r[3] is None else str(r[3]), *r[4:]) for r in _expected_ods_tasks(d)]
+    assert got == sorted(want, key=repr)
+
+
 def test_short_target_is_refused_before_writing(spark):
     r = loads.full_load_short_target(spark, data_dir("sf0.001")).first()
     assert r["refused"] and r["rows_after"] == 0

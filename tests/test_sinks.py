@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from tidemill.jobs import loads
 from tidemill.jobs.common import FILE_TIME_COLUMNS, landing_with_history, make_target, new_database, source
-from tidemill.plans.loads import extract, incremental_load, landing_rows
+from tidemill.plans.loads import incremental_extract, incremental_load, landing_rows
 from tidemill.sinks.tables import (
     TableSpec,
     commit_merge,
@@ -82,7 +82,7 @@ def test_merge_keeps_other_keys_and_is_idempotent(spark, tmp_path):
 
 
 def _day_rows(spark, d, target):
-    batch, _ = extract(spark, source(d, "monitored_files"), FILE_TIME_COLUMNS, hours=loads.ONE_DAY)
+    batch, _ = incremental_extract(spark, source(d, "monitored_files"), FILE_TIME_COLUMNS, hours=loads.ONE_DAY)
     return landing_rows(batch, FILE_TIME_COLUMNS, target=table_schema(spark, target))
 
 

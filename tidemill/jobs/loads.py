@@ -18,14 +18,16 @@ from tidemill.jobs.common import (
     landing_with_history,
     make_target,
     new_database,
+    read_table,
     source,
     table_path,
 )
 from tidemill.operators.audit import extract_audit as audit_extract
 from tidemill.operators.audit import partition_counts
 from tidemill.operators.shape import SchemaMismatch
-from tidemill.plans.loads import extract, incremental_load, landing_rows, full_load, run_pipeline
+from tidemill.plans.loads import incremental_extract, incremental_load, landing_rows, full_load, run_pipeline
 from tidemill.session import work_path, new_run_id
+from tidemill.sinks.tables import table_schema
 
 ONE_HOUR = ["2024051014"]
 ONE_DAY = [f"20240510{h:02d}" for h in range(24)]
@@ -205,14 +207,14 @@ def incremental_load_conditions(spark: SparkSession, data_dir: str) -> DataFrame
 
 def extract_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and slices read by the condition-sliced extract."""
-    batch, n_slices = extract(spark, source(data_dir, "monitored_files"), FILE_TIME_COLUMNS,
+    batch, n_slices = incremental_extract(spark, source(data_dir, "monitored_files"), FILE_TIME_COLUMNS,
                               predicates=DAY_CONDITIONS)
     return audit_extract(batch, n_slices)
 
 
 def batch_dt_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows the 2024-05-10 backfill sends to each day partition (nothing is written)."""
-    batch, _ = extract(spark, source(data_dir, "monitored_files"), FILE_TIME_COLUMNS, hours=ONE_DAY)
+    batch, _ = incremental_extract(spark, source(data_dir, "monitored_files"), FILE_TIME_COLUMNS, hours=ONE_DAY)
     return partition_counts(landing_rows(batch, FILE_TIME_COLUMNS), "dt")
 
 
@@ -324,6 +326,30 @@ def custom_source_sink_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_batch(spark: SparkSession, data_dir: str, hours, tz: str = "UTC") -> DataFrame:
     """The landing rows a backfill of ``hours`` would write (nothing is written)."""
-    batch, _ = extract(spark, source(data_dir, "monitored_files"), FILE_TIME_COLUMNS, hours=hours, tz=tz)
+    batch, _ = incremental_extract(spark, source(data_dir, "monitored_files"), FILE_TIME_COLUMNS, hours=hours, tz=tz)
     return landing_rows(batch, FILE_TIME_COLUMNS, tz)
 
+
+
+HOUR_LOAD_AUDIT_SQL = f"SELECT count(*) AS n_rows FROM ({HOUR_BATCH_LANDING_SQL})"
+
+
+def hour_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows the hourly load of 2024-05-10 14:00 writes, counted on the write itself."""
+    from tidemill.operators.audit import load_audit
+    from tidemill.sinks.tables import overwrite_partitions
+
+    target = _landing_target(spark, data_dir)
+    batch, _ = incremental_extract(spark, source(data_dir, "monitored_files"), FILE_TIME_COLUMNS, hours=ONE_HOUR)
+    rows = landing_rows(batch, FILE_TIME_COLUMNS, target=table_schema(spark, target))
+    return load_audit(rows, lambda df: overwrite_partitions(df, target))
+
+
+def conformed_snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source rows given the snapshot table's names and types by position (nothing is written)."""
+    from tidemill.operators.shape import conform_to_table
+    from tidemill.sinks.tables import table_spec
+
+    spec = table_spec(read_table(spark, data_dir, "target_columns"), SNAPSHOT_TABLE)
+    schema = T.DataType.fromDDL(", ".join(f"`{n}` {t}" for n, t in spec.columns))
+    return conform_to_table(read_table(spark, data_dir, "monitored_files"), schema)

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.functions.times import format_epoch, hour_window_ms, reformat_text, text_to_ms
+from tidemill.functions.times import hour_window_ms
+from tidemill.operators.timecols import format_epoch_columns, parse_time_columns, reformat_time_columns
 from tidemill.jobs.common import ACK_TIME, CREATE_TIME, FILE_DAY, FILE_TIME_COLUMNS, UPDATE_TIME, read_table, source
 from tidemill.operators.profile import (
     cross_day_counts,
@@ -183,14 +184,14 @@ def id_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def format_update_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every update time as 14-digit Asia/Shanghai local text."""
-    return read_table(spark, data_dir, "monitored_files").select(
-        "id", format_epoch(F.col("update_time"), "yyyyMMddHHmmss", "auto", "Asia/Shanghai").alias("update_text"))
+    rows = read_table(spark, data_dir, "monitored_files").select("id", F.col("update_time").alias("update_text"))
+    return format_epoch_columns(rows, ["update_text"], "yyyyMMddHHmmss", "auto", "Asia/Shanghai")
 
 
 def parse_create_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every creation hour as epoch milliseconds; invalid text gives NULL."""
-    return read_table(spark, data_dir, "monitored_files").select(
-        "id", text_to_ms(F.col("create_time"), CREATE_TIME.pattern).alias("create_ms"))
+    rows = read_table(spark, data_dir, "monitored_files").select("id", F.col("create_time").alias("create_ms"))
+    return parse_time_columns(rows, ["create_ms"], CREATE_TIME.pattern, on_error="null")
 
 
 def validate_time_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,8 +202,8 @@ def validate_time_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reformat_ack_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Acknowledgement times rewritten from yyyyMMddHHmmss to yyyy-MM-dd HH:mm:ss."""
-    return read_table(spark, data_dir, "monitored_files").select(
-        "id", reformat_text(F.col("ack_time"), ACK_TIME.pattern, "yyyy-MM-dd HH:mm:ss").alias("ack_text"))
+    rows = read_table(spark, data_dir, "monitored_files").select("id", F.col("ack_time").alias("ack_text"))
+    return reformat_time_columns(rows, ["ack_text"], ACK_TIME.pattern, "yyyy-MM-dd HH:mm:ss", on_error="null")
 
 
 def window_gap_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,3 +252,82 @@ def adaptive_key_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_split_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """16 read slices of nearly equal size from approximate key quantiles."""
     return quantile_splits(read_table(spark, data_dir, "monitored_files"), "id", slices=16)
+
+
+# ---------------------------------------------------------------------------
+# One job per building block, over the whole source table
+# ---------------------------------------------------------------------------
+
+HOUR_ROWS_SQL = f"""
+SELECT * FROM monitored_files
+WHERE create_time = '2024-05-10-14' OR ({_INSTANT} >= 1715349600000 AND {_INSTANT} < 1715353200000)
+"""
+
+DAY_ROWS_SQL = f"""
+SELECT * FROM monitored_files
+WHERE create_time IN (SELECT printf('2024-05-10-%02d', h) FROM range(24) t(h))
+   OR ({_INSTANT} >= 1715299200000 AND {_INSTANT} < 1715385600000)
+"""
+
+CONDITION_SLICE_ROWS_SQL = """
+SELECT * FROM monitored_files WHERE update_time >= 1715472000000 AND update_time < 1715558400000
+UNION ALL
+SELECT * FROM monitored_files WHERE starts_with(create_time, '2024-05-12-')
+"""
+
+TEXT_ROWS_SQL = """
+SELECT CAST(id AS VARCHAR) AS id, CAST(task_id AS VARCHAR) AS task_id, host, file_path,
+       CAST(file_size AS VARCHAR) AS file_size, status, checksum, create_time,
+       CAST(update_time AS VARCHAR) AS update_time, file_day, ack_time, remark
+FROM monitored_files
+"""
+
+VALID_FILE_DAYS_SQL = """
+SELECT id, CASE WHEN regexp_full_match(file_day, '[0-9]{8}') AND try_strptime(file_day, '%Y%m%d') IS NOT NULL
+                THEN file_day END AS file_day
+FROM monitored_files
+"""
+
+
+def hour_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source rows created or updated in hour 2024-05-10 14:00 UTC: any time column in the window."""
+    from tidemill.operators.windows import filter_any_time_column
+
+    return filter_any_time_column(read_table(spark, data_dir, "monitored_files"), FILE_TIME_COLUMNS, FILTER_HOUR)
+
+
+def day_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source rows of the 24 hours of 2024-05-10, each once, through one merged filter."""
+    from tidemill.operators.windows import filter_hours
+
+    return filter_hours(read_table(spark, data_dir, "monitored_files"), FILE_TIME_COLUMNS, DAY_HOURS)
+
+
+def condition_slice_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source rows once per satisfied slice condition, in one scan."""
+    from tidemill.jobs.loads import DAY_CONDITIONS
+    from tidemill.operators.windows import union_slices
+
+    return union_slices(read_table(spark, data_dir, "monitored_files"), DAY_CONDITIONS)
+
+
+def text_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every source value in its landing text form."""
+    from tidemill.operators.shape import stringify_columns
+
+    return stringify_columns(read_table(spark, data_dir, "monitored_files"))
+
+
+def valid_file_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The file day of every row when it is a valid yyyyMMdd date, else NULL."""
+    from tidemill.operators.timecols import validate_time_columns
+
+    rows = read_table(spark, data_dir, "monitored_files").select("id", "file_day")
+    return validate_time_columns(rows, ["file_day"], FILE_DAY.pattern, on_error="null")
+
+
+def normalized_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The task table with every column reduced to int, bigint, double or string."""
+    from tidemill.operators.shape import normalize_types
+
+    return normalize_types(read_table(spark, data_dir, "monitor_tasks"))

@@ -69,8 +69,8 @@ def full_load(spark: SparkSession, source, table: str, column: str | None = None
     return LoadReport(n_rows=n_rows, table=table)
 
 
-def extract(spark: SparkSession, source, time_columns, hours=None, predicates=None, tz: str = "UTC",
-            overlap: str = "once", end: str = "open") -> tuple[DataFrame, int]:
+def incremental_extract(spark: SparkSession, source, time_columns, hours=None, predicates=None,
+                        tz: str = "UTC", overlap: str = "once", end: str = "open") -> tuple[DataFrame, int]:
     """Read the rows of a batch: by hours, or by user-written conditions.
 
     Returns the rows and the number of read slices.  Conditions take
@@ -129,7 +129,7 @@ def incremental_load(spark: SparkSession, source, table: str, time_columns, *, w
         for h in hours:
             parse_hour(h, tz)
     target = table_schema(spark, table)
-    batch, n_slices = extract(spark, source, time_columns, hours, predicates, tz, overlap, end)
+    batch, n_slices = incremental_extract(spark, source, time_columns, hours, predicates, tz, overlap, end)
     rows = landing_rows(batch, time_columns, tz, target)
     if write == "replace":
         n_rows = overwrite_partitions(rows, table)
