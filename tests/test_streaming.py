@@ -58,17 +58,20 @@ def test_state_upsert_is_order_independent_and_replay_safe(spark, tmp_path):
               _event(5, "UPDATE", HOUR + 1, 6, T0, "NEW")]
     landed = spark.createDataFrame(events, cs.CHANGE_SCHEMA).withColumn("dt", F.lit(20240510))
 
-    def run(order, name):
-        state, staging = str(tmp_path / name / "state"), str(tmp_path / name / "staging")
+    def run(order, name, compact_after=None):
+        state = str(tmp_path / name / "state")
         for batch_id, idx in enumerate(order):
-            part = landed.where(F.col("log_seq").isin(idx))
-            cs.upsert_batch(part, batch_id, state, staging, buckets=4)
-        cs.upsert_batch(landed.where(F.col("log_seq").isin(order[-1])), len(order) - 1, state, staging, buckets=4)
+            cs.upsert_batch(landed.where(F.col("log_seq").isin(idx)), batch_id, state)
+            if compact_after == batch_id:
+                cs.compact_state(spark, state)
+        # a replayed last micro-batch
+        cs.upsert_batch(landed.where(F.col("log_seq").isin(order[-1])), len(order) - 1, state)
         return sorted(tuple(r) for r in cs.read_state(spark, state).collect())
 
     a = run([[1, 4], [2, 5], [3, 6]], "a")
-    b = run([[3, 6], [1, 2], [4, 5]], "b")
-    assert a == b == [(6, 7, "FAILED", 10, HOUR + 2, 6, HOUR + 2)]
+    b = run([[3, 6], [1, 2], [4, 5]], "b", compact_after=1)
+    c = run([[5], [3], [1, 2, 4, 6]], "c", compact_after=0)
+    assert a == b == c == [(6, 7, "FAILED", 10, HOUR + 2, 6, HOUR + 2)]
 
 
 def test_hour_closes_at_end_plus_lateness_inclusive(spark, tmp_path):
