@@ -19,6 +19,8 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -161,10 +163,17 @@ def stage_merge(spark: SparkSession, batch: DataFrame, table: str, keys, run: Me
             _check_shape(batch, spark, table)
             batch.write.mode("overwrite").parquet(run.batch)
         staged = spark.read.parquet(run.batch)
-        old = spark.table(table)
-        touched = staged.select(*parts).distinct()
-        kept = (old.join(touched, parts, "left_semi")
-                   .join(staged.select(*keys).distinct(), keys, "left_anti"))
+        # The touched partition values (one per day of the batch) become a
+        # static filter, so only those partitions of the table are listed and read.
+        touched = [tuple(r) for r in staged.select(*parts).distinct().collect()]
+        if not touched:
+            old = spark.table(table).where(F.lit(False))
+        elif len(parts) == 1:
+            old = spark.table(table).where(F.col(parts[0]).isin([t[0] for t in touched]))
+        else:
+            match = [reduce(and_, [F.col(p) == F.lit(v) for p, v in zip(parts, t)]) for t in touched]
+            old = spark.table(table).where(reduce(or_, match))
+        kept = old.join(staged.select(*keys).distinct(), keys, "left_anti")
         merged = kept.select(*old.columns).unionByName(staged.select(*old.columns))
         merged.write.mode("overwrite").partitionBy(*parts).parquet(run.merged)
     schema = table_schema(spark, table)
