@@ -7,7 +7,6 @@ they fuse into the scan's whole-stage-codegen span and never shuffle.
 from __future__ import annotations
 
 from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -130,7 +129,3 @@ def untimed_rows(df: DataFrame, time_columns, tz: str = "UTC", name: str = "reas
     """The rows no time column can place in a day partition, with the reason."""
     reason = untimed_reason(time_columns, tz)
     return df.where(reason.isNotNull()).withColumn(name, reason)
-
-
-def any_of(conditions) -> Column:
-    return reduce(or_, conditions)

@@ -21,7 +21,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.functions.times import MS_PER_HOUR
 from tidemill.operators.profile import hour_pair_histogram, pair_hours
 from tidemill.operators.requests import expand_hours
 

@@ -25,16 +25,6 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` usable, keeping a checkpoint folder already set."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    root = spark.conf.get("spark.checkpoint.dir", None) or (shared_root(spark) + "/_checkpoints")
-    spark.sparkContext.setCheckpointDir(root)
-    return spark.sparkContext.getCheckpointDir()
-
-
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared folder reserved for this library."""
     return "/".join([shared_root(spark), "tidemill", *parts])
