@@ -146,7 +146,7 @@ def run_load_requests(spark: SparkSession, data_dir: str) -> tuple[DataFrame, st
     requests = read_table(spark, data_dir, "load_requests")
     files = read_table(spark, data_dir, "monitored_files")
     counts = {target: read_table(spark, data_dir, src).count() for target, src in FULL_LOAD_SOURCES.items()}
-    outcomes = request_outcomes(requests, files, counts, CREATE_TIME, UPDATE_TIME).cache()
+    outcomes = request_outcomes(requests, files, counts, CREATE_TIME, UPDATE_TIME)
     loaded = requests.join(outcomes.where(F.col("status") == "loaded").select("request_id"), "request_id", "left_semi")
 
     database = new_database(spark)
