@@ -88,6 +88,25 @@ def test_hour_closes_at_end_plus_lateness_inclusive(spark, tmp_path):
     assert counts == [("INSERT", 1), ("UPDATE", 1)]
     late = cs.read_late(spark, paths.late).collect()
     assert [(r["log_seq"], r["lateness_ms"]) for r in late] == [(2, 6 * 3_600_000)]
+    # the late arrival moved the clock past the hour's deadline, so the hour closed
+    closed = sorted((r["op"], r["n_events"]) for r in cs.read_closed(spark, paths).collect())
+    assert closed == counts
+
+
+def test_closed_hours_are_emitted_once(spark, tmp_path):
+    root = str(tmp_path)
+    landed, watch = f"{root}/landed", f"{root}/watch"
+    paths = cs.HourlyCountPaths(counts=f"{root}/counts", late=f"{root}/late", checkpoints=f"{root}/ck")
+    rounds = [[_event(1, "INSERT", HOUR, 5, T0)],
+              [_event(2, "INSERT", HOUR + 3_600_000, 6, T0 + dt.timedelta(hours=8))],
+              [_event(3, "INSERT", HOUR + 19 * 3_600_000, 7, T0 + dt.timedelta(hours=20))]]
+    for i, rows in enumerate(rounds):
+        _drop(spark, rows, watch, f"part-{i}")
+        cs.await_all(cs.land_changes(spark, cs.read_change_files(spark, watch), landed, f"{root}/ck/landing"))
+        cs.await_all(*cs.hourly_counts(spark, cs.read_landed_stream(spark, landed), paths))
+    closed = sorted((r["event_hour"], r["n_events"]) for r in cs.read_closed(spark, paths).collect())
+    assert closed == [(T0, 1), (T0 + dt.timedelta(hours=1), 1)]
+    assert cs.read_counts(spark, paths.counts).count() == 3
 
 
 def test_file_ingest_lands_and_quarantines_once(spark, tmp_path):

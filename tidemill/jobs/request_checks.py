@@ -18,7 +18,7 @@ from tidemill.jobs.common import (
 from tidemill.operators.requests import expand_hours, late_runs, request_windows as merged_windows, uncovered_hours
 from tidemill.operators.shape import conform_to_table, derive_day_partition, stringify_columns, untimed_rows
 from tidemill.plans.loads import full_load
-from tidemill.plans.requests import final_landing, request_batches, request_outcomes
+from tidemill.plans.requests import final_landing, request_batches, request_outcomes, request_status
 from tidemill.session import work_path
 from tidemill.sinks.tables import overwrite_partitions, table_schema
 
@@ -144,15 +144,17 @@ def run_load_requests(spark: SparkSession, data_dir: str) -> tuple[DataFrame, st
     request that touched it.  Each target is written once.
     """
     requests = read_table(spark, data_dir, "load_requests")
+    # validation reads only the request table; sources are read for loaded requests only
+    status = request_status(requests)
+    loaded = requests.join(status.where(F.col("status") == "loaded").select("request_id"), "request_id", "left_semi")
+    full_targets = {r[0] for r in loaded.where(F.col("extract_type") == 0).select("target_table").distinct().collect()}
+    counts = {t: read_table(spark, data_dir, src).count() for t, src in FULL_LOAD_SOURCES.items() if t in full_targets}
     files = read_table(spark, data_dir, "monitored_files")
-    counts = {target: read_table(spark, data_dir, src).count() for target, src in FULL_LOAD_SOURCES.items()}
     outcomes = request_outcomes(requests, files, counts, CREATE_TIME, UPDATE_TIME)
-    loaded = requests.join(outcomes.where(F.col("status") == "loaded").select("request_id"), "request_id", "left_semi")
 
     database = new_database(spark)
-    for target, src in FULL_LOAD_SOURCES.items():
-        if loaded.where((F.col("extract_type") == 0) & (F.col("target_table") == target)).limit(1).count():
-            full_load(spark, source(data_dir, src), make_target(spark, data_dir, database, target))
+    for target in sorted(full_targets & set(FULL_LOAD_SOURCES)):
+        full_load(spark, source(data_dir, FULL_LOAD_SOURCES[target]), make_target(spark, data_dir, database, target))
     incremental = loaded.where((F.col("extract_type") == 1) & (F.col("target_table") == LANDING_TABLE))
     landing = make_target(spark, data_dir, database, LANDING_TABLE)
     pairs = request_batches(incremental, files, CREATE_TIME, UPDATE_TIME)
