@@ -1,0 +1,9 @@
+"""tidemill: load relational tables into a Parquet warehouse with Spark, and audit what landed.
+
+Subpackages: ``functions`` (column expressions), ``sources`` (JDBC and native
+tables), ``operators`` (filters, shaping, audits, planning), ``sinks``
+(catalog tables), ``plans`` (loads), ``streaming`` (ingest as streams) and
+``jobs`` (ready-made jobs over a folder of tables).
+"""
+
+__version__ = "0.1.0"

@@ -41,7 +41,7 @@ def _descend(key: Column, lo: Column, hi: Column, depth: int) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(depth)), start, step)
 
 
-def adaptive_key_ranges(df: DataFrame, column: str, parts: int = 16, depth: int = 8) -> DataFrame:
+def adaptive_key_ranges(df: DataFrame, column: str, parts: int = 16, depth: int = 12) -> DataFrame:
     """Ranges ``lower`` (inclusive), ``upper`` (exclusive), ``n_rows`` over the key space.
 
     Starting from ``[min, max + 1)``, every range holding more than

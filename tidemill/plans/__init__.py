@@ -1,0 +1 @@
+"""Loads composed from sources, operators and sinks."""

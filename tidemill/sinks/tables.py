@@ -147,21 +147,26 @@ def merge_run(spark: SparkSession, table: str, run_id: str) -> MergeRun:
     return MergeRun(work_path(spark, "merge", _safe(table), _safe(run_id)))
 
 
-def stage_merge(spark: SparkSession, batch: DataFrame, table: str, keys, run: MergeRun) -> DataFrame:
+def stage_merge(spark: SparkSession, batch: DataFrame, table: str, keys, run: MergeRun,
+                counted: bool = False):
     """Stage the batch and the merged contents of the partitions it touches.
 
     Both are written once per run: a restarted run reuses what an earlier
     attempt finished staging, so the rows it writes cannot change between the
-    attempts.  Returns the staged merged partitions.
+    attempts.  Returns the staged merged partitions, or with ``counted`` the
+    number of batch rows (observed while staging, else read from the stage).
     """
     parts = partition_columns(spark, table)
     if not parts:
         raise SchemaMismatch(f"table {table} is not partitioned; use a full overwrite")
     keys = list(keys)
+    n_rows = None
     if not path_exists(spark, run.merged + "/_SUCCESS"):
         if not path_exists(spark, run.batch + "/_SUCCESS"):
             _check_shape(batch, spark, table)
-            batch.write.mode("overwrite").parquet(run.batch)
+            observed, obs = _observed(batch)
+            observed.write.mode("overwrite").parquet(run.batch)
+            n_rows = int(obs.get.get("n_rows", 0))
         staged = spark.read.parquet(run.batch)
         # The touched partition values (one per day of the batch) become a
         # static filter, so only those partitions of the table are listed and read.
@@ -176,6 +181,8 @@ def stage_merge(spark: SparkSession, batch: DataFrame, table: str, keys, run: Me
         kept = old.join(staged.select(*keys).distinct(), keys, "left_anti")
         merged = kept.select(*old.columns).unionByName(staged.select(*old.columns))
         merged.write.mode("overwrite").partitionBy(*parts).parquet(run.merged)
+    if counted:
+        return n_rows if n_rows is not None else spark.read.parquet(run.batch).count()
     schema = table_schema(spark, table)
     return spark.read.schema(schema).option("basePath", run.merged).parquet(run.merged).select(*schema.names)
 
@@ -207,6 +214,6 @@ def merge_partitions(batch: DataFrame, table: str, keys, run_id: str) -> int:
     """
     spark = batch.sparkSession
     run = merge_run(spark, table, run_id)
-    stage_merge(spark, batch, table, keys, run)
+    n_rows = stage_merge(spark, batch, table, keys, run, counted=True)
     commit_merge(spark, table, run)
-    return spark.read.parquet(run.batch).count()
+    return n_rows

@@ -1,0 +1 @@
+"""Structured Streaming ingest: extract files and captured change events."""
