@@ -163,9 +163,13 @@ def run_load_requests(spark: SparkSession, data_dir: str) -> tuple[DataFrame, st
         with_dt = derive_day_partition(df, FILE_TIME_COLUMNS, "dt", on_missing="keep")
         return stringify_columns(with_dt, exclude=("dt", "request_id", "requested_at"))
 
-    final = final_landing(pairs, to_landing)
-    overwrite_partitions(conform_to_table(final, table_schema(spark, landing)), landing)
-    # rows a condition selected but no time column can place in a day partition
-    untimed = untimed_rows(pairs, FILE_TIME_COLUMNS)
-    untimed.write.mode("append").parquet(work_path(spark, "warehouse", database, "request_quarantine"))
+    pairs = pairs.persist()
+    try:
+        final = final_landing(pairs, to_landing)
+        overwrite_partitions(conform_to_table(final, table_schema(spark, landing)), landing)
+        # rows a condition selected but no time column can place in a day partition
+        untimed = untimed_rows(pairs, FILE_TIME_COLUMNS)
+        untimed.write.mode("append").parquet(work_path(spark, "warehouse", database, "request_quarantine"))
+    finally:
+        pairs.unpersist()
     return outcomes, landing
