@@ -68,6 +68,7 @@ def test_predicate_scan_repeats_rows_per_condition(spark):
 
 
 def _files_database(spark):
+    # rows made up for the test around hour 2024-05-10 14:00 UTC
     rows = [
         (1, "2024-05-10-14", 1715349600000),
         (2, "2024-05-10-13", 1715353199999),

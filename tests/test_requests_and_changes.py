@@ -35,6 +35,7 @@ T0 = dt.datetime(2024, 5, 1, 0, 0, 0)
 
 
 def _ev(seq, op, ms, id_, status, received_minutes):
+    """A change event made up for the test."""
     return (seq, "s0", "mysql-bin.000001", seq * 10, op, ms, id_, 7, status, 100 if status else None,
             ms if op != "DELETE" else None, T0 + dt.timedelta(minutes=received_minutes))
 

@@ -16,6 +16,7 @@ from tidemill.operators.shape import SchemaMismatch, conform_to_table, normalize
 TYPES = ("a tinyint, b smallint, c int, d bigint, e float, f double, g decimal(10,2), h string, "
          "i boolean, j date, k timestamp, l binary, m array<int>, n map<string,int>, o struct<x:int>")
 
+# An ordinary row, a row of extremes with non-ASCII text, and an all-NULL row, made up for the test.
 ROWS = [
     (1, 2, 3, 4, 1.5, 2.25, Decimal("0.50"), "plain", True, dt.date(2024, 1, 10),
      dt.datetime(2024, 1, 10, 7, 0, 0), bytes([0, 171, 255]), [1, 2], {"k": 1}, (5,)),

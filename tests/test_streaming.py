@@ -17,6 +17,7 @@ T0 = dt.datetime(2024, 5, 10, 14, 0, 0)
 
 
 def _event(seq, op, ms, id_, received, status="DONE"):
+    """A change event made up for the test."""
     return (seq, "s0", "mysql-bin.000001", seq * 100, op, ms, id_, 7, status if op != "DELETE" else None,
             10 if op != "DELETE" else None, ms if op != "DELETE" else None, received)
 
@@ -97,10 +98,10 @@ def test_closed_hours_are_emitted_once(spark, tmp_path):
     root = str(tmp_path)
     landed, watch = f"{root}/landed", f"{root}/watch"
     paths = cs.HourlyCountPaths(counts=f"{root}/counts", late=f"{root}/late", checkpoints=f"{root}/ck")
-    rounds = [[_event(1, "INSERT", HOUR, 5, T0)],
+    deliveries = [[_event(1, "INSERT", HOUR, 5, T0)],
               [_event(2, "INSERT", HOUR + 3_600_000, 6, T0 + dt.timedelta(hours=8))],
               [_event(3, "INSERT", HOUR + 19 * 3_600_000, 7, T0 + dt.timedelta(hours=20))]]
-    for i, rows in enumerate(rounds):
+    for i, rows in enumerate(deliveries):
         _drop(spark, rows, watch, f"part-{i}")
         cs.await_all(cs.land_changes(spark, cs.read_change_files(spark, watch), landed, f"{root}/ck/landing"))
         cs.await_all(*cs.hourly_counts(spark, cs.read_landed_stream(spark, landed), paths))

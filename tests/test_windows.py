@@ -25,6 +25,7 @@ from tidemill.operators.windows import (
 TC = [TimeColumn("create_time", "yyyy-MM-dd-HH"), TimeColumn("update_time", None, "auto")]
 HOURS = ["2024011007", "2024011008"]
 
+# Rows made up for the test, at the edges of hours 07 and 08 of 2024-01-10:
 # id, create_time, update_time, copies read one-per-hour with closed windows,
 # copies read once, day partition
 EDGE_ROWS = [

@@ -190,7 +190,7 @@ def incremental_load_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_load_repeat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three hours read the original way: one slice per hour, windows closed at HH:59:59.000."""
+    """Three hours read one slice per hour with windows closed at HH:59:59.000 (repeats kept)."""
     target = _landing_target(spark, data_dir)
     incremental_load(spark, source(data_dir, "monitored_files"), target, FILE_TIME_COLUMNS,
                      write="replace", hours=THREE_HOURS, overlap="repeat", end="last_second")

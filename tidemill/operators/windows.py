@@ -12,7 +12,7 @@ Two reading modes exist:
   half-open windows and one filter selects every matching row once;
 * ``overlap="repeat"``: one read slice per distinct hour window with windows
   closed at ``HH:59:59.000``, so a row matching two hours is read twice.  This
-  reproduces how the original hourly job read its source.
+  keeps loads compatible with hourly jobs that sliced their reads that way.
 """
 
 from __future__ import annotations
@@ -139,8 +139,8 @@ def _column_term(tc: TimeColumn, hours, tz: str, end: str):
             ranges = set()
             for h in hours:
                 lo, hi = hour_window_ms(h, tz)
-                # closed windows read every epoch value as milliseconds, as the
-                # original hourly job did, so seconds values only match by text
+                # closed windows compare every epoch value as milliseconds, as
+                # hour-sliced reads do, so seconds values only match by text
                 for a, b in raw_epoch_ranges([(lo, hi - MS_PER_SECOND + 1)], "ms"):
                     ranges.add((a, b - 1))
             return (tc.name, "between", tuple(sorted(ranges)))
