@@ -282,6 +282,48 @@ SELECT CAST(id AS VARCHAR) AS id, CAST(task_id AS VARCHAR) AS task_id, host, fil
 FROM monitored_files
 """
 
+# Ranges halved until none holds more than ceil(N / 16) keys, as a recursive query.
+HALVED_KEY_RANGES_SQL = """
+WITH RECURSIVE ids AS (SELECT id FROM monitored_files WHERE id IS NOT NULL),
+lim AS (SELECT CAST(ceil(count(*) / 16.0) AS BIGINT) AS m, min(id) AS lo, max(id) + 1 AS hi, count(*) AS n FROM ids),
+r(lo, hi, n) AS (
+  SELECT lo, hi, n FROM lim
+  UNION ALL
+  SELECT s.lo, s.hi, (SELECT count(*) FROM ids WHERE ids.id >= s.lo AND ids.id < s.hi)
+  FROM r, lim,
+       LATERAL (SELECT r.lo AS lo, r.lo + (r.hi - r.lo) // 2 AS hi
+                UNION ALL SELECT r.lo + (r.hi - r.lo) // 2, r.hi) s
+  WHERE r.n > lim.m AND r.hi - r.lo > 1)
+SELECT r.lo AS lower, r.hi AS upper, r.n AS n_rows FROM r, lim WHERE NOT (r.n > lim.m AND r.hi - r.lo > 1)
+"""
+
+# The task table with every non-integer, non-text column in its text form.
+_TASK_TEXTS = """
+  printf('%.2f', quota) AS quota,
+  CASE WHEN enabled THEN 'true' WHEN NOT enabled THEN 'false' END AS enabled,
+  strftime(start_date, '%Y-%m-%d') AS start_date,
+  strftime(created_at, '%Y-%m-%d %H:%M:%S') ||
+    CASE WHEN microsecond(created_at) % 1000000 <> 0
+         THEN '.' || rtrim(printf('%06d', microsecond(created_at) % 1000000), '0') ELSE '' END AS created_at,
+  upper(hex(digest)) AS digest,
+  CASE WHEN tags IS NOT NULL THEN CAST(to_json(tags) AS VARCHAR) END AS tags,
+  CASE WHEN owner IS NOT NULL THEN '{' || concat_ws(',',
+      CASE WHEN owner.team IS NOT NULL THEN '"team":' || CAST(to_json(owner.team) AS VARCHAR) END,
+      CASE WHEN owner.oncall IS NOT NULL THEN '"oncall":' || CAST(to_json(owner.oncall) AS VARCHAR) END) || '}'
+  END AS owner"""
+
+TASKS_TEXT_TARGET_SQL = f"""
+SELECT task_id, task_name, CAST(priority AS INTEGER) AS priority, CAST(retries AS INTEGER) AS retries,
+{_TASK_TEXTS}
+FROM monitor_tasks
+"""
+
+NORMALIZED_TASKS_SQL = f"""
+SELECT task_id, task_name, CAST(priority AS INTEGER) AS priority, CAST(retries AS VARCHAR) AS retries,
+{_TASK_TEXTS}
+FROM monitor_tasks
+"""
+
 VALID_FILE_DAYS_SQL = """
 SELECT id, CASE WHEN regexp_full_match(file_day, '[0-9]{8}') AND try_strptime(file_day, '%Y%m%d') IS NOT NULL
                 THEN file_day END AS file_day
