@@ -55,13 +55,6 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         out.close()
 
 
-def delete_path(spark: SparkSession, path: str) -> None:
-    """Remove a folder this library created in the same run."""
-    fs, p = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
 def list_names(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
