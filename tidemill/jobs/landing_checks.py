@@ -112,6 +112,37 @@ GROUP BY l.id, l.landed_dt
 """
 
 
+# Positional mapping of source columns onto target columns, types in the catalog's notation.
+SCHEMA_MAPPING_SQL = """
+WITH src AS (
+  SELECT 'monitored_files' AS source_table, row_number() OVER () AS position, column_name, column_type
+  FROM (DESCRIBE monitored_files)
+  UNION ALL
+  SELECT 'monitor_tasks', row_number() OVER (), column_name, column_type FROM (DESCRIBE monitor_tasks)),
+typed AS (
+  SELECT source_table, CAST(position AS INTEGER) AS position, column_name,
+    CASE column_type
+      WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'SMALLINT' THEN 'smallint'
+      WHEN 'TINYINT' THEN 'tinyint' WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
+      WHEN 'DATE' THEN 'date' WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' WHEN 'BLOB' THEN 'binary'
+      WHEN 'DOUBLE' THEN 'double' WHEN 'VARCHAR[]' THEN 'array<string>'
+      WHEN 'STRUCT(team VARCHAR, oncall VARCHAR)' THEN 'struct<team:string,oncall:string>'
+      ELSE lower(column_type) END AS source_type
+  FROM src),
+pairs(target_table, source_table) AS (VALUES
+  ('ods_monitored_files', 'monitored_files'), ('snap_monitored_files', 'monitored_files'),
+  ('ods_file_brief', 'monitored_files'), ('dim_monitor_tasks', 'monitor_tasks'), ('ods_monitor_tasks', 'monitor_tasks')),
+s AS (SELECT p.target_table, t.position, t.column_name, t.source_type FROM pairs p JOIN typed t USING (source_table)),
+t AS (SELECT DISTINCT table_name AS target_table, position, column_name, data_type FROM target_columns
+      WHERE NOT is_partition AND table_name IN (SELECT target_table FROM pairs))
+SELECT coalesce(s.target_table, t.target_table) AS target_table, coalesce(s.position, t.position) AS position,
+       s.column_name AS source_column, s.source_type, t.column_name AS target_column, t.data_type AS target_type,
+       CASE WHEN t.column_name IS NULL THEN 'no_target' WHEN s.column_name IS NULL THEN 'no_source'
+            WHEN s.source_type = replace(t.data_type, ' ', '') THEN 'same' ELSE 'cast' END AS action
+FROM s FULL JOIN t ON s.target_table = t.target_table AND s.position = t.position
+"""
+
+
 def landing_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest landed version of each id across day partitions and repeated rows."""
     return ops.latest_versions(read_table(spark, data_dir, "landed_files"))
