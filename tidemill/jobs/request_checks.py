@@ -16,9 +16,9 @@ from tidemill.jobs.common import (
     source,
 )
 from tidemill.operators.requests import expand_hours, late_runs, request_windows as merged_windows, uncovered_hours
-from tidemill.operators.shape import conform_to_table, derive_day_partition, stringify_columns, untimed_rows
+from tidemill.operators.shape import conform_to_table, stringify_columns, untimed_rows
 from tidemill.plans.loads import full_load
-from tidemill.plans.requests import final_landing, request_batches, request_outcomes, request_status
+from tidemill.plans.requests import final_rows, plan_requests, request_outcomes, request_status, untimed_selected
 from tidemill.session import work_path
 from tidemill.sinks.tables import overwrite_partitions, table_schema
 
@@ -150,26 +150,23 @@ def run_load_requests(spark: SparkSession, data_dir: str) -> tuple[DataFrame, st
     full_targets = {r[0] for r in loaded.where(F.col("extract_type") == 0).select("target_table").distinct().collect()}
     counts = {t: read_table(spark, data_dir, src).count() for t, src in FULL_LOAD_SOURCES.items() if t in full_targets}
     files = read_table(spark, data_dir, "monitored_files")
-    outcomes = request_outcomes(requests, files, counts, CREATE_TIME, UPDATE_TIME)
-
-    database = new_database(spark)
-    for target in sorted(full_targets & set(FULL_LOAD_SOURCES)):
-        full_load(spark, source(data_dir, FULL_LOAD_SOURCES[target]), make_target(spark, data_dir, database, target))
-    incremental = loaded.where((F.col("extract_type") == 1) & (F.col("target_table") == LANDING_TABLE))
-    landing = make_target(spark, data_dir, database, LANDING_TABLE)
-    pairs = request_batches(incremental, files, CREATE_TIME, UPDATE_TIME)
-
-    def to_landing(df: DataFrame) -> DataFrame:
-        with_dt = derive_day_partition(df, FILE_TIME_COLUMNS, "dt", on_missing="keep")
-        return stringify_columns(with_dt, exclude=("dt", "request_id", "requested_at"))
-
-    pairs = pairs.persist()
+    incremental = loaded.where(F.col("extract_type") == 1)
+    plan = plan_requests(incremental, files, CREATE_TIME, UPDATE_TIME)
     try:
-        final = final_landing(pairs, to_landing)
+        # one row per request: small enough to keep on the driver once computed
+        outcome_rows = request_outcomes(requests, plan, counts).collect()
+        database = new_database(spark)
+        for target in sorted(full_targets & set(FULL_LOAD_SOURCES)):
+            full_load(spark, source(data_dir, FULL_LOAD_SOURCES[target]),
+                      make_target(spark, data_dir, database, target))
+        landing = make_target(spark, data_dir, database, LANDING_TABLE)
+        into_landing = incremental.where(F.col("target_table") == LANDING_TABLE)
+        final = stringify_columns(final_rows(plan, into_landing, files), exclude=("dt",))
         overwrite_partitions(conform_to_table(final, table_schema(spark, landing)), landing)
         # rows a condition selected but no time column can place in a day partition
-        untimed = untimed_rows(pairs, FILE_TIME_COLUMNS)
+        untimed = untimed_rows(untimed_selected(plan, files), FILE_TIME_COLUMNS)
         untimed.write.mode("append").parquet(work_path(spark, "warehouse", database, "request_quarantine"))
     finally:
-        pairs.unpersist()
-    return outcomes, landing
+        plan.release()
+    schema = "request_id bigint, status string, reason string, n_rows bigint"
+    return spark.createDataFrame(outcome_rows, schema), landing
