@@ -20,7 +20,8 @@ _FIRST_ROW = """
     FROM file_changes)
   WHERE rk = 1"""
 
-FIRST_ARRIVALS_SQL = _FIRST_ROW
+# First arrivals with the arrival instant written as a UTC wall-clock timestamp.
+FIRST_ARRIVALS_SQL = f"SELECT * REPLACE (received_at AT TIME ZONE 'UTC' AS received_at) FROM ({_FIRST_ROW})"
 
 _LAST_EVENT = f"""
   SELECT * FROM (

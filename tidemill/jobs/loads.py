@@ -164,7 +164,7 @@ SELECT id, task_id, host, file_path AS path, file_size AS bytes, status AS state
 FROM monitored_files
 """
 
-TASKS_DIMENSION_SQL = "SELECT * FROM monitor_tasks"
+TASKS_DIMENSION_SQL = "SELECT * REPLACE (created_at AT TIME ZONE 'UTC' AS created_at) FROM monitor_tasks"
 
 FILES_SOURCE_SQL = "SELECT * FROM monitored_files"
 
