@@ -95,6 +95,18 @@ def test_incremental_load_filters_in_the_database(spark, tmp_path):
     assert "PushedFilters" in scan._jdf.queryExecution().executedPlan().toString()
 
 
+def test_split_extract_reads_the_window_in_key_ranges(spark):
+    from tidemill.plans.loads import incremental_extract
+
+    src = DatabaseSource(_files_database(spark))
+    plain, _ = incremental_extract(spark, src, FILE_TIME_COLUMNS, hours=["2024051014"])
+    split, n = incremental_extract(spark, src, FILE_TIME_COLUMNS, hours=["2024051014"], split=("id", 3))
+    assert n == 3 and split.rdd.getNumPartitions() == 3
+    assert sorted(r["id"] for r in split.collect()) == sorted(r["id"] for r in plain.collect()) == [1, 2, 3, 5]
+    empty, _ = incremental_extract(spark, src, FILE_TIME_COLUMNS, hours=["2024070100"], split=("id", 3))
+    assert empty.count() == 0
+
+
 def test_repeat_mode_reads_one_slice_per_hour(spark, tmp_path):
     src = _files_database(spark)
     name = f"default.land_{uuid.uuid4().hex[:8]}"

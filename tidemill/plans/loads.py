@@ -70,14 +70,16 @@ def full_load(spark: SparkSession, source, table: str, column: str | None = None
 
 
 def incremental_extract(spark: SparkSession, source, time_columns, hours=None, predicates=None,
-                        tz: str = "UTC", overlap: str = "once", end: str = "open") -> tuple[DataFrame, int]:
+                        tz: str = "UTC", overlap: str = "once", end: str = "open",
+                        split: tuple[str, int] | None = None) -> tuple[DataFrame, int]:
     """Read the rows of a batch: by hours, or by user-written conditions.
 
     Returns the rows and the number of read slices.  Conditions take
     precedence over hours and are read one slice each (a row satisfying
     several conditions is read several times).  Hours are read through one
     merged filter (``overlap="once"``) or one slice per distinct hour window
-    (``overlap="repeat"``).
+    (``overlap="repeat"``).  ``split=(column, n)`` reads a merged filter from
+    a database as ``n`` key ranges, so one busy hour is not read by one task.
     """
     src = as_source(source)
     tcs = _time_columns(time_columns)
@@ -90,7 +92,11 @@ def incremental_extract(spark: SparkSession, source, time_columns, hours=None, p
     for h in hours:
         parse_hour(h, tz)
     if overlap == "once":
-        return src.scan(spark).where(hours_predicate(tcs, hours, tz, end).column()), 1
+        predicate = hours_predicate(tcs, hours, tz, end)
+        if split is not None:
+            column, n = split
+            return src.where_split(spark, predicate, column, int(n)), int(n)
+        return src.scan(spark).where(predicate.column()), 1
     if overlap == "repeat":
         preds = hour_slice_predicates(tcs, hours, tz, end)
         return src.slices(spark, preds), len(preds)
@@ -113,7 +119,8 @@ def default_run_id(table: str, hours, predicates, tz: str) -> str:
 
 def incremental_load(spark: SparkSession, source, table: str, time_columns, *, write: str,
                      hours=None, predicates=None, keys=None, tz: str = "UTC", overlap: str = "once",
-                     end: str = "open", run_id: str | None = None) -> LoadReport:
+                     end: str = "open", run_id: str | None = None,
+                     split: tuple[str, int] | None = None) -> LoadReport:
     """Land the changed rows of a batch in the day partitions of ``table``.
 
     ``write="replace"`` overwrites every day partition the batch touches and
@@ -129,7 +136,7 @@ def incremental_load(spark: SparkSession, source, table: str, time_columns, *, w
         for h in hours:
             parse_hour(h, tz)
     target = table_schema(spark, table)
-    batch, n_slices = incremental_extract(spark, source, time_columns, hours, predicates, tz, overlap, end)
+    batch, n_slices = incremental_extract(spark, source, time_columns, hours, predicates, tz, overlap, end, split)
     rows = landing_rows(batch, time_columns, tz, target)
     if write == "replace":
         n_rows = overwrite_partitions(rows, table)

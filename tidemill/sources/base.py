@@ -67,6 +67,10 @@ class TableSource:
     def slice_count(self, conditions) -> int:
         return len(list(conditions))
 
+    def where_split(self, spark: SparkSession, predicate: WindowPredicate, column: str, n: int) -> DataFrame:
+        """Rows matching ``predicate``; file splits already parallelise the read."""
+        return self.scan(spark).where(predicate.column())
+
 
 @dataclass(frozen=True)
 class DatabaseSource:
@@ -90,6 +94,17 @@ class DatabaseSource:
         sql = [c.sql(self.src.quote) if isinstance(c, WindowPredicate) else c for c in conditions]
         return jdbc_predicate_scan(spark, self.src, sql)
 
+    def where_split(self, spark: SparkSession, predicate: WindowPredicate, column: str, n: int) -> DataFrame:
+        """Rows matching ``predicate`` read as ``n`` key ranges between the matching rows' bounds.
+
+        The bounds come from one aggregate query in the database restricted to
+        the predicate; every slice's query carries the predicate as well.
+        """
+        row = jdbc_bounds(spark, self.src, column, predicate.sql(self.src.quote)).first()
+        scan = (self.scan(spark) if row is None or row["lo"] is None
+                else jdbc_range_scan(spark, self.src, column, row["lo"], row["hi"], n))
+        return scan.where(predicate.column())
+
     def slice_count(self, conditions) -> int:
         return len(list(conditions))
 

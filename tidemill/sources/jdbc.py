@@ -71,10 +71,14 @@ def jdbc_range_scan(spark: SparkSession, src: JdbcTable, column: str, lower: int
             .load())
 
 
-def jdbc_bounds(spark: SparkSession, src: JdbcTable, column: str) -> DataFrame:
-    """One row ``lo, hi, n_rows``: the key's true bounds and the row count, computed in the database."""
+def jdbc_bounds(spark: SparkSession, src: JdbcTable, column: str, where: str | None = None) -> DataFrame:
+    """One row ``lo, hi, n_rows``: the key's true bounds and the row count, computed in the database.
+
+    ``where`` (trusted SQL) restricts the rows, e.g. to the window of a batch.
+    """
     q = src.quote(column)
-    query = (f"SELECT MIN({q}) AS lo, MAX({q}) AS hi, COUNT(*) AS n_rows FROM {src.table}")
+    condition = f" WHERE {where}" if where else ""
+    query = (f"SELECT MIN({q}) AS lo, MAX({q}) AS hi, COUNT(*) AS n_rows FROM {src.table}{condition}")
     df = spark.read.format("jdbc").options(**src.reader_options()).option("query", query).load()
     cols = df.columns
     return df.selectExpr(f"CAST(`{cols[0]}` AS BIGINT) AS lo", f"CAST(`{cols[1]}` AS BIGINT) AS hi",
