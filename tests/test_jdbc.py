@@ -26,6 +26,13 @@ def _database(spark, rows, schema, types="payload VARCHAR(64)"):
     return JdbcTable(url=url, table=table, options=DRIVER)
 
 
+def test_credentials_stay_out_of_repr():
+    # a made-up password for the test
+    src = JdbcTable(url="jdbc:mysql://db:3306/ops", table="t", options={"user": "u", "password": "not-a-real-secret"})
+    assert "not-a-real-secret" not in repr(src) and "not-a-real-secret" not in str(src)
+    assert src.reader_options()["password"] == "not-a-real-secret"
+
+
 RANGE_CASES = [
     (list(range(0, 10000)), 5),
     (list(range(1, 11)), 2),
