@@ -31,12 +31,17 @@ class FileIngestPaths:
 
 
 def read_extract_stream(spark: SparkSession, watch: str, schema: T.StructType,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet extract files arriving under ``watch`` (one level of sub-folders)."""
+                        max_files_per_trigger: int | None = None, files: str = "*/*.parquet") -> DataFrame:
+    """Stream the Parquet extract files arriving under ``watch``.
+
+    ``files`` is the glob below ``watch`` (by default one level of
+    sub-folders, as each delivery lands in its own folder).  Files are taken
+    in arrival order, at most ``max_files_per_trigger`` per micro-batch.
+    """
     reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(watch.rstrip("/") + "/*/*.parquet")
+    return reader.load(watch.rstrip("/") + "/" + files)
 
 
 def landing_projection(rows: DataFrame, time_columns, tz: str = "UTC") -> DataFrame:
