@@ -32,6 +32,10 @@ TEXTS = [
     ("2024-01-10 07:00:00.0", "yyyy-MM-dd HH:mm:ss", None),
     (" 2024-01-10-07", "yyyy-MM-dd-HH", None),
     ("0000-00-00-00", "yyyy-MM-dd-HH", None),
+    ("20240510145960", "yyyyMMddHHmmss", None),
+    ("20240510146000", "yyyyMMddHHmmss", None),
+    ("20240229235959", "yyyyMMddHHmmss", "2024-02-29 23:59:59"),
+    ("20230229000000", "yyyyMMddHHmmss", None),
 ]
 
 

@@ -213,7 +213,8 @@ def parse_local(c: str | Column, pattern: str) -> Column:
         seconds = seconds + millis.cast("decimal(16,6)") / 1000
     ts = F.try_make_timestamp_ntz(parts["year"], parts["month"], parts["day"],
                                   parts["hour"], parts["minute"], seconds)
-    return F.when(text.rlike(pattern_regex(pattern)), ts)
+    # second 60 would roll into the next minute; a written time never has it
+    return F.when(text.rlike(pattern_regex(pattern)) & (parts["second"] < 60), ts)
 
 
 def is_valid_text(c: str | Column, pattern: str) -> Column:
