@@ -62,6 +62,7 @@ CASES = [
     (loads.full_load_tasks_ods, source_checks.TASKS_TEXT_TARGET_SQL),
     (source_checks.normalized_tasks, source_checks.NORMALIZED_TASKS_SQL),
     (landing_checks.target_schema_check, landing_checks.SCHEMA_MAPPING_SQL),
+    (landing_checks.landed_version_lag, landing_checks.LANDED_VERSION_LAG_SQL),
     (landing_checks.landing_partition_audit, landing_checks.LANDING_PARTITION_AUDIT_SQL),
     (request_checks.expand_batch_hours, request_checks.EXPANDED_HOURS_SQL),
     (request_checks.request_windows, request_checks.REQUEST_WINDOWS_SQL),

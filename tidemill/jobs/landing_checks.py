@@ -218,6 +218,32 @@ FROM copies GROUP BY dt
 """
 
 
+LANDED_VERSION_LAG_SQL = f"""
+WITH latest AS ({LATEST_LANDED_SQL}),
+l AS (
+  SELECT id, dt,
+         CASE WHEN length(update_time) = 10 THEN {_LANDED_VERSION} * 1000 ELSE {_LANDED_VERSION} END AS landed
+  FROM latest),
+s AS (
+  SELECT CAST(id AS VARCHAR) AS id,
+         CASE WHEN length(CAST(update_time AS VARCHAR)) = 10 THEN update_time * 1000 ELSE update_time END AS src
+  FROM monitored_files)
+SELECT dt, count(*) AS n_ids, count(*) FILTER (WHERE src > landed) AS n_behind,
+       max(CASE WHEN src > landed THEN src - landed END) AS max_lag_ms
+FROM l JOIN s USING (id)
+WHERE landed IS NOT NULL AND src IS NOT NULL
+GROUP BY dt
+"""
+
+
+def landed_version_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing day: landed ids whose source row has changed since, and the largest lag."""
+    from tidemill.functions.times import epoch_ms
+
+    return ops.version_lag(read_table(spark, data_dir, "landed_files"),
+                           read_table(spark, data_dir, "monitored_files"), epoch_ms(F.col("update_time")))
+
+
 def landing_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing day partition: rows, distinct rows, distinct ids and newest landed update."""
     return ops.partition_audit(read_table(spark, data_dir, "landed_files"))

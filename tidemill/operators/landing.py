@@ -121,6 +121,28 @@ def stale_ids(landed: DataFrame, changes: DataFrame, key: str = "id", partition:
                  .agg(F.count(F.lit(1)).alias("n_events"), F.max("event_ms").alias("last_event_ms")))
 
 
+def version_lag(landed: DataFrame, source: DataFrame, source_instant, key: str = "id",
+                partition: str = "dt", version: str = "update_time") -> DataFrame:
+    """Per landing day: ids whose latest landed version trails the source, and by how much.
+
+    The latest landed version of each id (see :func:`latest_versions`) is
+    compared with the source row of the same id text; ``source_instant`` is the
+    source's update instant in epoch milliseconds.  Ids missing on either side,
+    or without an integer time on either side, are not compared.
+    """
+    latest = latest_versions(landed, key, partition, version)
+    landed_at = latest.select(F.col(key).alias("__k"), F.col(partition).alias(partition),
+                              landed_instant_ms(F.col(version)).alias("__landed"))
+    src = source.select(value_text(F.col(key), source.schema[key].dataType).alias("__k"),
+                        source_instant.alias("__source"))
+    both = landed_at.join(src, "__k").where(F.col("__landed").isNotNull() & F.col("__source").isNotNull())
+    lag = F.col("__source") - F.col("__landed")
+    return (both.groupBy(partition)
+                .agg(F.count(F.lit(1)).alias("n_ids"),
+                     F.count_if(lag > 0).alias("n_behind"),
+                     F.max(F.when(lag > 0, lag)).alias("max_lag_ms")))
+
+
 def partition_audit(landed: DataFrame, key: str = "id", partition: str = "dt",
                     version: str = "update_time") -> DataFrame:
     """Per day partition: rows, distinct rows, distinct ids and the newest landed update instant.
