@@ -53,6 +53,22 @@ def test_auto_range_scan_reads_every_row_once(spark, keys, n):
     assert (bounds["lo"], bounds["hi"]) == (min(k for k in keys if k is not None), max(k for k in keys if k is not None))
 
 
+def test_balanced_slices_on_skewed_keys(spark):
+    from tidemill.sources import jdbc_balanced_ranges, jdbc_balanced_scan
+
+    # made-up skewed keys: a dense block, a far block, a hot single key and NULLs
+    keys = list(range(0, 3000)) + [8_600_000_000 + i for i in range(500)] + [7] * 400 + [None] * 5
+    src = _database(spark, [(k, "x") for k in keys], "id bigint, payload string")
+    ranges = jdbc_balanced_ranges(spark, src, "id", 8)
+    assert ranges[0][0] == 0 and ranges[-1][1] == 8_600_000_500
+    assert all(a[1] == b[0] for a, b in zip(ranges, ranges[1:]))
+    df = jdbc_balanced_scan(spark, src, "id", 8)
+    assert sorted((k is None, k or 0) for k in (r["id"] for r in df.collect())) == sorted(
+        (k is None, k or 0) for k in keys)
+    sizes = [r[1] for r in df.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) <= 3905 / 8 + 400 + 1
+
+
 def test_given_bounds_never_filter(spark):
     keys = list(range(-50, 50)) + [10**9]
     src = _database(spark, [(k, "x") for k in keys], "id bigint, payload string")

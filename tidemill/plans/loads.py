@@ -51,18 +51,26 @@ def _time_columns(time_columns) -> list[TimeColumn]:
 
 
 def full_load(spark: SparkSession, source, table: str, column: str | None = None, n: int = 1,
-              lower: int | None = None, upper: int | None = None) -> LoadReport:
+              lower: int | None = None, upper: int | None = None, balanced: bool = False) -> LoadReport:
     """Replace ``table`` with a copy of the source table, matched by column position.
 
     With ``column`` the source is read as ``n`` parallel key ranges; missing
-    bounds are discovered from the data and a given bound is kept.  A target
-    with fewer columns than the source is refused before anything is read.
+    bounds are discovered from the data and a given bound is kept.  With
+    ``balanced`` the ranges are chosen from key histograms computed in the
+    database so that each holds about the same number of rows (for skewed
+    keys).  A target with fewer columns than the source is refused before
+    anything is read.
     """
     src = as_source(source)
     if column is not None and (n is None or int(n) < 1):
         raise ValueError("a range-split full load needs a positive slice count")
     target = table_schema(spark, table)
-    batch = src.scan(spark) if column is None else src.auto_range_scan(spark, column, n, lower, upper)
+    if column is None:
+        batch = src.scan(spark)
+    elif balanced:
+        batch = src.balanced_scan(spark, column, n)
+    else:
+        batch = src.auto_range_scan(spark, column, n, lower, upper)
     if len(batch.columns) > len(target.fields):
         raise SchemaMismatch(f"source has {len(batch.columns)} columns, target {table} only {len(target.fields)}")
     n_rows = overwrite_table(conform_to_table(batch, target), table)

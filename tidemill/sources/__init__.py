@@ -4,6 +4,8 @@ from tidemill.sources.base import DatabaseSource, TableSource, as_source
 from tidemill.sources.jdbc import (
     JdbcTable,
     jdbc_auto_range_scan,
+    jdbc_balanced_ranges,
+    jdbc_balanced_scan,
     jdbc_bounds,
     jdbc_predicate_scan,
     jdbc_range_scan,
@@ -11,6 +13,6 @@ from tidemill.sources.jdbc import (
 )
 
 __all__ = [
-    "DatabaseSource", "TableSource", "as_source", "JdbcTable", "jdbc_auto_range_scan", "jdbc_bounds",
-    "jdbc_predicate_scan", "jdbc_range_scan", "jdbc_scan",
+    "DatabaseSource", "TableSource", "as_source", "JdbcTable", "jdbc_auto_range_scan", "jdbc_balanced_ranges",
+    "jdbc_balanced_scan", "jdbc_bounds", "jdbc_predicate_scan", "jdbc_range_scan", "jdbc_scan",
 ]

@@ -23,6 +23,7 @@ from tidemill.operators.windows import WindowPredicate, union_slices
 from tidemill.sources.jdbc import (
     JdbcTable,
     jdbc_auto_range_scan,
+    jdbc_balanced_scan,
     jdbc_bounds,
     jdbc_predicate_scan,
     jdbc_range_scan,
@@ -71,6 +72,10 @@ class TableSource:
         """Rows matching ``predicate``; file splits already parallelise the read."""
         return self.scan(spark).where(predicate.column())
 
+    def balanced_scan(self, spark: SparkSession, column: str, n: int) -> DataFrame:
+        """The whole table; file splits are already balanced by size."""
+        return self.scan(spark)
+
 
 @dataclass(frozen=True)
 class DatabaseSource:
@@ -90,6 +95,9 @@ class DatabaseSource:
     def auto_range_scan(self, spark: SparkSession, column: str, n: int, lower=None, upper=None) -> DataFrame:
         return jdbc_auto_range_scan(spark, self.src, column, n, lower, upper)
 
+    def balanced_scan(self, spark: SparkSession, column: str, n: int) -> DataFrame:
+        return jdbc_balanced_scan(spark, self.src, column, n)
+
     def slices(self, spark: SparkSession, conditions) -> DataFrame:
         sql = [c.sql(self.src.quote) if isinstance(c, WindowPredicate) else c for c in conditions]
         return jdbc_predicate_scan(spark, self.src, sql)

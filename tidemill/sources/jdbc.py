@@ -103,6 +103,79 @@ def jdbc_auto_range_scan(spark: SparkSession, src: JdbcTable, column: str, n: in
     return jdbc_range_scan(spark, src, column, lower, upper, n)
 
 
+def _key_histogram(spark: SparkSession, src: JdbcTable, column: str, lo: int, hi: int,
+                   width: int) -> list[tuple[int, int, int]]:
+    """Rows per key bucket ``[lo + k*width, lo + (k+1)*width)`` inside ``[lo, hi)``, counted in the database."""
+    q = src.quote(column)
+    query = (f"SELECT b, COUNT(*) AS n FROM (SELECT FLOOR(({q} - {lo}) / {width}) AS b FROM {src.table} "
+             f"WHERE {q} >= {lo} AND {q} < {hi}) buckets GROUP BY b")
+    rows = spark.read.format("jdbc").options(**src.reader_options()).option("query", query).load().collect()
+    out = []
+    for r in rows:
+        k = int(r[0])
+        out.append((lo + k * width, min(lo + (k + 1) * width, hi), int(r[1])))
+    return out
+
+
+def jdbc_balanced_ranges(spark: SparkSession, src: JdbcTable, column: str, n: int,
+                         fanout: int = 1024) -> list[tuple[int, int]]:
+    """Half-open key ranges covering the key's span with roughly equal row counts.
+
+    Only ranges holding more than ``1/n`` of the rows are refined, each with
+    one ``GROUP BY`` query in the database over ``fanout`` equal key buckets;
+    a few rounds reach single keys even for spans of 10**18.  The buckets are
+    then packed in key order into at most about ``n`` ranges.  Only counts
+    travel to Spark's driver, never keys.
+    """
+    if n is None or int(n) < 1:
+        raise ValueError("the number of slices must be a positive integer")
+    b = jdbc_bounds(spark, src, column).first()
+    if b is None or b["lo"] is None:
+        return []
+    q = src.quote(column)
+    counted = (spark.read.format("jdbc").options(**src.reader_options())
+               .option("query", f"SELECT COUNT({q}) AS n FROM {src.table}").load().first()[0])
+    target = max(1, -(-int(counted) // int(n)))
+    cells = [(int(b["lo"]), int(b["hi"]) + 1, int(counted))]
+    while True:
+        heavy = [c for c in cells if c[2] > target and c[1] - c[0] > 1]
+        if not heavy:
+            break
+        keep = [c for c in cells if not (c[2] > target and c[1] - c[0] > 1)]
+        for lo, hi, _ in heavy:
+            width = max(1, -(-(hi - lo) // fanout))
+            keep.extend(_key_histogram(spark, src, column, lo, hi, width))
+        cells = keep
+    cells.sort()
+    ranges, start, acc = [], int(b["lo"]), 0
+    for lo, hi, cnt in cells:
+        acc += cnt
+        if acc >= target:
+            ranges.append((start, hi))
+            start, acc = hi, 0
+    end = int(b["hi"]) + 1
+    if start < end:
+        if ranges and acc == 0:
+            ranges[-1] = (ranges[-1][0], end)
+        else:
+            ranges.append((start, end))
+    return ranges
+
+
+def jdbc_balanced_scan(spark: SparkSession, src: JdbcTable, column: str, n: int) -> DataFrame:
+    """The whole table in slices of roughly equal row counts, even for skewed keys.
+
+    One slice per balanced key range, plus one for NULL keys; every row is
+    read once.  An empty table is read with a plain scan.
+    """
+    ranges = jdbc_balanced_ranges(spark, src, column, n)
+    if not ranges:
+        return jdbc_scan(spark, src)
+    q = src.quote(column)
+    predicates = [f"{q} >= {lo} AND {q} < {hi}" for lo, hi in ranges] + [f"{q} IS NULL"]
+    return jdbc_predicate_scan(spark, src, predicates)
+
+
 def jdbc_predicate_scan(spark: SparkSession, src: JdbcTable, predicates) -> DataFrame:
     """One read slice per SQL condition; rows matching several conditions repeat."""
     predicates = [p for p in predicates]
