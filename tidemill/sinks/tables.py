@@ -54,9 +54,9 @@ def table_spec(catalog: DataFrame, table_name: str) -> TableSpec:
     data_type, is_partition``.  Only the rows of one table are brought to the
     driver, and repeated rows count once.
     """
-    rows = (catalog.where(F.col("table_name") == table_name)
-                   .select("position", "column_name", "data_type", "is_partition")
-                   .dropDuplicates(["position"]).orderBy("position").collect())
+    collected = (catalog.where(F.col("table_name") == table_name)
+                        .select("position", "column_name", "data_type", "is_partition").collect())
+    rows = sorted({r["position"]: r for r in collected}.values(), key=lambda r: r["position"])
     if not rows:
         raise SchemaMismatch(f"no columns are described for table {table_name!r}")
     data = [(r["column_name"], r["data_type"]) for r in rows if not r["is_partition"]]
