@@ -162,15 +162,23 @@ def stage_merge(spark: SparkSession, batch: DataFrame, table: str, keys, run: Me
     keys = list(keys)
     n_rows = None
     if not path_exists(spark, run.merged + "/_SUCCESS"):
+        touched = None
         if not path_exists(spark, run.batch + "/_SUCCESS"):
             _check_shape(batch, spark, table)
-            observed, obs = _observed(batch)
+            # one observation on the staging write counts the rows and gathers
+            # the touched partition values (a set bounded by the batch's days)
+            obs = Observation()
+            observed = batch.observe(obs, F.count(F.lit(1)).alias("n_rows"),
+                                     F.collect_set(F.struct(*parts)).alias("parts"))
             observed.write.mode("overwrite").parquet(run.batch)
-            n_rows = int(obs.get.get("n_rows", 0))
+            metrics = obs.get
+            n_rows = int(metrics.get("n_rows", 0))
+            touched = [tuple(r) for r in metrics.get("parts", [])]
         staged = spark.read.parquet(run.batch)
         # The touched partition values (one per day of the batch) become a
         # static filter, so only those partitions of the table are listed and read.
-        touched = [tuple(r) for r in staged.select(*parts).distinct().collect()]
+        if touched is None:
+            touched = [tuple(r) for r in staged.select(*parts).distinct().collect()]
         if not touched:
             old = spark.table(table).where(F.lit(False))
         elif len(parts) == 1:
