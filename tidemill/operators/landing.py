@@ -159,7 +159,7 @@ def partition_audit(landed: DataFrame, key: str = "id", partition: str = "dt",
 
 
 def approx_distinct_per_partition(landed: DataFrame, key: str = "id", partition: str = "dt",
-                                  rsd: float = 0.01) -> DataFrame:
+                                  rsd: float = 0.005) -> DataFrame:
     """HyperLogLog++ estimate of distinct ids per day partition."""
     return (landed.groupBy(partition)
                   .agg(F.approx_count_distinct(key, rsd).cast("double").alias(f"approx_{key}s")))
