@@ -88,6 +88,7 @@ def incremental_extract(spark: SparkSession, source, time_columns, hours=None, p
     merged filter (``overlap="once"``) or one slice per distinct hour window
     (``overlap="repeat"``).  ``split=(column, n)`` reads a merged filter from
     a database as ``n`` key ranges, so one busy hour is not read by one task.
+    Conditions are trusted SQL: they run as written, in Spark or in the database.
     """
     src = as_source(source)
     tcs = _time_columns(time_columns)

@@ -105,7 +105,10 @@ class RequestPlan:
 
 def plan_requests(requests: DataFrame, rows: DataFrame, created, updated, tz: str = "UTC",
                   key: str = "request_id") -> RequestPlan:
-    """Summarise what the (loaded, incremental) ``requests`` read from ``rows`` in one aggregation."""
+    """Summarise what the (loaded, incremental) ``requests`` read from ``rows`` in one aggregation.
+
+    Condition texts are split on ``||`` and evaluated as trusted SQL expressions.
+    """
     conditions = (requests.where(F.col("partition_condition").isNotNull())
                           .select(key, "partition_condition").collect())
     pieces = sorted({p for r in conditions for p in r["partition_condition"].split("||")})
