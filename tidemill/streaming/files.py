@@ -78,9 +78,10 @@ def ingest_files(spark: SparkSession, paths: FileIngestPaths, schema: T.StructTy
 
 
 def run_ingest_once(spark: SparkSession, paths: FileIngestPaths, schema: T.StructType, time_columns,
-                    tz: str = "UTC") -> None:
+                    tz: str = "UTC", max_files_per_trigger: int | None = None) -> None:
     """Process every extract file present now, then stop (a scheduled run)."""
-    for query in ingest_files(spark, paths, schema, time_columns, tz, available_now=True):
+    for query in ingest_files(spark, paths, schema, time_columns, tz, available_now=True,
+                              max_files_per_trigger=max_files_per_trigger):
         query.awaitTermination()
         if query.exception() is not None:
             raise query.exception()
