@@ -324,13 +324,6 @@ def custom_source_sink_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(MONITORED_FILES_SCHEMA).parquet(out)
 
 
-def landing_batch(spark: SparkSession, data_dir: str, hours, tz: str = "UTC") -> DataFrame:
-    """The landing rows a backfill of ``hours`` would write (nothing is written)."""
-    batch, _ = incremental_extract(spark, source(data_dir, "monitored_files"), FILE_TIME_COLUMNS, hours=hours, tz=tz)
-    return landing_rows(batch, FILE_TIME_COLUMNS, tz)
-
-
-
 HOUR_LOAD_AUDIT_SQL = f"SELECT count(*) AS n_rows FROM ({HOUR_BATCH_LANDING_SQL})"
 
 
