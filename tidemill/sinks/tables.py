@@ -112,7 +112,10 @@ def overwrite_partitions(df: DataFrame, table: str, rebalance: bool = True) -> i
     spark = df.sparkSession
     _check_shape(df, spark, table)
     parts = partition_columns(spark, table)
-    if rebalance and parts:
+    # Without adaptive execution a rebalance is a plain hash repartition that
+    # would put a hot day into one task, so the batch is then written as read.
+    adaptive = str(spark.conf.get("spark.sql.adaptive.enabled", "true")).lower() == "true"
+    if rebalance and parts and adaptive:
         df = df.hint("rebalance", *parts)
     observed, obs = _observed(df)
     with session_conf(spark, _DYNAMIC):
