@@ -61,6 +61,20 @@ def test_latest_state_ignores_late_older_events_and_keeps_deletes(spark):
     assert before[6]["status"] == "FAILED" and 5 not in before
 
 
+def test_hot_id_is_reduced_before_the_shuffle(spark):
+    # made-up events: id 1 holds a third of them, redelivered copies included
+    rows = [(i, "s", "f", i, "UPDATE", 1000 + i, 1 if i % 3 == 0 else i, 7, f"v{i}", i, i,
+             T0 + dt.timedelta(seconds=i)) for i in range(1, 3001)]
+    rows += [r[:11] + (r[11] + dt.timedelta(hours=1),) for r in rows[:300]]
+    events = _events(spark, rows).repartition(8)
+    state = latest_state(events)
+    got = {r["id"]: (r["last_log_seq"], r["status"]) for r in state.collect()}
+    # ids: 1 (events 1, 3, 6, ...) and every i not divisible by 3 from 2 to 3000
+    assert got[1] == (3000, "v3000") and len(got) == 2000
+    plan = state._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Aggregate") >= 4 and "Exchange hashpartitioning(id" in plan
+
+
 def test_apply_changes_only_newer_than_snapshot(spark):
     snap = spark.createDataFrame(
         [(5, 7, "h", "/p", 1, "NEW", "c", "2024-05-01-00", 2500, "20240501", None, None),
