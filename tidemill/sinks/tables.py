@@ -226,5 +226,8 @@ def merge_partitions(batch: DataFrame, table: str, keys, run_id: str) -> int:
     spark = batch.sparkSession
     run = merge_run(spark, table, run_id)
     n_rows = stage_merge(spark, batch, table, keys, run, counted=True)
-    commit_merge(spark, table, run)
+    # a run that already committed completely is not committed again, so a late
+    # rerun cannot put its staged rows over changes made since
+    if not path_exists(spark, run.committed):
+        commit_merge(spark, table, run)
     return n_rows
