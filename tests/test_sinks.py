@@ -81,6 +81,18 @@ def test_merge_keeps_other_keys_and_is_idempotent(spark, tmp_path):
     assert _rows(spark, t) == want
 
 
+def test_completed_run_id_starts_a_fresh_attempt(spark, tmp_path):
+    name = f"default.m_{uuid.uuid4().hex[:8]}"
+    spec = TableSpec((("id", "string"), ("v", "string"), ("dt", "int")), ("dt",))
+    t = create_table(spark, name, spec, str(tmp_path / name))
+    first = spark.createDataFrame([("1", "old", 1)], "id string, v string, dt int")
+    merge_partitions(first, t, ["id"], "hour-07")
+    # the same hour loaded again later, after a late change arrived in the source
+    again = spark.createDataFrame([("1", "new", 1), ("2", "late", 1)], "id string, v string, dt int")
+    assert merge_partitions(again, t, ["id"], "hour-07") == 2
+    assert _rows(spark, t) == [("1", "new", 1), ("2", "late", 1)]
+
+
 def _day_rows(spark, d, target):
     batch, _ = incremental_extract(spark, source(d, "monitored_files"), FILE_TIME_COLUMNS, hours=loads.ONE_DAY)
     return landing_rows(batch, FILE_TIME_COLUMNS, target=table_schema(spark, target))

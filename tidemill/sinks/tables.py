@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemill.operators.shape import SchemaMismatch
-from tidemill.session import path_exists, session_conf, work_path, write_marker
+from tidemill.session import list_names, path_exists, session_conf, work_path, write_marker
 
 _DYNAMIC = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
 _STATIC = {"spark.sql.sources.partitionOverwriteMode": "static"}
@@ -147,7 +147,19 @@ class MergeRun:
 
 
 def merge_run(spark: SparkSession, table: str, run_id: str) -> MergeRun:
-    return MergeRun(work_path(spark, "merge", _safe(table), _safe(run_id)))
+    """The staging folder of the current attempt of an upsert run.
+
+    An attempt that stopped before committing is resumed with what it staged;
+    once an attempt has committed, the same run id starts a fresh attempt, so
+    reloading the same hours later reads the source again.
+    """
+    base = work_path(spark, "merge", _safe(table), _safe(run_id))
+    attempts = sorted(int(n.split("=", 1)[1]) for n in list_names(spark, base) if n.startswith("attempt="))
+    n = 0
+    if attempts:
+        last = attempts[-1]
+        n = last + 1 if path_exists(spark, f"{base}/attempt={last}/_COMMITTED") else last
+    return MergeRun(f"{base}/attempt={n}")
 
 
 def stage_merge(spark: SparkSession, batch: DataFrame, table: str, keys, run: MergeRun,
@@ -226,8 +238,5 @@ def merge_partitions(batch: DataFrame, table: str, keys, run_id: str) -> int:
     spark = batch.sparkSession
     run = merge_run(spark, table, run_id)
     n_rows = stage_merge(spark, batch, table, keys, run, counted=True)
-    # a run that already committed completely is not committed again, so a late
-    # rerun cannot put its staged rows over changes made since
-    if not path_exists(spark, run.committed):
-        commit_merge(spark, table, run)
+    commit_merge(spark, table, run)
     return n_rows
