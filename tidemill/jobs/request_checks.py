@@ -148,24 +148,28 @@ def run_load_requests(spark: SparkSession, data_dir: str) -> tuple[DataFrame, st
     status = request_status(requests)
     loaded = requests.join(status.where(F.col("status") == "loaded").select("request_id"), "request_id", "left_semi")
     full_targets = {r[0] for r in loaded.where(F.col("extract_type") == 0).select("target_table").distinct().collect()}
-    counts = {t: read_table(spark, data_dir, src).count() for t, src in FULL_LOAD_SOURCES.items() if t in full_targets}
+    database = new_database(spark)
+    # each full load writes its source once; the rows it wrote are the request's count
+    counts = {}
+    for target in sorted(full_targets & set(FULL_LOAD_SOURCES)):
+        report = full_load(spark, source(data_dir, FULL_LOAD_SOURCES[target]),
+                           make_target(spark, data_dir, database, target))
+        counts[target] = report.n_rows
     files = read_table(spark, data_dir, "monitored_files")
     incremental = loaded.where(F.col("extract_type") == 1)
     plan = plan_requests(incremental, files, CREATE_TIME, UPDATE_TIME)
     try:
         # one row per request: small enough to keep on the driver once computed
         outcome_rows = request_outcomes(requests, plan, counts).collect()
-        database = new_database(spark)
-        for target in sorted(full_targets & set(FULL_LOAD_SOURCES)):
-            full_load(spark, source(data_dir, FULL_LOAD_SOURCES[target]),
-                      make_target(spark, data_dir, database, target))
         landing = make_target(spark, data_dir, database, LANDING_TABLE)
         into_landing = incremental.where(F.col("target_table") == LANDING_TABLE)
         final = stringify_columns(final_rows(plan, into_landing, files), exclude=("dt",))
         overwrite_partitions(conform_to_table(final, table_schema(spark, landing)), landing)
-        # rows a condition selected but no time column can place in a day partition
-        untimed = untimed_rows(untimed_selected(plan, files), FILE_TIME_COLUMNS)
-        untimed.write.mode("append").parquet(work_path(spark, "warehouse", database, "request_quarantine"))
+        # rows a condition selected but no time column can place in a day partition;
+        # the cube tells whether there are any before the source is read for them
+        if plan.untimed_selected_count() > 0:
+            untimed = untimed_rows(untimed_selected(plan, files), FILE_TIME_COLUMNS)
+            untimed.write.mode("append").parquet(work_path(spark, "warehouse", database, "request_quarantine"))
     finally:
         plan.release()
     schema = "request_id bigint, status string, reason string, n_rows bigint"

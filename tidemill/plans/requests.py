@@ -90,6 +90,13 @@ class RequestPlan:
             [(rid, i) for rid, idx in self.request_pieces.items() for i in idx], f"{self.key} bigint, piece int")
         return per_piece.join(listing, "piece").select(self.key, "dt", "n")
 
+    def untimed_selected_count(self) -> int:
+        """Rows without a day partition that some listed condition selects (copies included)."""
+        if not self.pieces:
+            return 0
+        hits = self.condition_hits().where(F.col("dt").isNull()).agg(F.sum("n")).first()[0]
+        return int(hits or 0)
+
     def row_counts(self) -> DataFrame:
         """``key, n_rows``: rows each incremental request loads, copies included."""
         return self.hits().groupBy(self.key).agg(F.sum("n").cast("bigint").alias("n_rows"))
