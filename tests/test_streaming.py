@@ -43,6 +43,21 @@ def test_landing_is_exactly_once_across_redelivery_and_restarts(spark, tmp_path)
                     (3, T0 + dt.timedelta(days=2), 20240510)]
 
 
+def test_compacting_days_keeps_rows_and_reduces_files(spark, tmp_path):
+    import glob
+
+    landed = str(tmp_path / "landed")
+    for i in range(4):
+        batch = spark.createDataFrame([_event(10 * i + k, "INSERT", HOUR + k, k, T0) for k in range(3)],
+                                      cs.CHANGE_SCHEMA).repartition(3)
+        cs.land_batch(batch, landed)
+    before = sorted(tuple(r) for r in cs.read_landed(spark, landed).collect())
+    n_files = len(glob.glob(f"{landed}/dt=20240510/*.parquet"))
+    assert cs.compact_days(spark, landed, [20240510], str(tmp_path / "stage")) == len(before)
+    assert sorted(tuple(r) for r in cs.read_landed(spark, landed).collect()) == before
+    assert len(glob.glob(f"{landed}/dt=20240510/*.parquet")) == 1 < n_files
+
+
 def test_replayed_micro_batch_lands_nothing_twice(spark, tmp_path):
     landed = str(tmp_path / "landed")
     batch = spark.createDataFrame([_event(1, "INSERT", HOUR, 5, T0), _event(9, "INSERT", HOUR + 86_400_000, 6, T0)],
