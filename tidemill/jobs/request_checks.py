@@ -145,7 +145,15 @@ def run_load_requests(spark: SparkSession, data_dir: str) -> tuple[DataFrame, st
     """
     requests = read_table(spark, data_dir, "load_requests")
     # validation reads only the request table; sources are read for loaded requests only
-    status = request_status(requests)
+    status = request_status(requests).persist()
+    try:
+        return _run_validated(spark, data_dir, requests, status)
+    finally:
+        status.unpersist()
+
+
+def _run_validated(spark: SparkSession, data_dir: str, requests: DataFrame,
+                   status: DataFrame) -> tuple[DataFrame, str]:
     loaded = requests.join(status.where(F.col("status") == "loaded").select("request_id"), "request_id", "left_semi")
     full_targets = {r[0] for r in loaded.where(F.col("extract_type") == 0).select("target_table").distinct().collect()}
     database = new_database(spark)
@@ -160,7 +168,7 @@ def run_load_requests(spark: SparkSession, data_dir: str) -> tuple[DataFrame, st
     plan = plan_requests(incremental, files, CREATE_TIME, UPDATE_TIME)
     try:
         # one row per request: small enough to keep on the driver once computed
-        outcome_rows = request_outcomes(requests, plan, counts).collect()
+        outcome_rows = request_outcomes(requests, plan, counts, status=status).collect()
         landing = make_target(spark, data_dir, database, LANDING_TABLE)
         into_landing = incremental.where(F.col("target_table") == LANDING_TABLE)
         final = stringify_columns(final_rows(plan, into_landing, files), exclude=("dt",))

@@ -133,14 +133,14 @@ def plan_requests(requests: DataFrame, rows: DataFrame, created, updated, tz: st
 
 
 def request_outcomes(requests: DataFrame, plan: RequestPlan | None, source_counts: dict,
-                     key: str = "request_id") -> DataFrame:
+                     key: str = "request_id", status: DataFrame | None = None) -> DataFrame:
     """``key, status, reason, n_rows`` for every request.
 
     ``plan`` summarises the loaded incremental requests (``None`` when there
     are none); ``source_counts`` maps each full-load target to the row count
-    of its source.
+    of its source; ``status`` is :func:`request_status` when already computed.
     """
-    status = request_status(requests, key)
+    status = request_status(requests, key) if status is None else status
     full_n = F.lit(None).cast("bigint")
     for target, n in source_counts.items():
         full_n = F.when(F.col("target_table") == target, F.lit(int(n))).otherwise(full_n)
