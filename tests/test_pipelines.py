@@ -58,6 +58,24 @@ def test_pipeline_with_a_python_data_source(spark, tmp_path):
     assert spark.read.parquet(out).count() == 250
 
 
+def test_condition_load_quarantines_rows_without_a_day(spark, tmp_path):
+    # made-up rows: the second matches the condition but has no usable time
+    src = spark.createDataFrame([(1, "2024-05-12-01", None), (2, "2024-05-12-24", None), (3, "2024-05-11-01", 5)],
+                                "id bigint, create_time string, update_time bigint")
+    target = f"default.land_{uuid.uuid4().hex[:8]}"
+    spec = TableSpec((("id", "string"), ("create_time", "string"), ("update_time", "string"), ("dt", "int")), ("dt",))
+    create_table(spark, target, spec, str(tmp_path / "land"))
+    path = str(tmp_path / "src")
+    src.write.parquet(path)
+    tcs = [TimeColumn("create_time", "yyyy-MM-dd-HH"), TimeColumn("update_time")]
+    report = incremental_load(spark, TableSource(path=path), target, tcs, write="replace",
+                              predicates=["create_time LIKE '2024-05-12-%'"], quarantine=str(tmp_path / "q"))
+    assert report.n_rows == 1
+    assert [(r["id"], r["dt"]) for r in spark.table(target).collect()] == [("1", 20240512)]
+    assert [(r["id"], r["reason"]) for r in spark.read.parquet(str(tmp_path / "q")).collect()] == \
+        [(2, "bad_create_time")]
+
+
 def test_incremental_load_from_a_catalog_table(spark, tmp_path):
     name = f"default.src_{uuid.uuid4().hex[:8]}"
     spark.createDataFrame([(1, "2024-05-10-14", None), (2, None, 1715349600000), (3, "2024-05-10-13", 1)],

@@ -199,9 +199,11 @@ def incremental_load_repeat(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_load_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the rows of two user-written conditions, one read slice per condition."""
-    target = _landing_target(spark, data_dir)
+    database = new_database(spark)
+    target = make_target(spark, data_dir, database, LANDING_TABLE)
     incremental_load(spark, source(data_dir, "monitored_files"), target, FILE_TIME_COLUMNS,
-                     write="replace", predicates=DAY_CONDITIONS)
+                     write="replace", predicates=DAY_CONDITIONS,
+                     quarantine=work_path(spark, "warehouse", database, "quarantine"))
     return spark.table(target)
 
 

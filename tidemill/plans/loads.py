@@ -21,7 +21,14 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions.times import TimeColumn, parse_hour
-from tidemill.operators.shape import conform_to_table, derive_day_partition, stringify_columns, SchemaMismatch
+from tidemill.operators.shape import (
+    SchemaMismatch,
+    conform_to_table,
+    day_partition,
+    derive_day_partition,
+    stringify_columns,
+    untimed_rows,
+)
 from tidemill.operators.windows import hour_slice_predicates, hours_predicate
 from tidemill.sinks.tables import merge_partitions, overwrite_partitions, overwrite_table, table_schema
 from tidemill.sources.base import as_source
@@ -129,13 +136,16 @@ def default_run_id(table: str, hours, predicates, tz: str) -> str:
 def incremental_load(spark: SparkSession, source, table: str, time_columns, *, write: str,
                      hours=None, predicates=None, keys=None, tz: str = "UTC", overlap: str = "once",
                      end: str = "open", run_id: str | None = None,
-                     split: tuple[str, int] | None = None) -> LoadReport:
+                     split: tuple[str, int] | None = None, quarantine: str | None = None) -> LoadReport:
     """Land the changed rows of a batch in the day partitions of ``table``.
 
     ``write="replace"`` overwrites every day partition the batch touches and
     keeps the others; ``write="merge"`` upserts by ``keys`` into the touched
     days, so rows of other keys in those days survive.  The day partition of
     a row is the day of its last listed usable time column, in zone ``tz``.
+    A batch row without any usable time (possible when conditions select the
+    rows) stops the load, unless ``quarantine`` names a folder: such rows are
+    then appended there with the reason, and the others load.
     """
     if write not in ("replace", "merge"):
         raise ValueError("write must be 'replace' or 'merge'")
@@ -146,12 +156,23 @@ def incremental_load(spark: SparkSession, source, table: str, time_columns, *, w
             parse_hour(h, tz)
     target = table_schema(spark, table)
     batch, n_slices = incremental_extract(spark, source, time_columns, hours, predicates, tz, overlap, end, split)
-    rows = landing_rows(batch, time_columns, tz, target)
-    if write == "replace":
-        n_rows = overwrite_partitions(rows, table)
-    else:
-        rid = run_id or default_run_id(table, hours, predicates, tz)
-        n_rows = merge_partitions(rows, table, keys, rid)
+    held = None
+    if quarantine is not None:
+        # both outputs come from one read of the batch
+        held = batch = batch.persist()
+        tcs = _time_columns(time_columns)
+        untimed_rows(batch, tcs, tz).write.mode("append").parquet(quarantine)
+        batch = batch.where(day_partition(tcs, tz).isNotNull())
+    try:
+        rows = landing_rows(batch, time_columns, tz, target)
+        if write == "replace":
+            n_rows = overwrite_partitions(rows, table)
+        else:
+            rid = run_id or default_run_id(table, hours, predicates, tz)
+            n_rows = merge_partitions(rows, table, keys, rid)
+    finally:
+        if held is not None:
+            held.unpersist()
     return LoadReport(n_rows=n_rows, n_slices=n_slices, table=table)
 
 
