@@ -11,7 +11,10 @@ Every read is planned by Spark's JDBC data source:
   minimum and maximum (an aggregate that runs in the database, not in Spark)
   and keeps any bound the caller gave;
 * :func:`jdbc_predicate_scan` reads one slice per SQL condition, evaluated by
-  the database.  A row matching k conditions is read k times.
+  the database.  A row matching k conditions is read k times;
+* :func:`jdbc_balanced_scan` reads slices of about equal row counts even when
+  the keys are skewed, with ranges chosen from key histograms the database
+  computes (only over-full ranges are refined).
 
 Filters applied to the returned DataFrame with ``where`` on bare columns are
 pushed into the database's ``WHERE`` clause by Catalyst.
