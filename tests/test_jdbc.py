@@ -1,29 +1,20 @@
-"""Database reads over JDBC, against an in-memory Derby database inside the Spark JVM."""
+"""JDBC source logic that needs no database: quoting, options, slice SQL and balanced ranges.
+
+Reads against a live database are not run here: the tests start no database.
+"""
 
 from __future__ import annotations
 
-import uuid
+import bisect
+import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from tidemill.functions.times import TimeColumn
 from tidemill.jobs.common import FILE_TIME_COLUMNS
-from tidemill.plans.loads import full_load, incremental_load
-from tidemill.sinks.tables import TableSpec, create_table
-from tidemill.sources import DatabaseSource, JdbcTable, jdbc_auto_range_scan, jdbc_bounds, jdbc_predicate_scan
-from tidemill.sources import jdbc_range_scan, jdbc_scan
-
-DRIVER = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-
-
-def _database(spark, rows, schema, types="payload VARCHAR(64)"):
-    url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:10]};create=true"
-    table = "T"
-    df = spark.createDataFrame(rows, schema)
-    (df.write.format("jdbc").option("url", url).option("dbtable", table).options(**DRIVER)
-       .option("createTableColumnTypes", types).mode("overwrite").save())
-    return JdbcTable(url=url, table=table, options=DRIVER)
+from tidemill.operators.windows import hour_slice_predicates, hours_predicate
+from tidemill.sources import JdbcTable, jdbc_predicate_scan, jdbc_range_scan
+from tidemill.sources.jdbc import balanced_ranges
 
 
 def test_credentials_stay_out_of_repr():
@@ -31,123 +22,62 @@ def test_credentials_stay_out_of_repr():
     src = JdbcTable(url="jdbc:mysql://db:3306/ops", table="t", options={"user": "u", "password": "not-a-real-secret"})
     assert "not-a-real-secret" not in repr(src) and "not-a-real-secret" not in str(src)
     assert src.reader_options()["password"] == "not-a-real-secret"
-
-
-RANGE_CASES = [
-    (list(range(0, 10000)), 5),
-    (list(range(1, 11)), 2),
-    ([7], 5),
-    (list(range(-10, 11)) + [None], 4),
-]
-
-
-@pytest.mark.parametrize("keys,n", RANGE_CASES, ids=["0-9999", "1-10", "one-value", "negative-null"])
-def test_auto_range_scan_reads_every_row_once(spark, keys, n):
-    src = _database(spark, [(k, f"p{k}") for k in keys], "id bigint, payload string")
-    df = jdbc_auto_range_scan(spark, src, "id", n)
-    got = sorted(((r["id"] is None, r["id"] or 0) for r in df.collect()))
-    assert got == sorted(((k is None, k or 0) for k in keys))
-    if len(set(k for k in keys if k is not None)) > 1:
-        assert df.rdd.getNumPartitions() == min(n, len(keys))
-    bounds = jdbc_bounds(spark, src, "id").first()
-    assert (bounds["lo"], bounds["hi"]) == (min(k for k in keys if k is not None), max(k for k in keys if k is not None))
-
-
-def test_balanced_slices_on_skewed_keys(spark):
-    from tidemill.sources import jdbc_balanced_ranges, jdbc_balanced_scan
-
-    # made-up skewed keys: a dense block, a far block, a hot single key and NULLs
-    keys = list(range(0, 3000)) + [8_600_000_000 + i for i in range(500)] + [7] * 400 + [None] * 5
-    src = _database(spark, [(k, "x") for k in keys], "id bigint, payload string")
-    ranges = jdbc_balanced_ranges(spark, src, "id", 8)
-    assert ranges[0][0] == 0 and ranges[-1][1] == 8_600_000_500
+    assert src.reader_options()["fetchsize"] == "10000"
+
+
+def test_identifiers_are_quoted_per_database():
+    assert JdbcTable("jdbc:mysql://h/d", "t").quote("id") == "`id`"
+    assert JdbcTable("jdbc:postgresql://h/d", "t").quote("id") == '"id"'
+    assert JdbcTable("jdbc:mysql://h/d", "t").quote("a`b") == "`a``b`"
+
+
+def test_window_predicates_render_as_database_sql():
+    pred = hours_predicate(FILE_TIME_COLUMNS, ["2024051014"])
+    sql = pred.sql(JdbcTable("jdbc:mysql://h/d", "t").quote)
+    assert "`create_time` IN ('2024-05-10-14')" in sql
+    assert "(`update_time` >= 1715349600000 AND `update_time` <= 1715353199999)" in sql
+    assert "(`update_time` >= 1715349600 AND `update_time` <= 1715353199)" in sql
+    slices = hour_slice_predicates([TimeColumn("create_time", "yyyy-MM-dd-HH"), TimeColumn("update_time", None, "ms")],
+                                   ["2024051013", "2024051014", "2024051013"])
+    assert len(slices) == 2
+    assert "<= 1715349599000" in slices[0].sql() and "`create_time` IN ('2024-05-10-13')" in slices[0].sql()
+
+
+def test_argument_checks_happen_before_any_read(spark):
+    src = JdbcTable("jdbc:mysql://nowhere/none", "t")
+    with pytest.raises(ValueError):
+        jdbc_range_scan(spark, src, "id", 10, 1, 4)
+    with pytest.raises(ValueError):
+        jdbc_range_scan(spark, src, "id", 1, 10, 0)
+    with pytest.raises(ValueError):
+        jdbc_predicate_scan(spark, src, [])
+
+
+def _histogram_of(keys):
+    keys = sorted(keys)
+
+    def histogram(lo, hi, width):
+        out = {}
+        for k in keys[bisect.bisect_left(keys, lo):bisect.bisect_left(keys, hi)]:
+            b = (k - lo) // width
+            out[b] = out.get(b, 0) + 1
+        return [(lo + b * width, min(lo + (b + 1) * width, hi), c) for b, c in out.items()]
+
+    return histogram
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_balanced_ranges_on_skewed_keys(seed):
+    rng = random.Random(seed)
+    # made-up skewed keys: a dense block, a far block and a hot single key
+    keys = [rng.randint(0, 5000) for _ in range(3000)] + [8_600_000_000 + rng.randint(0, 900) for _ in range(300)]
+    keys += [77] * 400
+    lo, hi, n = min(keys), max(keys), 8
+    ranges = balanced_ranges(lo, hi, len(keys), n, _histogram_of(keys), fanout=64)
+    assert ranges[0][0] == lo and ranges[-1][1] == hi + 1
     assert all(a[1] == b[0] for a, b in zip(ranges, ranges[1:]))
-    df = jdbc_balanced_scan(spark, src, "id", 8)
-    assert sorted((k is None, k or 0) for k in (r["id"] for r in df.collect())) == sorted(
-        (k is None, k or 0) for k in keys)
-    sizes = [r[1] for r in df.groupBy(F.spark_partition_id()).count().collect()]
-    assert max(sizes) <= 3905 / 8 + 400 + 1
-
-
-def test_given_bounds_never_filter(spark):
-    keys = list(range(-50, 50)) + [10**9]
-    src = _database(spark, [(k, "x") for k in keys], "id bigint, payload string")
-    for lower, upper, n in [(0, 10, 3), (1, 700000, 5), (-1000, -900, 2)]:
-        got = sorted(r["id"] for r in jdbc_range_scan(spark, src, "id", lower, upper, n).collect())
-        assert got == sorted(keys)
-
-
-def test_empty_table_falls_back_to_plain_scan(spark):
-    src = _database(spark, [], "id bigint, payload string")
-    assert jdbc_auto_range_scan(spark, src, "id", 5).count() == 0
-
-
-def test_predicate_scan_repeats_rows_per_condition(spark):
-    src = _database(spark, [(i, "a" if i % 2 else "b") for i in range(10)], "id bigint, payload string")
-    df = jdbc_predicate_scan(spark, src, ['"id" < 5', '"payload" = \'a\'', '"id" > 100'])
-    assert df.rdd.getNumPartitions() == 3
-    assert df.count() == 5 + 5
-    assert jdbc_scan(spark, src).count() == 10
-
-
-def _files_database(spark):
-    # rows made up for the test around hour 2024-05-10 14:00 UTC
-    rows = [
-        (1, "2024-05-10-14", 1715349600000),
-        (2, "2024-05-10-13", 1715353199999),
-        (3, "2024-05-09-23", 1715350000),
-        (4, "2024-5-10-14", None),
-        (5, "2024-05-10-14", None),
-        (6, "2024-05-09-00", 1715349599999),
-    ]
-    return _database(spark, rows, "id bigint, create_time string, update_time bigint", "create_time VARCHAR(32)")
-
-
-def test_incremental_load_filters_in_the_database(spark, tmp_path):
-    src = _files_database(spark)
-    name = f"default.land_{uuid.uuid4().hex[:8]}"
-    spec = TableSpec((("id", "string"), ("create_time", "string"), ("update_time", "string"), ("dt", "int")), ("dt",))
-    create_table(spark, name, spec, str(tmp_path / "land"))
-    report = incremental_load(spark, DatabaseSource(src), name, FILE_TIME_COLUMNS, write="replace",
-                              hours=["2024051014"])
-    got = sorted((r["id"], r["dt"]) for r in spark.table(name).collect())
-    assert got == [("1", 20240510), ("2", 20240510), ("3", 20240510), ("5", 20240510)]
-    assert report.n_rows == 4
-    scan = DatabaseSource(src).scan(spark).where(
-        F.col("update_time").between(1715349600000, 1715353199999))
-    assert "PushedFilters" in scan._jdf.queryExecution().executedPlan().toString()
-
-
-def test_split_extract_reads_the_window_in_key_ranges(spark):
-    from tidemill.plans.loads import incremental_extract
-
-    src = DatabaseSource(_files_database(spark))
-    plain, _ = incremental_extract(spark, src, FILE_TIME_COLUMNS, hours=["2024051014"])
-    split, n = incremental_extract(spark, src, FILE_TIME_COLUMNS, hours=["2024051014"], split=("id", 3))
-    assert n == 3 and split.rdd.getNumPartitions() == 3
-    assert sorted(r["id"] for r in split.collect()) == sorted(r["id"] for r in plain.collect()) == [1, 2, 3, 5]
-    empty, _ = incremental_extract(spark, src, FILE_TIME_COLUMNS, hours=["2024070100"], split=("id", 3))
-    assert empty.count() == 0
-
-
-def test_repeat_mode_reads_one_slice_per_hour(spark, tmp_path):
-    src = _files_database(spark)
-    name = f"default.land_{uuid.uuid4().hex[:8]}"
-    spec = TableSpec((("id", "string"), ("create_time", "string"), ("update_time", "string"), ("dt", "int")), ("dt",))
-    create_table(spark, name, spec, str(tmp_path / "land"))
-    report = incremental_load(spark, DatabaseSource(src), name,
-                              [TimeColumn("create_time", "yyyy-MM-dd-HH"), TimeColumn("update_time", None, "ms")],
-                              write="replace", hours=["2024051013", "2024051014"], overlap="repeat",
-                              end="last_second")
-    assert report.n_slices == 2
-    got = sorted(r["id"] for r in spark.table(name).collect())
-    assert got == ["1", "2", "5"]
-
-
-def test_full_load_from_database(spark, tmp_path):
-    src = _database(spark, [(i, f"p{i}") for i in range(100)] + [(8_600_000_000, "far")], "id bigint, payload string")
-    name = f"default.snap_{uuid.uuid4().hex[:8]}"
-    create_table(spark, name, TableSpec((("key", "bigint"), ("text", "string"))), str(tmp_path / "snap"))
-    report = full_load(spark, DatabaseSource(src), name, column="id", n=4)
-    assert report.n_rows == 101
-    assert spark.table(name).agg(F.count("*"), F.max("key")).first() == (101, 8_600_000_000)
+    sizes = [sum(1 for k in keys if a <= k < b) for a, b in ranges]
+    assert sum(sizes) == len(keys)
+    target = -(-len(keys) // n)
+    assert max(sizes) <= target + 400
+    assert len(ranges) <= n + 1

@@ -326,6 +326,12 @@ def custom_source_sink_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(MONITORED_FILES_SCHEMA).parquet(out)
 
 
+def day_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source rows of the 24 hours of 2024-05-10 as the incremental extract reads them."""
+    batch, _ = incremental_extract(spark, source(data_dir, "monitored_files"), FILE_TIME_COLUMNS, hours=ONE_DAY)
+    return batch
+
+
 HOUR_LOAD_AUDIT_SQL = f"SELECT count(*) AS n_rows FROM ({HOUR_BATCH_LANDING_SQL})"
 
 

@@ -138,25 +138,37 @@ def jdbc_balanced_ranges(spark: SparkSession, src: JdbcTable, column: str, n: in
     q = src.quote(column)
     counted = (spark.read.format("jdbc").options(**src.reader_options())
                .option("query", f"SELECT COUNT({q}) AS n FROM {src.table}").load().first()[0])
-    target = max(1, -(-int(counted) // int(n)))
-    cells = [(int(b["lo"]), int(b["hi"]) + 1, int(counted))]
+    return balanced_ranges(int(b["lo"]), int(b["hi"]), int(counted), int(n),
+                           lambda lo, hi, width: _key_histogram(spark, src, column, lo, hi, width), fanout)
+
+
+def balanced_ranges(lo: int, hi: int, total: int, n: int, histogram, fanout: int = 1024) -> list[tuple[int, int]]:
+    """Key ranges over ``[lo, hi]`` with about ``total / n`` keys each.
+
+    ``histogram(lo, hi, width)`` returns ``(bucket_lo, bucket_hi, count)`` for
+    the non-empty buckets of ``[lo, hi)``; only ranges with more than the
+    target are refined.  The buckets are packed in key order into ranges that
+    touch and cover ``[lo, hi + 1)``.
+    """
+    target = max(1, -(-int(total) // int(n)))
+    cells = [(lo, hi + 1, int(total))]
     while True:
         heavy = [c for c in cells if c[2] > target and c[1] - c[0] > 1]
         if not heavy:
             break
         keep = [c for c in cells if not (c[2] > target and c[1] - c[0] > 1)]
-        for lo, hi, _ in heavy:
-            width = max(1, -(-(hi - lo) // fanout))
-            keep.extend(_key_histogram(spark, src, column, lo, hi, width))
+        for a, b, _ in heavy:
+            width = max(1, -(-(b - a) // fanout))
+            keep.extend(histogram(a, b, width))
         cells = keep
     cells.sort()
-    ranges, start, acc = [], int(b["lo"]), 0
-    for lo, hi, cnt in cells:
+    ranges, start, acc = [], lo, 0
+    for _, b, cnt in cells:
         acc += cnt
         if acc >= target:
-            ranges.append((start, hi))
-            start, acc = hi, 0
-    end = int(b["hi"]) + 1
+            ranges.append((start, b))
+            start, acc = b, 0
+    end = hi + 1
     if start < end:
         if ranges and acc == 0:
             ranges[-1] = (ranges[-1][0], end)
