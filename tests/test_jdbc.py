@@ -53,6 +53,41 @@ def test_argument_checks_happen_before_any_read(spark):
         jdbc_predicate_scan(spark, src, [])
 
 
+def test_database_source_requests_the_right_reads(spark, monkeypatch):
+    import tidemill.sources.base as base
+    from tidemill.plans.loads import incremental_extract
+    from tidemill.sources import DatabaseSource
+
+    calls = {}
+    empty = spark.createDataFrame([], "id bigint, create_time string, update_time bigint")
+
+    def predicate_scan(_spark, _src, predicates):
+        calls["predicates"] = list(predicates)
+        return empty
+
+    def bounds(_spark, _src, column, where=None):
+        calls["bounds"] = (column, where)
+        return spark.createDataFrame([(100, 900, 50)], "lo bigint, hi bigint, n_rows bigint")
+
+    def range_scan(_spark, _src, column, lower, upper, n):
+        calls["range"] = (column, lower, upper, n)
+        return empty
+
+    monkeypatch.setattr(base, "jdbc_predicate_scan", predicate_scan)
+    monkeypatch.setattr(base, "jdbc_bounds", bounds)
+    monkeypatch.setattr(base, "jdbc_range_scan", range_scan)
+    src = DatabaseSource(JdbcTable("jdbc:mysql://h/d", "files"))
+    tcs = [TimeColumn("create_time", "yyyy-MM-dd-HH"), TimeColumn("update_time", None, "ms")]
+
+    _, n = incremental_extract(spark, src, tcs, hours=["2024051013", "2024051014"], overlap="repeat", end="last_second")
+    assert n == 2 and len(calls["predicates"]) == 2
+    assert "`create_time` IN ('2024-05-10-13')" in calls["predicates"][0]
+
+    _, n = incremental_extract(spark, src, tcs, hours=["2024051014"], split=("id", 6))
+    assert n == 6 and calls["range"] == ("id", 100, 900, 6)
+    assert calls["bounds"][0] == "id" and "`update_time` >= 1715349600000" in calls["bounds"][1]
+
+
 def _histogram_of(keys):
     keys = sorted(keys)
 
