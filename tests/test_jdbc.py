@@ -9,6 +9,8 @@ import bisect
 import random
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tidemill.functions.times import TimeColumn
 from tidemill.jobs.common import FILE_TIME_COLUMNS
@@ -101,6 +103,22 @@ def _histogram_of(keys):
     return histogram
 
 
+@settings(max_examples=60, deadline=None)
+@given(st.lists(st.integers(min_value=-10**12, max_value=10**12), min_size=1, max_size=300),
+       st.integers(min_value=1, max_value=20), st.integers(min_value=2, max_value=64))
+def test_balanced_ranges_cover_every_key_once(keys, n, fanout):
+    from collections import Counter
+
+    lo, hi = min(keys), max(keys)
+    ranges = balanced_ranges(lo, hi, len(keys), n, _histogram_of(keys), fanout)
+    assert ranges[0][0] == lo and ranges[-1][1] == hi + 1
+    assert all(a[0] < a[1] == b[0] for a, b in zip(ranges, ranges[1:]))
+    sizes = [sum(1 for k in keys if a <= k < b) for a, b in ranges]
+    assert sum(sizes) == len(keys)
+    target = -(-len(keys) // n)
+    assert max(sizes) <= 2 * target + max(Counter(keys).values())
+
+
 @pytest.mark.parametrize("seed", [1, 2, 3])
 def test_balanced_ranges_on_skewed_keys(seed):
     rng = random.Random(seed)
