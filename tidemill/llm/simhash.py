@@ -15,7 +15,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.llm.common import keyed, saved, text_slices, whole_groups
@@ -86,38 +86,51 @@ def build_trees(prints: np.ndarray, shard: np.ndarray) -> tuple[np.ndarray, np.n
     return parent, distance
 
 
-def linked_groups(prints: np.ndarray, shard: np.ndarray, bits: int) -> np.ndarray:
-    """The least item of each item's group, where prints of one shard within ``bits`` bits are linked.
+def near_pairs(prints: np.ndarray, shard: np.ndarray, bits: int, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For the items ``queries``: all pairs (query, other) of their shards whose prints differ in at most ``bits`` bits.
 
-    ``shard`` is sorted and its prints are distinct.  Searches run in bundles,
+    ``shard`` is sorted.  Searches run in bundles,
     so that at most ``PAIRS_AT_ONCE`` or one shard's nodes are open at a time.
     """
     n = len(prints)
     parent, distance = build_trees(prints, shard)
-    child = np.flatnonzero(distance)
+    child = np.flatnonzero(parent != np.arange(n))
     edge = parent[child] * 65 + distance[child]
     order = np.argsort(edge)
     child, edge = child[order], edge[order]
     start = np.flatnonzero(np.r_[True, shard[1:] != shard[:-1]])
     size = np.diff(np.r_[start, n])
-    root, work = np.repeat(start, size), np.cumsum(np.repeat(size, size))
-
-    groups = np.arange(n)
-    for bundle in np.split(np.arange(n), np.flatnonzero(np.diff(work // PAIRS_AT_ONCE)) + 1):
-        query, node, links = bundle, root[bundle], [(np.arange(n), groups)]
+    root, size = np.repeat(start, size), np.repeat(size, size)
+    for query in np.split(queries, np.flatnonzero(np.diff(np.cumsum(size[queries]) // PAIRS_AT_ONCE)) + 1):
+        node, found = root[query], []
         while len(query):
             away = np.bitwise_count(prints[query] ^ prints[node]).astype(np.int64)
-            near = away <= bits
-            links.append((query[near], node[near]))
-            low = np.searchsorted(edge, node * 65 + np.maximum(away - bits, 1))
+            near = (away <= bits) & (query != node)
+            found.append((query[near], node[near]))
+            low = np.searchsorted(edge, node * 65 + np.maximum(away - bits, 0))
             count = np.searchsorted(edge, node * 65 + np.minimum(away + bits, 64), side="right") - low
             ends = np.cumsum(count)
             query = np.repeat(query, count)
             node = child[np.arange(len(query)) + np.repeat(low - ends + count, count)]
-        groups = local_groups(n, *map(np.concatenate, zip(*links)))
+        if found:
+            yield tuple(map(np.concatenate, zip(*found)))
+
+
+def linked_groups(prints: np.ndarray, shard: np.ndarray, bits: int) -> np.ndarray:
+    """The least item of each item's group, where prints of one shard within ``bits`` bits are linked."""
+    every = np.arange(len(prints))
+    groups = every
+    for query, other in near_pairs(prints, shard, bits, every):
+        groups = local_groups(len(prints), np.r_[every, query], np.r_[groups, other])
     return groups
 
 
+def shard_column(print_col: str, n_prints: int, bits: int) -> Column:
+    """One row per shard that a fingerprint belongs to, as a shard key."""
+    masks = [m - (1 << 64) if m >> 63 else m for m in block_keys(n_prints, bits)]
+    return F.explode(F.array(*(F.xxhash64(F.lit(i), F.col(print_col).bitwiseAND(F.lit(m))) for i, m in enumerate(masks))))
+
+
 def near_groups(docs: DataFrame, words: int = 3, bits: int = 3) -> DataFrame:
     """Groups of documents whose fingerprints are linked by steps of at most ``bits`` differing bits.
 
@@ -129,8 +142,6 @@ def near_groups(docs: DataFrame, words: int = 3, bits: int = 3) -> DataFrame:
     """
     prints = saved(fingerprints(docs, words))
     distinct = saved(prints.groupBy("print").agg(F.min("doc_id").alias("first")))
-    masks = [m - (1 << 64) if m >> 63 else m for m in block_keys(distinct.count(), bits)]
-    shards = F.explode(F.array(*(F.xxhash64(F.lit(i), F.col("print").bitwiseAND(F.lit(m))) for i, m in enumerate(masks))))
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for trees in whole_groups(batches, "shard"):
@@ -139,7 +150,7 @@ def near_groups(docs: DataFrame, words: int = 3, bits: int = 3) -> DataFrame:
             tied = np.flatnonzero(groups != np.arange(len(groups)))
             yield pa.RecordBatch.from_arrays([pa.array(first[tied]), pa.array(first[groups[tied]])], ["a", "b"])
 
-    links = (distinct.where("first is not null").withColumn("shard", shards)
+    links = (distinct.where("first is not null").withColumn("shard", shard_column("print", distinct.count(), bits))
              .repartition("shard").sortWithinPartitions("shard").mapInArrow(link, "a long, b long"))
     groups = distinct.join(connected(links), F.col("first") == F.col("node"), "left").select(
         "print", F.coalesce("component", "first").alias("component_id"))
