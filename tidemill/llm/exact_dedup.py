@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tidemill.llm.common import WHITE, saved
 
-HOT_GROUPS = 1000  # at most this many groups of copies hold more than a thousandth of all rows
+HOT_ROWS = 1000            # groups of copies up to this size always stay in one sort range
+HOT_SHARE = 1000           # larger ones are split if they hold more than a thousandth of all rows
 HOT_PARTS = 64
 
 #: What ``exact_groups`` returns, over a view named documents.
@@ -42,16 +43,18 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     bare = bare.withColumn("text_sha256", F.sha2(F.col("content").cast("binary"), 256))
     prints = saved(bare.drop("content"))
 
+    # Splitters are sampled from short beginnings, as whole texts would burden the driver; neighbours are compared in full.
     # A group with over a thousandth of all rows is dealt to several sort ranges; there are under 1000 such groups.
-    hot = (prints.groupBy("text_sha256").count().where(F.col("count") > max(1000, prints.count() // HOT_GROUPS))
+    hot = (prints.groupBy("text_sha256").count().where(F.col("count") > max(HOT_ROWS, prints.count() // HOT_SHARE))
            .select("text_sha256", F.lit(HOT_PARTS).alias("parts")))
     part = F.pmod(F.xxhash64("doc_id"), F.coalesce("parts", F.lit(1)))
     sorted_texts = (bare.join(F.broadcast(hot), "text_sha256", "left").withColumn("part", part).drop("parts")
-                    .repartitionByRange("content", "part").sortWithinPartitions("content", "part"))
+                    .withColumn("start", F.left("content", F.lit(16)))
+            .repartitionByRange("start", "text_sha256", "part").sortWithinPartitions("start", "text_sha256", "part", "content"))
 
     order = F.struct(-F.col("points"), F.col("doc_id").isNull(), F.col("doc_id"))
-    runs = sorted_texts.groupBy("content", "part").agg(
-        F.first("text_sha256").alias("text_sha256"), F.min(order).alias("best"), F.count("*").alias("rows"))
+    runs = sorted_texts.groupBy("start", "text_sha256", "part", "content").agg(
+        F.min(order).alias("best"), F.count("*").alias("rows"))
     groups = runs.groupBy("text_sha256").agg(
         F.min("best").getField("doc_id").alias("keep_id"), F.sum("rows").alias("group_size"))
     return prints.join(groups, "text_sha256").select(

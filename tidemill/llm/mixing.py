@@ -24,7 +24,7 @@ def source_targets(sizes: list[int], weights: tuple[float, ...] = (5, 2, 1), mos
         share = budget / sum(weight[i] for i in open_)
         full = [i for i in open_ if share * weight[i] > most * sizes[i]]
         for i in full or open_:
-            targets[i] = most * sizes[i] if full else share * weight[i]
+            targets[i] = float(most * sizes[i] if full else share * weight[i])
         budget -= sum(targets[i] for i in full)
         open_ = [i for i in open_ if i not in set(full)] if full else []
     return targets
