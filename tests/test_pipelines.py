@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+import pytest
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from tidemill.functions.times import TimeColumn
@@ -88,3 +89,17 @@ def test_incremental_load_from_a_catalog_table(spark, tmp_path):
                               write="replace", hours=["2024051014"])
     assert report.n_rows == 2
     assert sorted(r["id"] for r in spark.table(target).collect()) == ["1", "2"]
+
+
+def test_pipeline_counts_come_from_the_sink(spark, tmp_path, monkeypatch):
+    from tidemill.plans import loads
+
+    def peek_then_write(batch):
+        batch.take(1)
+        batch.write.parquet(str(tmp_path / "twice"))
+        return 1000
+
+    assert run_pipeline(spark, lambda s: s.range(1000), peek_then_write).n_rows == 1000
+    monkeypatch.setattr(loads, "OBSERVATION_SECONDS", 1)
+    with pytest.raises(RuntimeError, match="no action"):
+        run_pipeline(spark, lambda s: s.range(10), lambda batch: None)

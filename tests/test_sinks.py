@@ -133,3 +133,53 @@ def test_replace_then_merge_hour_sequences(spark):
                             FILE_TIME_COLUMNS, write="replace", hours=["2024051007", "2024051008"])
     assert spark.table(merge).count() == both.n_rows
     assert spark.table(replace).count() <= both.n_rows
+
+
+def _keyed_table(spark, tmp_path, rows):
+    name = f"default.m_{uuid.uuid4().hex[:8]}"
+    spec = TableSpec((("id", "string"), ("v", "string"), ("dt", "int")), ("dt",))
+    t = create_table(spark, name, spec, str(tmp_path / name))
+    overwrite_partitions(spark.createDataFrame(rows, "id string, v string, dt int"), t)
+    return t
+
+
+@pytest.mark.parametrize("begun", [False, True])
+def test_restarted_upsert_keeps_rows_of_runs_in_between(spark, tmp_path, begun):
+    t = _keyed_table(spark, tmp_path, [("1", "old", 1), ("9", "old", 2)])
+    hour_07 = spark.createDataFrame([("7", "new", 1), ("7b", "new", 2)], "id string, v string, dt int")
+    run = merge_run(spark, t, "hour-07")
+    stage_merge(spark, hour_07, t, ["id"], run)
+    if begun:
+        commit_merge(spark, t, run, only=[1])
+    merge_partitions(spark.createDataFrame([("8", "new", 1)], "id string, v string, dt int"), t, ["id"], "hour-08")
+    merge_partitions(hour_07, t, ["id"], "hour-07")
+    assert _rows(spark, t) == [("1", "old", 1), ("7", "new", 1), ("7b", "new", 2), ("8", "new", 1), ("9", "old", 2)]
+
+
+def test_stopped_run_of_one_source_does_not_load_for_another(spark, tmp_path):
+    t = _keyed_table(spark, tmp_path, [("1", "old", 1)])
+    stage_merge(spark, spark.createDataFrame([("2", "first source", 1)], "id string, v string, dt int"), t, ["id"], merge_run(spark, t, "same"))
+    merge_partitions(spark.createDataFrame([("3", "second source", 1)], "id string, v string, dt int"), t, ["id"], "same")
+    assert _rows(spark, t) == [("1", "old", 1), ("3", "second source", 1)]
+
+
+def test_numbers_that_do_not_fit_stop_the_load(spark):
+    from tidemill.operators.shape import conform_to_table
+    from pyspark.sql import types as T
+
+    target = T.StructType([T.StructField("size", T.IntegerType())])
+    fits = spark.createDataFrame([(5,), (None,)], "bytes bigint")
+    assert [r[0] for r in conform_to_table(fits, target).collect()] == [5, None]
+    with pytest.raises(Exception, match="column bytes: a bigint value does not fit int"):
+        conform_to_table(spark.createDataFrame([(5_000_000_000,)], "bytes bigint"), target).collect()
+
+
+def test_update_time_out_of_range_gives_no_day(spark):
+    from tidemill.functions.times import TimeColumn
+    from tidemill.operators.shape import derive_day_partition, untimed_rows
+
+    rows = spark.createDataFrame([(1, "2024-05-10-14", 1715349600000000), (2, "2024-05-10-14", None)],
+                                 "id bigint, create_time string, update_time bigint")
+    columns = [TimeColumn("create_time", "yyyy-MM-dd-HH"), TimeColumn("update_time")]
+    assert {r["id"]: r["dt"] for r in derive_day_partition(rows, columns).collect()} == {1: None, 2: 20240510}
+    assert [(r["id"], r["reason"]) for r in untimed_rows(rows, columns).collect()] == [(1, "bad_update_time")]

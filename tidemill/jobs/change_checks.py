@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemill.jobs.common import read_table
 from tidemill.operators.changes import apply_changes, first_arrivals, latest_state
+from tidemill.session import new_run_id, session_conf, work_path
 
 STATE_CUTOFF_MS = 1715731200000  # 2024-05-15 00:00:00 UTC
 
@@ -73,8 +74,13 @@ def state_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_changes_to_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The source snapshot brought up to date with the changes newer than its rows."""
-    return apply_changes(read_table(spark, data_dir, "monitored_files"), read_table(spark, data_dir, "file_changes"))
+    """The source snapshot brought up to date with the changes newer than its rows, written as a new snapshot."""
+    current = apply_changes(read_table(spark, data_dir, "monitored_files"), read_table(spark, data_dir, "file_changes"))
+    path = work_path(spark, "snapshots", new_run_id())
+    # An id with very many changes is then split over tasks, at the price of one more exchange.
+    with session_conf(spark, {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}):
+        current.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def current_file_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ aggregation works on a small table whatever the source size.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ from tidemill.functions.times import (
     text_day,
     text_to_ms,
 )
+from tidemill.operators.windows import hours_predicate
 
 
 def encoding_profile(df: DataFrame, time_columns) -> DataFrame:
@@ -104,6 +107,9 @@ def multi_window_rows(df: DataFrame, key: str, created: TimeColumn, updated: Tim
     """Rows whose creation hour and update hour are both batch hours, and differ."""
     c_ms, u_ms = hour_keys(created, updated)
     hours = [int(h) for h in hours_ms]
+    # The plain hour filter reaches the scan; the exact test on both hours follows.
+    names = [datetime.fromtimestamp(h / 1000, timezone.utc).strftime("%Y%m%d%H") for h in hours]
+    df = df.where(hours_predicate([created, updated], names).column()) if names else df
     return (df.where(c_ms.isin(hours) & u_ms.isin(hours) & (c_ms != u_ms))
               .select(F.col(key), F.col(created.name), F.timestamp_millis(u_ms).alias("update_hour")))
 

@@ -23,12 +23,13 @@ class SchemaMismatch(ValueError):
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 
-def convert_column(c: Column, source: T.DataType, target: T.DataType) -> Column:
+def convert_column(c: Column, source: T.DataType, target: T.DataType, name: str = "value") -> Column:
     """Convert one value from the source type to the target column's type.
 
     Text targets get :func:`value_text`; integer targets read text strictly
-    (optional '-' and digits that fit, else NULL); everything else is a cast,
-    tolerant of values that do not fit.
+    (optional '-' and digits that fit, else NULL), and other targets read text
+    where they can.  A number, date or time that does not fit the target type
+    stops the job with the column's ``name``.
     """
     if source == target:
         return c
@@ -36,7 +37,13 @@ def convert_column(c: Column, source: T.DataType, target: T.DataType) -> Column:
         return value_text(c, source)
     if isinstance(source, T.StringType) and isinstance(target, _INTEGRAL):
         return strict_integer(c, target.simpleString())
-    return c.try_cast(target) if not isinstance(target, (T.ArrayType, T.MapType, T.StructType)) else c.cast(target)
+    if isinstance(target, (T.ArrayType, T.MapType, T.StructType)):
+        return c.cast(target)
+    fitted = c.try_cast(target)
+    if isinstance(source, T.StringType):
+        return fitted
+    problem = F.raise_error(F.lit(f"column {name}: a {source.simpleString()} value does not fit {target.simpleString()}"))
+    return F.when(c.isNotNull() & fitted.isNull(), problem.cast(target)).otherwise(fitted)
 
 
 def conform_to_table(df: DataFrame, target: T.StructType) -> DataFrame:
@@ -54,7 +61,7 @@ def conform_to_table(df: DataFrame, target: T.StructType) -> DataFrame:
     for i, tf in enumerate(target.fields):
         if i < len(src):
             sf = src[i]
-            cols.append(convert_column(F.col(f"`{sf.name}`"), sf.dataType, tf.dataType).alias(tf.name))
+            cols.append(convert_column(F.col(f"`{sf.name}`"), sf.dataType, tf.dataType, sf.name).alias(tf.name))
         else:
             cols.append(F.lit(None).cast(tf.dataType).alias(tf.name))
     return df.select(*cols)
@@ -94,9 +101,15 @@ def time_column_day(tc: TimeColumn, tz: str = "UTC") -> Column:
 
 
 def day_partition(time_columns, tz: str = "UTC") -> Column:
-    """Day of the last listed time column that has a usable value."""
-    days = [time_column_day(tc, tz) for tc in time_columns]
-    return F.coalesce(*reversed(days)) if len(days) > 1 else days[0]
+    """Day of the last listed time column that has a usable value.
+
+    An epoch number beyond year 9999 gives no day, rather than that of another column.
+    """
+    day = F.lit(None).cast("int")
+    for tc in time_columns:
+        own = time_column_day(tc, tz)
+        day = F.when(F.col(tc.name).isNotNull(), own).otherwise(day) if tc.is_epoch else F.coalesce(own, day)
+    return day
 
 
 def derive_day_partition(df: DataFrame, time_columns, name: str = "dt", tz: str = "UTC",

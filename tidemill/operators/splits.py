@@ -122,6 +122,8 @@ def approx_split_points(df: DataFrame, column: str, slices: int = 16,
         if points and v <= points[-1]:
             v = points[-1] + 1
         points.append(v)
+    if not points and slices > 1:    # no key to split at
+        return spark.createDataFrame([(1, None, None, 0)], "slice int, lower bigint, upper bigint, n_rows bigint")
     bounds = [None, *points, None]
     k = F.col(column)
     slice_no = F.lit(slices)

@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
+from threading import Thread
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -30,8 +31,10 @@ from tidemill.operators.shape import (
     untimed_rows,
 )
 from tidemill.operators.windows import hour_slice_predicates, hours_predicate
-from tidemill.sinks.tables import merge_partitions, overwrite_partitions, overwrite_table, table_schema
-from tidemill.sources.base import as_source
+from tidemill.sinks.tables import finish_commits, merge_partitions, overwrite_partitions, overwrite_table, table_schema
+from tidemill.sources.base import DatabaseSource, as_source
+
+OBSERVATION_SECONDS = 10    # metrics arrive right after an action ends
 
 
 @dataclass(frozen=True)
@@ -94,7 +97,8 @@ def incremental_extract(spark: SparkSession, source, time_columns, hours=None, p
     several conditions is read several times).  Hours are read through one
     merged filter (``overlap="once"``) or one slice per distinct hour window
     (``overlap="repeat"``).  ``split=(column, n)`` reads a merged filter from
-    a database as ``n`` key ranges, so one busy hour is not read by one task.
+    a database as ``n`` key ranges and is required there, so that a batch is read
+    through one connection only where ``n=1`` asks for it.
     Conditions are trusted SQL: they run as written, in Spark or in the database.
     """
     src = as_source(source)
@@ -109,6 +113,8 @@ def incremental_extract(spark: SparkSession, source, time_columns, hours=None, p
         parse_hour(h, tz)
     if overlap == "once":
         predicate = hours_predicate(tcs, hours, tz, end)
+        if split is None and isinstance(src, DatabaseSource):
+            raise ValueError("hours of a database table need split=(column, n); n=1 reads them through one connection")
         if split is not None:
             column, n = split
             return src.where_split(spark, predicate, column, int(n)), int(n)
@@ -145,7 +151,8 @@ def incremental_load(spark: SparkSession, source, table: str, time_columns, *, w
     a row is the day of its last listed usable time column, in zone ``tz``.
     A batch row without any usable time (possible when conditions select the
     rows) stops the load, unless ``quarantine`` names a folder: such rows are
-    then appended there with the reason, and the others load.
+    then written there with the reason, and the others load; loading the same
+    batch again replaces them.
     """
     if write not in ("replace", "merge"):
         raise ValueError("write must be 'replace' or 'merge'")
@@ -156,19 +163,20 @@ def incremental_load(spark: SparkSession, source, table: str, time_columns, *, w
             parse_hour(h, tz)
     target = table_schema(spark, table)
     batch, n_slices = incremental_extract(spark, source, time_columns, hours, predicates, tz, overlap, end, split)
+    rid = run_id or default_run_id(table, hours, predicates, tz)
     held = None
     if quarantine is not None:
         # both outputs come from one read of the batch
         held = batch = batch.persist()
         tcs = _time_columns(time_columns)
-        untimed_rows(batch, tcs, tz).write.mode("append").parquet(quarantine)
+        untimed_rows(batch, tcs, tz).write.mode("overwrite").parquet(f"{quarantine}/batch={rid}")
         batch = batch.where(day_partition(tcs, tz).isNotNull())
     try:
         rows = landing_rows(batch, time_columns, tz, target)
         if write == "replace":
+            finish_commits(spark, table)
             n_rows = overwrite_partitions(rows, table)
         else:
-            rid = run_id or default_run_id(table, hours, predicates, tz)
             n_rows = merge_partitions(rows, table, keys, rid)
     finally:
         if held is not None:
@@ -177,15 +185,26 @@ def incremental_load(spark: SparkSession, source, table: str, time_columns, *, w
 
 
 def run_pipeline(spark: SparkSession, source: Callable[[SparkSession], DataFrame],
-                 sink: Callable[[DataFrame], None]) -> LoadReport:
+                 sink: Callable[[DataFrame], int | None]) -> LoadReport:
     """Run a load with a user-supplied reader and writer.
 
-    The reader is called once; the writer is called once with the whole batch,
-    which carries an ``Observation`` so the row count comes from the write.
+    The reader is called once; the writer is called once with the whole batch.
+    The row count is what the writer returns, if that is an integer; otherwise
+    it is observed on the first action the writer ran on the batch.  A writer
+    that ran none is an error.
     """
     batch = source(spark)
     if not isinstance(batch, DataFrame):
         raise TypeError("the source callable must return a DataFrame")
     obs = Observation()
-    sink(batch.observe(obs, F.count(F.lit(1)).alias("n_rows")))
-    return LoadReport(n_rows=int(obs.get.get("n_rows", 0)))
+    written = sink(batch.observe(obs, F.count(F.lit(1)).alias("n_rows")))
+    if isinstance(written, int) and not isinstance(written, bool):
+        return LoadReport(n_rows=written)
+    # An observation waits for its action forever, so the wait happens beside this thread.
+    found: list = []
+    waiting = Thread(target=lambda: found.append(obs.get), daemon=True)
+    waiting.start()
+    waiting.join(OBSERVATION_SECONDS)
+    if not found:
+        raise RuntimeError("the sink ran no action on the batch, so nothing was written")
+    return LoadReport(n_rows=int(found[0].get("n_rows", 0)))

@@ -164,7 +164,7 @@ def final_rows(plan: RequestPlan, requests: DataFrame, rows: DataFrame) -> DataF
     key = plan.key
     created, updated = plan.time_columns
     c_ms, u_ms = hour_keys(created, updated, plan.tz)
-    winners = plan.day_winners(requests)
+    winners = F.broadcast(plan.day_winners(requests))    # one row per calendar day, so the source is not shuffled
     marked = rows.select("*", c_ms.alias("__c"), u_ms.alias("__u"),
                          day_partition([created, updated], plan.tz).alias("dt"))
     hc = plan.hours.select(F.col(key).alias("__hc_key"), F.col("hour").alias("__hc"))

@@ -2,8 +2,8 @@
 
 Jobs that stage data (upserts, restartable loads, streams) need a folder every
 executor can reach.  They use the cluster's ``spark.checkpoint.dir`` when it is
-set and otherwise the SQL warehouse folder; they never fall back to a
-machine-local temporary folder.  File-system checks go through Hadoop's
+set and otherwise the SQL warehouse folder; on a cluster, a local warehouse
+folder is refused.  File-system checks go through Hadoop's
 ``FileSystem`` so that they work the same on HDFS, object stores and local disk.
 """
 
@@ -22,6 +22,8 @@ def shared_root(spark: SparkSession) -> str:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        if not spark.sparkContext.master.startswith("local") and root.split(":", 1)[0] in ("file", root):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return root.rstrip("/")
 
 

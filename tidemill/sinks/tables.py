@@ -8,8 +8,8 @@ target's definition; it only replaces contents:
   batch and leaves every other partition's files untouched (hourly loads);
 * :func:`merge_partitions` upserts by key into the touched partitions.  It
   stages the batch and the merged partitions in the shared folder before
-  replacing anything, so a run stopped at any point can be run again with the
-  same ``run_id`` and ends exactly as one clean run would.
+  replacing anything, so a run stopped at any point can be run again and ends
+  exactly as one clean run would, without undoing what other runs wrote.
 
 Row counts come from an ``Observation`` on the write itself, so counting never
 reads the source a second time.
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemill.operators.shape import SchemaMismatch
-from tidemill.session import list_names, path_exists, session_conf, work_path, write_marker
+from tidemill.session import list_names, new_run_id, session_conf, work_path, write_marker
 
 _DYNAMIC = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
 _STATIC = {"spark.sql.sources.partitionOverwriteMode": "static"}
@@ -129,7 +129,7 @@ def _safe(name: str) -> str:
 
 @dataclass(frozen=True)
 class MergeRun:
-    """Where one upsert run stages its data."""
+    """Where one attempt of an upsert run stages its data."""
 
     root: str
 
@@ -141,71 +141,68 @@ class MergeRun:
     def merged(self) -> str:
         return self.root + "/merged"
 
-    @property
-    def committed(self) -> str:
-        return self.root + "/_COMMITTED"
-
 
 def merge_run(spark: SparkSession, table: str, run_id: str) -> MergeRun:
-    """The staging folder of the current attempt of an upsert run.
+    """A new staging folder for an upsert run; every attempt has its own."""
+    return MergeRun(work_path(spark, "merge", _safe(table), f"{_safe(run_id)}-{new_run_id()}"))
+
+
+def _commits(spark: SparkSession, table: str) -> str:
+    return work_path(spark, "merge", _safe(table), "commits")
+
 
-    An attempt that stopped before committing is resumed with what it staged;
-    once an attempt has committed, the same run id starts a fresh attempt, so
-    reloading the same hours later reads the source again.
+def _attempt(run: MergeRun) -> str:
+    return run.root.rsplit("/", 1)[1]
+
+
+def finish_commits(spark: SparkSession, table: str) -> int:
+    """Complete the upserts that stopped while replacing partitions of ``table``, whichever run they belong to.
+
+    Every write to a day-partitioned table starts with this, so no run can
+    build on half-replaced days or be undone by an older run's late commit.
+    What other runs staged without starting to commit is never used.  Returns
+    the number of commits completed.
     """
-    base = work_path(spark, "merge", _safe(table), _safe(run_id))
-    attempts = sorted(int(n.split("=", 1)[1]) for n in list_names(spark, base) if n.startswith("attempt="))
-    n = 0
-    if attempts:
-        last = attempts[-1]
-        n = last + 1 if path_exists(spark, f"{base}/attempt={last}/_COMMITTED") else last
-    return MergeRun(f"{base}/attempt={n}")
+    names = set(list_names(spark, _commits(spark, table)))
+    stopped = sorted(n for n in names if n.endswith(".begun") and n[:-6] + ".done" not in names)
+    for name in stopped:
+        commit_merge(spark, table, MergeRun(work_path(spark, "merge", _safe(table), name[:-6])))
+    return len(stopped)
 
 
 def stage_merge(spark: SparkSession, batch: DataFrame, table: str, keys, run: MergeRun,
                 counted: bool = False):
     """Stage the batch and the merged contents of the partitions it touches.
 
-    Both are written once per run: a restarted run reuses what an earlier
-    attempt finished staging, so the rows it writes cannot change between the
-    attempts.  Returns the staged merged partitions, or with ``counted`` the
-    number of batch rows (observed while staging, else read from the stage).
+    Returns the staged merged partitions, or with ``counted`` the number of
+    batch rows, observed while staging.
     """
     parts = partition_columns(spark, table)
     if not parts:
         raise SchemaMismatch(f"table {table} is not partitioned; use a full overwrite")
     keys = list(keys)
-    n_rows = None
-    if not path_exists(spark, run.merged + "/_SUCCESS"):
-        touched = None
-        if not path_exists(spark, run.batch + "/_SUCCESS"):
-            _check_shape(batch, spark, table)
-            # one observation on the staging write counts the rows and gathers
-            # the touched partition values (a set bounded by the batch's days)
-            obs = Observation()
-            observed = batch.observe(obs, F.count(F.lit(1)).alias("n_rows"),
-                                     F.collect_set(F.struct(*parts)).alias("parts"))
-            observed.write.mode("overwrite").parquet(run.batch)
-            metrics = obs.get
-            n_rows = int(metrics.get("n_rows", 0))
-            touched = [tuple(r) for r in metrics.get("parts", [])]
-        staged = spark.read.parquet(run.batch)
-        # The touched partition values (one per day of the batch) become a
-        # static filter, so only those partitions of the table are listed and read.
-        if touched is None:
-            touched = [tuple(r) for r in staged.select(*parts).distinct().collect()]
-        if not touched:
-            old = spark.table(table).where(F.lit(False))
-        elif len(parts) == 1:
-            old = spark.table(table).where(F.col(parts[0]).isin([t[0] for t in touched]))
-        else:
-            match = [reduce(and_, [F.col(p) == F.lit(v) for p, v in zip(parts, t)]) for t in touched]
-            old = spark.table(table).where(reduce(or_, match))
-        kept = old.join(staged.select(*keys).distinct(), keys, "left_anti")
-        merged = kept.select(*old.columns).unionByName(staged.select(*old.columns))
-        merged.write.mode("overwrite").partitionBy(*parts).parquet(run.merged)
+    _check_shape(batch, spark, table)
+    # one observation on the staging write counts the rows and gathers the
+    # touched partition values (a set bounded by the batch's days)
+    obs = Observation()
+    observed = batch.observe(obs, F.count(F.lit(1)).alias("n_rows"), F.collect_set(F.struct(*parts)).alias("parts"))
+    observed.write.parquet(run.batch)
+    touched = [tuple(r) for r in obs.get.get("parts", [])]
+    staged = spark.read.parquet(run.batch)
+    # The touched partition values (one per day of the batch) become a static
+    # filter, so only those partitions of the table are listed and read.
+    if not touched:
+        old = spark.table(table).where(F.lit(False))
+    elif len(parts) == 1:
+        old = spark.table(table).where(F.col(parts[0]).isin([t[0] for t in touched]))
+    else:
+        match = [reduce(and_, [F.col(p) == F.lit(v) for p, v in zip(parts, t)]) for t in touched]
+        old = spark.table(table).where(reduce(or_, match))
+    kept = old.join(staged.select(*keys).distinct(), keys, "left_anti")
+    merged = kept.select(*old.columns).unionByName(staged.select(*old.columns))
+    merged.write.partitionBy(*parts).parquet(run.merged)
     if counted:
-        return n_rows if n_rows is not None else spark.read.parquet(run.batch).count()
+        return int(obs.get.get("n_rows", 0))
     schema = table_schema(spark, table)
     return spark.read.schema(schema).option("basePath", run.merged).parquet(run.merged).select(*schema.names)
 
@@ -215,8 +212,11 @@ def commit_merge(spark: SparkSession, table: str, run: MergeRun, only=None) -> N
 
     ``only`` restricts the replacement to some partition values (a partial
     commit, as an interrupted run leaves it).  Replacing a partition with the
-    same staged rows twice is harmless, which makes the commit restartable.
+    same staged rows twice is harmless, which makes the commit restartable;
+    a marker written before the first replacement tells later runs to finish it.
     """
+    marker = f"{_commits(spark, table)}/{_attempt(run)}"
+    write_marker(spark, marker + ".begun")
     schema = table_schema(spark, table)
     merged = spark.read.schema(schema).option("basePath", run.merged).parquet(run.merged).select(*schema.names)
     if only is not None:
@@ -224,7 +224,7 @@ def commit_merge(spark: SparkSession, table: str, run: MergeRun, only=None) -> N
         merged = merged.where(F.col(part).isin(list(only)))
     overwrite_partitions(merged, table, rebalance=False)
     if only is None:
-        write_marker(spark, run.committed, "done")
+        write_marker(spark, marker + ".done")
 
 
 def merge_partitions(batch: DataFrame, table: str, keys, run_id: str) -> int:
@@ -232,10 +232,12 @@ def merge_partitions(batch: DataFrame, table: str, keys, run_id: str) -> int:
 
     Rows of touched partitions whose key is not in the batch stay; rows whose
     key is in the batch are replaced by the batch's rows; other partitions are
-    not rewritten.  Running again with the same ``run_id`` after a stop, or
-    after success, leaves the table as one clean run would.
+    not rewritten.  A run that stopped can be run again and leaves the table as
+    one clean run would: commits that had begun are completed first, and the
+    batch is then read and merged afresh.
     """
     spark = batch.sparkSession
+    finish_commits(spark, table)
     run = merge_run(spark, table, run_id)
     n_rows = stage_merge(spark, batch, table, keys, run, counted=True)
     commit_merge(spark, table, run)
