@@ -51,8 +51,9 @@ def fit_svm(x: np.ndarray, y: np.ndarray, penalty: float = 0.1, steps: int = 20)
     gram, active = x @ x.T, np.ones(len(x), dtype=bool)
     for _ in range(steps):
         part = gram[np.ix_(active, active)]
-        dual = np.zeros(len(x))
-        dual[active] = np.linalg.solve(part + penalty * np.eye(len(part)), y[active])
+        part[np.diag_indices(len(part))] += penalty
+        dual = np.zeros(len(x), dtype=x.dtype)
+        dual[active] = np.linalg.solve(part, y[active].astype(x.dtype))
         inside = y * (gram @ dual) < 1
         if (inside == active).all() or not inside.any():
             break
@@ -106,7 +107,7 @@ class LanguageModel:
         return lang, score
 
 
-def fit(labelled: DataFrame, per_language: int = 600) -> LanguageModel | None:
+def fit(labelled: DataFrame, per_language: int = 300) -> LanguageModel | None:
     """Learn from the columns ``text`` and ``lang``; rows without a language or a letter teach nothing.
 
     Training takes a random sample of about ``per_language`` texts of each
