@@ -68,6 +68,10 @@ CASES = [
     (request_checks.request_windows, request_checks.REQUEST_WINDOWS_SQL),
     (request_checks.missing_hour_batches, request_checks.MISSING_HOURS_SQL),
     (request_checks.late_request_runs, request_checks.LATE_RUNS_SQL),
+    (request_checks.request_rerun_plan, request_checks.RERUN_HOURS_SQL),
+    (loads.incremental_load_mixed_patterns, loads.MIXED_PATTERN_WEEK_SQL),
+    (change_checks.file_status_history, change_checks.STATUS_HISTORY_SQL),
+    (landing_checks.landing_cleanup, landing_checks.CLEAN_LANDING_SQL),
 ]
 
 SLOW_CASES = [
@@ -87,3 +91,9 @@ def test_job_matches_sql(spark, folder, job, sql):
 def test_replayed_hours_match_sql(spark, job, sql):
     d = data_dir("sf0.001")
     assert_same_rows(job(spark, d), d, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_landed_tasks_match_sql(spark, folder):
+    d = data_dir(folder)
+    assert_same_rows(loads.incremental_load_tasks(spark, d).select("task_id", "dt"), d, loads.QUARTER_TASK_DAYS_SQL)

@@ -6,18 +6,19 @@ here therefore works on ``TIMESTAMP_NTZ`` values (wall-clock time with no zone)
 or on plain epoch arithmetic, and converts between zones only through
 ``convert_timezone`` with explicit zone names.
 
-Time columns come in two encodings:
+Time columns come in three encodings:
 
 * an epoch number (``pattern=None``), in milliseconds, seconds, or ``auto``,
   where a value whose decimal text is exactly 10 characters long (sign
   included) is read as seconds and anything else as milliseconds;
 * patterned text such as ``yyyy-MM-dd-HH``, read as wall-clock time in the
-  job's zone.
+  job's zone;
+* dates and timestamps (``unit="date"`` or ``"timestamp"``).
 
-Patterns made of the numeric fields ``yyyy MM dd HH mm ss SSS`` and literal
-separators are parsed strictly (exact length, zero padded, real calendar date)
-with built-in expressions only.  Other patterns fall back to Spark's own
-datetime formatter.
+Patterns made of the numeric fields ``yyyy MM dd HH mm ss SSS``, separators and
+quoted text are parsed strictly (zero padded, real calendar date) with built-in
+expressions only.  The short fields ``M d H m s`` take one or two digits.  Other
+patterns fall back to Spark's own datetime formatter.
 """
 
 from __future__ import annotations
@@ -38,13 +39,13 @@ MS_PER_DAY = 86_400_000
 # long: the ``auto`` unit reads these as seconds.
 SECONDS_RANGES = ((-999_999_999, -100_000_000), (1_000_000_000, 9_999_999_999))
 
-# Instants outside year 1..9999 cannot be represented as timestamps.
-_MAX_ABS_MS = 253_402_300_799_999
+# First and last instant of the years 1 to 9999, which timestamps can represent.
+_MIN_MS, _MAX_MS = -62_135_596_800_000, 253_402_300_799_999
 
 _EPOCH_NTZ = "1970-01-01 00:00:00"
 
-# Numeric pattern letters understood by the strict parser and formatter,
-# with their width and the field they fill.
+# Numeric pattern letters understood by the strict parser and formatter, with
+# the field they fill and their width (1: one or two digits).
 PATTERN_FIELDS = {
     "yyyy": ("year", 4),
     "MM": ("month", 2),
@@ -53,7 +54,13 @@ PATTERN_FIELDS = {
     "mm": ("minute", 2),
     "ss": ("second", 2),
     "SSS": ("millis", 3),
+    "M": ("month", 1),
+    "d": ("day", 1),
+    "H": ("hour", 1),
+    "m": ("minute", 1),
+    "s": ("second", 1),
 }
+_PATTERN_TOKEN = re.compile(r"'((?:[^']|'')*)'|([A-Za-z])\2*|[^']")
 
 
 @dataclass(frozen=True)
@@ -61,17 +68,27 @@ class TimeColumn:
     """A source column that records when a row was created or changed.
 
     ``pattern=None`` marks an epoch number; ``unit`` is ``"ms"``, ``"s"`` or
-    ``"auto"`` (10-character values are seconds).  Otherwise ``pattern`` is the
+    ``"auto"`` (10-character values are seconds), or ``"date"`` or
+    ``"timestamp"`` for a column of that type.  Otherwise ``pattern`` is the
     text layout, e.g. ``"yyyy-MM-dd-HH"``.
+
+    Hour windows compare text with the window's bounds as it is, which a scan
+    can do, so text near the pattern may fall in; with ``strict`` only real
+    times in the pattern do.
     """
 
     name: str
     pattern: str | None = None
     unit: str = "auto"
+    strict: bool = False
+
+    @property
+    def is_typed(self) -> bool:
+        return self.pattern is None and self.unit in ("date", "timestamp")
 
     @property
     def is_epoch(self) -> bool:
-        return self.pattern is None
+        return self.pattern is None and not self.is_typed
 
 
 def _col(c: str | Column) -> Column:
@@ -109,7 +126,7 @@ def _epoch_ntz() -> Column:
 def ms_to_local(ms: str | Column, tz: str = "UTC") -> Column:
     """Wall-clock ``TIMESTAMP_NTZ`` in zone ``tz`` of an epoch-millisecond value."""
     m = _col(ms).cast("long")
-    utc = F.when(F.abs(m) <= _MAX_ABS_MS, F.timestamp_add("MILLISECOND", m, _epoch_ntz()))
+    utc = F.when(m.between(_MIN_MS, _MAX_MS), F.timestamp_add("MILLISECOND", m, _epoch_ntz()))
     if tz in ("UTC", "Z", "Etc/UTC", "+00:00"):
         return utc
     return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc)
@@ -154,27 +171,31 @@ def compile_pattern(pattern: str) -> list[tuple[str, str, int]] | None:
     """Split a datetime pattern into ``(kind, value, width)`` tokens.
 
     ``kind`` is ``"field"`` (value names the field) or ``"literal"``.  Returns
-    ``None`` when the pattern uses letters outside :data:`PATTERN_FIELDS`.
+    ``None`` when the pattern has fields outside :data:`PATTERN_FIELDS`, or a
+    short field right before another one, whose digits could not be told apart.
     """
     tokens: list[tuple[str, str, int]] = []
-    i = 0
-    keys = sorted(PATTERN_FIELDS, key=len, reverse=True)
-    while i < len(pattern):
-        for key in keys:
-            if pattern.startswith(key, i):
-                field, width = PATTERN_FIELDS[key]
-                if i + len(key) < len(pattern) and pattern[i + len(key)] == key[0]:
-                    return None
-                tokens.append(("field", field, width))
-                i += len(key)
-                break
-        else:
-            ch = pattern[i]
-            if ch.isalpha() or ch == "'":
+    end = 0
+    for found in _PATTERN_TOKEN.finditer(pattern):
+        if found.start() != end:
+            return None
+        end = found.end()
+        quoted, letter = found.groups()
+        if letter:
+            if found[0] not in PATTERN_FIELDS or (tokens and tokens[-1][0] == "field" and tokens[-1][2] == 1):
                 return None
-            tokens.append(("literal", ch, 1))
-            i += 1
-    return tokens
+            tokens.append(("field", *PATTERN_FIELDS[found[0]]))
+        else:
+            text = found[0] if quoted is None else quoted.replace("''", "'") or "'"
+            tokens.append(("literal", text, len(text)))
+    return tokens if end == len(pattern) else None
+
+
+def is_text_ordered(pattern: str) -> bool:
+    """Whether texts in ``pattern`` sort as their times do: padded fields from the year down."""
+    tokens = compile_pattern(pattern)
+    fields = [(value, width) for kind, value, width in tokens or [] if kind == "field"]
+    return bool(fields) and fields == [f for f in PATTERN_FIELDS.values() if f[1] > 1][:len(fields)]
 
 
 def pattern_regex(pattern: str) -> str | None:
@@ -182,7 +203,8 @@ def pattern_regex(pattern: str) -> str | None:
     tokens = compile_pattern(pattern)
     if tokens is None:
         return None
-    body = "".join(f"[0-9]{{{w}}}" if k == "field" else re.escape(v) for k, v, w in tokens)
+    digits = {1: "([0-9]{1,2})", 2: "([0-9]{2})", 3: "([0-9]{3})", 4: "([0-9]{4})"}
+    body = "".join(digits[w] if k == "field" else re.escape(v) for k, v, w in tokens)
     return "^" + body + r"\z"
 
 
@@ -199,10 +221,13 @@ def parse_local(c: str | Column, pattern: str) -> Column:
     parts = {"year": F.lit(1970), "month": F.lit(1), "day": F.lit(1),
              "hour": F.lit(0), "minute": F.lit(0), "second": F.lit(0)}
     millis = None
-    pos = 1
+    shape, fixed = pattern_regex(pattern), all(width > 1 for kind, _, width in tokens if kind == "field")
+    pos, group = 1, 0
     for kind, value, width in tokens:
         if kind == "field":
-            piece = F.substring(text, pos, width).try_cast("int")
+            group += 1
+            digits = F.substring(text, pos, width) if fixed else F.regexp_extract(text, shape, group)
+            piece = digits.try_cast("int")
             if value == "millis":
                 millis = piece
             else:
@@ -214,7 +239,7 @@ def parse_local(c: str | Column, pattern: str) -> Column:
     ts = F.try_make_timestamp_ntz(parts["year"], parts["month"], parts["day"],
                                   parts["hour"], parts["minute"], seconds)
     # second 60 would roll into the next minute; a written time never has it
-    return F.when(text.rlike(pattern_regex(pattern)) & (parts["second"] < 60), ts)
+    return F.when(text.rlike(shape) & (parts["second"] < 60), ts)
 
 
 def is_valid_text(c: str | Column, pattern: str) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemill.jobs.common import read_table
-from tidemill.operators.changes import apply_changes, first_arrivals, latest_state
+from tidemill.operators.changes import apply_changes, first_arrivals, latest_state, status_periods
 from tidemill.session import new_run_id, session_conf, work_path
 
 STATE_CUTOFF_MS = 1715731200000  # 2024-05-15 00:00:00 UTC
@@ -86,3 +86,26 @@ def apply_changes_to_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_file_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """State of every monitored file after all captured changes (greatest log_seq wins, deletes remove)."""
     return latest_state(read_table(spark, data_dir, "file_changes"))
+
+
+STATUS_HISTORY_SQL = f"""
+WITH ev AS (
+  SELECT id, log_seq, event_ms, op = 'DELETE' AS gone, CASE WHEN op <> 'DELETE' THEN status END AS status
+  FROM ({_FIRST_ROW})),
+turns AS (
+  SELECT *, lead(event_ms) OVER w AS next_ms,
+         CASE WHEN lag(log_seq) OVER w IS NOT NULL AND lag(gone) OVER w = gone
+                   AND lag(status) OVER w IS NOT DISTINCT FROM status THEN 0 ELSE 1 END AS turn
+  FROM ev WINDOW w AS (PARTITION BY id ORDER BY log_seq)),
+periods AS (SELECT *, sum(turn) OVER (PARTITION BY id ORDER BY log_seq) AS period FROM turns)
+SELECT id, any_value(status) AS status, min(log_seq) AS first_log_seq, arg_min(event_ms, log_seq) AS valid_from_ms,
+       arg_max_null(next_ms, log_seq) AS valid_to_ms, count(*) AS n_events
+FROM periods WHERE NOT gone GROUP BY id, period
+"""
+
+
+def file_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history table of monitored files: every period a file spent in one status."""
+    path = work_path(spark, "history", new_run_id())
+    status_periods(read_table(spark, data_dir, "file_changes")).write.parquet(path)
+    return spark.read.parquet(path)

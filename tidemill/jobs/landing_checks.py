@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.jobs.change_checks import FIRST_ARRIVALS_SQL
-from tidemill.jobs.common import FILE_TIME_COLUMNS, read_table
+from tidemill.jobs.common import FILE_TIME_COLUMNS, landing_with_history, new_database, read_table
 from tidemill.operators import landing as ops
+from tidemill.plans.cleanup import clean_landing
 from tidemill.sinks.tables import table_spec
 
 # Landing columns that hold integers as text, and the type each reads back as.
@@ -247,3 +248,24 @@ def landed_version_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_partition_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing day partition: rows, distinct rows, distinct ids and newest landed update."""
     return ops.partition_audit(read_table(spark, data_dir, "landed_files"))
+
+
+CLEAN_LANDING_SQL = f"""
+SELECT * EXCLUDE (rk) FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY dt DESC,
+    CASE WHEN length(update_time) = 10 THEN {_LANDED_VERSION} * 1000 ELSE {_LANDED_VERSION} END DESC NULLS LAST,
+    task_id DESC NULLS LAST, host DESC NULLS LAST, file_path DESC NULLS LAST, file_size DESC NULLS LAST,
+    status DESC NULLS LAST, checksum DESC NULLS LAST, create_time DESC NULLS LAST,
+    update_time DESC NULLS LAST, file_day DESC NULLS LAST, ack_time DESC NULLS LAST, remark DESC NULLS LAST) AS rk
+  FROM landed_files WHERE id IN (SELECT CAST(id AS VARCHAR) FROM monitored_files))
+WHERE rk = 1
+"""
+
+
+def landing_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landing table after its outdated rows, repeats and rows deleted at the source are moved out."""
+    database = new_database(spark)
+    target = landing_with_history(spark, data_dir, database)
+    ids = read_table(spark, data_dir, "monitored_files").select(F.col("id").cast("string").alias("id"))
+    clean_landing(spark, target, ids, removed=f"{database}.removed_files")
+    return spark.table(target)

@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tidemill.functions.times import TimeColumn
 from tidemill.jobs.common import (
     FILE_TIME_COLUMNS,
     LANDING_TABLE,
     SNAPSHOT_TABLE,
+    UPDATE_TIME,
     landing_with_history,
     make_target,
     new_database,
@@ -27,12 +29,20 @@ from tidemill.operators.audit import partition_counts
 from tidemill.operators.shape import SchemaMismatch
 from tidemill.plans.loads import incremental_extract, incremental_load, landing_rows, full_load, run_pipeline
 from tidemill.session import work_path, new_run_id
-from tidemill.sinks.tables import table_schema
+from tidemill.sinks.tables import TableSpec, create_table, table_schema
 
 ONE_HOUR = ["2024051014"]
 ONE_DAY = [f"20240510{h:02d}" for h in range(24)]
 THREE_HOURS = ["2024051013", "2024051014", "2024051015"]
 EMPTY_HOUR = ["2024070100"]
+ONE_WEEK = [f"202405{d:02d}{h:02d}" for d in range(6, 13) for h in range(24)]
+QUARTER_MORNINGS = [f"2024{m:02d}{d:02d}{h:02d}" for m, days in ((1, 31), (2, 29), (3, 31))
+                    for d in range(1, days + 1) for h in range(12)]
+
+# The task table's time columns, and all forms in which the source writes creation times.
+TASK_TIME_COLUMNS = (TimeColumn("start_date", unit="date"), TimeColumn("created_at", unit="timestamp"))
+MIXED_TIME_COLUMNS = (TimeColumn("create_time", "yyyy-M-d-H"),
+                      TimeColumn("create_time", "yyyy-MM-dd HH:mm:ss'.0'", strict=True), UPDATE_TIME)
 
 # User-written slice conditions of the condition-driven load (SQL text).
 DAY_CONDITIONS = [
@@ -354,3 +364,50 @@ def conformed_snapshot_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     spec = table_spec(read_table(spark, data_dir, "target_columns"), SNAPSHOT_TABLE)
     schema = T.DataType.fromDDL(", ".join(f"`{n}` {t}" for n, t in spec.columns))
     return conform_to_table(read_table(spark, data_dir, "monitored_files"), schema)
+
+
+MIXED_PATTERN_WEEK_SQL = """
+WITH files AS (
+  SELECT *,
+         CASE WHEN length(CAST(update_time AS VARCHAR)) = 10 THEN update_time * 1000 ELSE update_time END AS inst,
+         CASE WHEN regexp_full_match(create_time, '[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}-[0-9]{1,2}')
+              THEN try_strptime(create_time, '%Y-%m-%d-%H')
+              WHEN regexp_full_match(create_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}[.]0')
+              THEN try_strptime(create_time, '%Y-%m-%d %H:%M:%S.0') END AS created
+  FROM monitored_files)
+SELECT CAST(id AS VARCHAR) AS id, CAST(task_id AS VARCHAR) AS task_id, host, file_path,
+  CAST(file_size AS VARCHAR) AS file_size, status, checksum, create_time,
+  CAST(update_time AS VARCHAR) AS update_time, file_day, ack_time, remark,
+  CAST(coalesce(strftime(epoch_ms(inst), '%Y%m%d'), strftime(created, '%Y%m%d')) AS INTEGER) AS dt
+FROM files
+WHERE (created >= TIMESTAMP '2024-05-06' AND created < TIMESTAMP '2024-05-13')
+   OR (inst >= 1714953600000 AND inst < 1715558400000)
+"""
+
+# Ids and day partitions of the tasks started or created in the mornings of the first quarter.
+QUARTER_TASK_DAYS_SQL = """
+SELECT CAST(task_id AS VARCHAR) AS task_id,
+       CAST(strftime(coalesce(created_at AT TIME ZONE 'UTC', start_date), '%Y%m%d') AS INTEGER) AS dt
+FROM monitor_tasks
+WHERE start_date BETWEEN DATE '2024-01-01' AND DATE '2024-03-31'
+   OR (CAST(created_at AT TIME ZONE 'UTC' AS DATE) BETWEEN DATE '2024-01-01' AND DATE '2024-03-31'
+       AND hour(created_at AT TIME ZONE 'UTC') < 12)
+"""
+
+
+def incremental_load_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the tasks started on a day, or created in a morning, of the first quarter of 2024, as text."""
+    database, tasks = new_database(spark), source(data_dir, "monitor_tasks")
+    columns = tuple((c, "string") for c in tasks.scan(spark).columns)
+    target = create_table(spark, f"{database}.landed_tasks", TableSpec((*columns, ("dt", "int")), ("dt",)),
+                          work_path(spark, "warehouse", database, "landed_tasks"))
+    incremental_load(spark, tasks, target, TASK_TIME_COLUMNS, write="replace", hours=QUARTER_MORNINGS)
+    return spark.table(target)
+
+
+def incremental_load_mixed_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill a week, 2024-05-06 to 12, with creation times read in every form the source writes."""
+    target = _landing_target(spark, data_dir)
+    incremental_load(spark, source(data_dir, "monitored_files"), target, MIXED_TIME_COLUMNS,
+                     write="replace", hours=ONE_WEEK)
+    return spark.table(target)

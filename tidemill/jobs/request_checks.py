@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidemill.functions.times import epoch_ms, format_local, ms_to_local, text_to_ms
 from tidemill.jobs.common import (
     CREATE_TIME,
     FILE_TIME_COLUMNS,
@@ -15,6 +16,8 @@ from tidemill.jobs.common import (
     read_table,
     source,
 )
+from tidemill.jobs.landing_checks import STALE_LANDED_IDS_SQL
+from tidemill.operators.landing import stale_ids
 from tidemill.operators.requests import expand_hours, late_runs, request_windows as merged_windows, uncovered_hours
 from tidemill.operators.shape import conform_to_table, stringify_columns, untimed_rows
 from tidemill.plans.loads import full_load
@@ -182,3 +185,44 @@ def _run_validated(spark: SparkSession, data_dir: str, requests: DataFrame,
         plan.release()
     schema = "request_id bigint, status string, reason string, n_rows bigint"
     return spark.createDataFrame(outcome_rows, schema), landing
+
+
+RERUN_HOURS_SQL = f"""
+WITH files AS (
+  SELECT CAST(id AS VARCHAR) AS id,
+         CASE WHEN update_time IS NULL
+              THEN epoch_ms(CASE WHEN regexp_full_match(create_time, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}-[0-9]{{2}}')
+                                 THEN try_strptime(create_time, '%Y-%m-%d-%H') END)
+              WHEN length(CAST(update_time AS VARCHAR)) = 10 THEN update_time * 1000 ELSE update_time END AS inst
+  FROM monitored_files),
+reasons AS (
+  SELECT strftime(hour_start, '%Y%m%d%H') AS batch_hour, true AS missing, false AS late, NULL AS id FROM ({MISSING_HOURS_SQL})
+  UNION ALL
+  SELECT strftime(batch_hour, '%Y%m%d%H'), false, true, NULL FROM ({LATE_RUNS_SQL})
+  UNION ALL
+  SELECT strftime(epoch_ms(inst), '%Y%m%d%H'), false, false, id
+  FROM files JOIN ({STALE_LANDED_IDS_SQL}) USING (id) WHERE inst BETWEEN -62135596800000 AND 253402300799999)
+SELECT batch_hour, bool_or(missing) AS is_missing, bool_or(late) AS is_late, count(DISTINCT id) AS n_stale_ids
+FROM reasons GROUP BY batch_hour
+"""
+
+
+def request_rerun_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours to load again, each once: no valid request covered them, they ran late, or landed rows are stale.
+
+    A stale row counts for the hour of its source row's update, or creation if it was never updated.
+    """
+    stale = stale_ids(read_table(spark, data_dir, "landed_files"), read_table(spark, data_dir, "file_changes"))
+    changed = F.when(F.col("update_time").isNotNull(), epoch_ms("update_time", UPDATE_TIME.unit)).otherwise(
+        text_to_ms("create_time", CREATE_TIME.pattern))
+    files = read_table(spark, data_dir, "monitored_files").select(F.col("id").cast("string").alias("id"), changed.alias("ms"))
+    reason = lambda ms, missing, late, n: [format_local(ms_to_local(ms), "yyyyMMddHH").alias("batch_hour"),
+                                           F.lit(missing).alias("missing"), F.lit(late).alias("late"), n.alias("n")]
+    none = F.lit(0).cast("bigint")
+    refresh = (files.join(stale, "id", "left_semi").distinct().select(*reason(F.col("ms"), False, False, none + 1))
+                    .where(F.col("batch_hour").isNotNull()))
+    missed = missing_hour_batches(spark, data_dir).select(*reason(F.unix_millis("hour_start"), True, False, none))
+    late = late_request_runs(spark, data_dir).select(*reason(F.unix_millis("batch_hour"), False, True, none))
+    return (refresh.unionByName(missed).unionByName(late).groupBy("batch_hour")
+                   .agg(F.bool_or("missing").alias("is_missing"), F.bool_or("late").alias("is_late"),
+                        F.sum("n").alias("n_stale_ids")))

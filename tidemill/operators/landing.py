@@ -36,6 +36,26 @@ def latest_versions(landed: DataFrame, key: str = "id", partition: str = "dt",
                   .select(*landed.columns))
 
 
+def outdated_rows(landed: DataFrame, source_ids: DataFrame, key: str = "id", partition: str = "dt",
+                  version: str = "update_time") -> DataFrame:
+    """The landed rows that a clean landing table would not hold, each once.
+
+    A clean table has one row per key found in ``source_ids``: the greatest
+    ``dt``, then the latest update instant, then the greatest row in column
+    order.  ``n_removed`` counts the copies to remove, and ``stays`` tells
+    whether one copy of the row is kept.
+    """
+    copies = landed.groupBy(*landed.columns).agg(F.count(F.lit(1)).alias("n"))
+    latest = F.max(F.struct(F.col(partition).alias("__p"), landed_instant_ms(F.col(version)).alias("__at"),
+                            F.struct(*landed.columns).alias("row"))).alias("best")
+    kept = landed.groupBy(F.col(key).alias("__k")).agg(latest).select("best.row.*").join(source_ids, key, "left_semi")
+    # marks meet their rows by grouping on all columns, which spreads a key with many rows
+    marked = copies.withColumn("kept", F.lit(0)).unionByName(kept.withColumns({"n": F.lit(0), "kept": F.lit(1)}))
+    return (marked.groupBy(*landed.columns).agg((F.sum("n") - F.max("kept")).alias("n_removed"),
+                                                (F.max("kept") == 1).alias("stays"))
+                  .where(F.col("n_removed") > 0))
+
+
 def duplicate_ids(landed: DataFrame, key: str = "id", partition: str = "dt") -> DataFrame:
     """Ids found in two or more day partitions, with how many and the first and last."""
     return (landed.groupBy(key)
@@ -103,12 +123,15 @@ def snapshot_diff(source: DataFrame, landed: DataFrame, key: str = "id", partiti
 
 
 def stale_ids(landed: DataFrame, changes: DataFrame, key: str = "id", partition: str = "dt",
-              version: str = "update_time") -> DataFrame:
+              version: str = "update_time", events_per_task: int = 1_000_000) -> DataFrame:
     """Landed ids whose source row changed after the landed version.
 
     The landed instant is the latest version's ``update_time`` (10-character
     text = seconds); rows without an integer time are skipped.  Change events
     count once per log_seq, as their earliest-received row.
+
+    The events of an id with more than ``events_per_task`` of them are dealt to
+    several groups, each of which meets a copy of the id's landed row.
     """
     latest = latest_versions(landed, key, partition, version)
     landed_at = (latest.select(F.col(key).alias("__k"), F.col(partition).alias("landed_dt"),
@@ -116,9 +139,18 @@ def stale_ids(landed: DataFrame, changes: DataFrame, key: str = "id", partition:
                        .where(F.col("__at").isNotNull()))
     events = (first_arrivals(changes, copies=None)
               .select(F.col(key).cast("string").alias("__k"), "log_seq", "event_ms"))
-    later = events.join(landed_at, "__k").where(F.col("event_ms") > F.col("__at"))
+    groups = F.ceil(F.col("n") / events_per_task).cast("int")
+    frequent = (changes.groupBy(F.col(key).cast("string").alias("__k")).agg(F.count(F.lit(1)).alias("n"))
+                       .where(F.col("n") > events_per_task).select("__k", groups.alias("__groups")))
+    # at most one frequent id per events_per_task events: a list far smaller than the tables
+    n_groups = F.coalesce("__groups", F.lit(1))
+    events = events.join(F.broadcast(frequent), "__k", "left").withColumn("__g", F.pmod("log_seq", n_groups).cast("int"))
+    landed_at = (landed_at.join(F.broadcast(frequent), "__k", "left")
+                          .withColumn("__g", F.explode(F.sequence(F.lit(0), n_groups - 1))))
+    later = (events.join(landed_at.drop("__groups"), ["__k", "__g"]).where(F.col("event_ms") > F.col("__at"))
+                   .groupBy("__k", "__g", "landed_dt").agg(F.count(F.lit(1)).alias("n"), F.max("event_ms").alias("last")))
     return (later.groupBy(F.col("__k").alias(key), "landed_dt")
-                 .agg(F.count(F.lit(1)).alias("n_events"), F.max("event_ms").alias("last_event_ms")))
+                 .agg(F.sum("n").alias("n_events"), F.max("last").alias("last_event_ms")))
 
 
 def version_lag(landed: DataFrame, source: DataFrame, source_instant, key: str = "id",

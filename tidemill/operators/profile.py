@@ -32,7 +32,8 @@ def encoding_profile(df: DataFrame, time_columns) -> DataFrame:
     """Rows per (column, encoding), zero counts included, in one pass over the table.
 
     Text columns are ``null``, ``valid`` or ``invalid`` for their pattern;
-    epoch columns ``null``, ``seconds`` (10-character text) or ``milliseconds``.
+    epoch columns ``null``, ``seconds`` (10-character text) or ``milliseconds``;
+    others ``null`` or their type.
     """
     aggs, labels = [], []
     for tc in time_columns:
@@ -40,6 +41,8 @@ def encoding_profile(df: DataFrame, time_columns) -> DataFrame:
         if tc.is_epoch:
             cases = [("null", c.isNull()), ("seconds", is_ten_chars(c)),
                      ("milliseconds", c.isNotNull() & ~is_ten_chars(c))]
+        elif tc.is_typed:
+            cases = [("null", c.isNull()), (tc.unit, c.isNotNull())]
         else:
             valid = is_valid_text(c, tc.pattern)
             cases = [("null", c.isNull()), ("valid", valid), ("invalid", ~valid)]
@@ -56,7 +59,7 @@ def encoding_profile(df: DataFrame, time_columns) -> DataFrame:
 
 def invalid_time_values(df: DataFrame, key: str, time_columns) -> DataFrame:
     """One row per (key, column) whose non-NULL text is not a valid time in its pattern."""
-    text_cols = [tc for tc in time_columns if not tc.is_epoch]
+    text_cols = [tc for tc in time_columns if tc.pattern is not None]
     items = F.array(*[
         F.struct(F.lit(tc.name).alias("column_name"), F.col(tc.name).alias("value"),
                  (F.col(tc.name).isNotNull() & ~is_valid_text(F.col(tc.name), tc.pattern)).alias("bad"))

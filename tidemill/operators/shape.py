@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemill.functions.text import strict_integer, value_text
-from tidemill.functions.times import TimeColumn, epoch_ms, ms_to_day, text_day
+from tidemill.functions.times import TimeColumn, day_number, epoch_ms, ms_to_day, text_day
 
 
 class SchemaMismatch(ValueError):
@@ -95,6 +95,10 @@ def stringify_columns(df: DataFrame, exclude=()) -> DataFrame:
 
 def time_column_day(tc: TimeColumn, tz: str = "UTC") -> Column:
     """``yyyyMMdd`` int of one time column; NULL when absent or unusable."""
+    if tc.unit == "date" and tc.is_typed:
+        return day_number(F.col(tc.name))
+    if tc.is_typed:
+        return ms_to_day(F.unix_millis(F.col(tc.name)), tz)
     if tc.is_epoch:
         return ms_to_day(epoch_ms(F.col(tc.name), tc.unit), tz)
     return text_day(F.col(tc.name), tc.pattern)

@@ -2,9 +2,10 @@
 
 An incremental load selects the rows created or changed in its batch hours.
 Each filter here compares the *bare* source column with literals (ranges of
-raw epoch numbers, or text bounds in the column's own pattern), so Catalyst can
-push it into the Parquet scan or the JDBC ``WHERE`` clause instead of reading
-the whole table.
+raw epoch numbers, dates, timestamps, or text bounds in the column's own
+pattern), so Catalyst can push it into the Parquet scan or the JDBC ``WHERE``
+clause instead of reading the whole table.  Only text whose order is not that of
+its times, such as unpadded hours, has to be parsed first.
 
 Two reading modes exist:
 
@@ -17,8 +18,9 @@ Two reading modes exist:
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import reduce
 from operator import or_
 
@@ -31,8 +33,10 @@ from tidemill.functions.times import (
     TimeColumn,
     format_wall_clock,
     hour_window_ms,
+    is_text_ordered,
     merge_intervals,
     parse_hour,
+    text_to_ms,
 )
 
 _ENDS = ("open", "last_second")
@@ -92,9 +96,12 @@ def raw_epoch_ranges(windows_ms, unit: str = "auto") -> list[tuple[int, int]]:
 class WindowPredicate:
     """A condition on one or more time columns that can be rendered for Spark or SQL.
 
-    ``terms`` holds ``(column, kind, values)``: ``kind`` is ``"between"`` with
-    a tuple of inclusive ``(lo, hi)`` bounds, or ``"in"`` with a tuple of texts.
-    The terms are ORed.
+    ``terms`` holds ``(column, kind, values)``, and the terms are ORed.  ``kind`` is
+
+    * ``"between"`` with a tuple of inclusive ``(lo, hi)`` bounds;
+    * ``"in"`` with a tuple of texts, or ``"dates"`` with dates as ISO text;
+    * ``"instants"`` with half-open ``(start, end)`` pairs of aware datetimes;
+    * ``"parsed"`` with the text's pattern, its zone and half-open ranges of epoch milliseconds.
     """
 
     terms: tuple
@@ -105,6 +112,14 @@ class WindowPredicate:
             c = F.col(name)
             if kind == "in":
                 conds.append(c.isin(list(values)))
+            elif kind == "dates":
+                conds.append(c.isin([F.lit(v).cast("date") for v in values]))
+            elif kind == "instants":
+                conds.extend((c >= _instant(lo)) & (c < _instant(hi)) for lo, hi in values)
+            elif kind == "parsed":
+                pattern, tz, ranges = values
+                at = text_to_ms(c, pattern, tz)
+                conds.extend(at.between(lo, hi - 1) for lo, hi in ranges)
             else:
                 conds.extend(c.between(lo, hi) for lo, hi in values)
         return reduce(or_, conds) if conds else F.lit(False)
@@ -116,6 +131,13 @@ class WindowPredicate:
             if kind == "in":
                 texts = ", ".join("'" + v.replace("'", "''") + "'" for v in values)
                 parts.append(f"{q} IN ({texts})")
+            elif kind == "dates":
+                parts.append(f"{q} IN ({', '.join(f"DATE '{v}'" for v in values)})")
+            elif kind == "instants":
+                parts.extend(f"({q} >= {_wall_clock_sql(lo)} AND {q} < {_wall_clock_sql(hi)})" for lo, hi in values)
+            elif kind == "parsed":
+                raise ValueError(f"a database cannot compare column {name}, written as {values[0]}, with an hour; "
+                                 "select its rows by conditions")
             else:
                 for lo, hi in values:
                     if isinstance(lo, str):
@@ -124,16 +146,53 @@ class WindowPredicate:
         return " OR ".join(parts) if parts else "1 = 0"
 
 
-def _text_bounds(tc: TimeColumn, hours, tz: str) -> list[tuple[str, str]]:
+def _instant(at: datetime) -> Column:
+    return F.timestamp_micros(F.lit(int(at.timestamp()) * 1_000_000 + at.microsecond))
+
+
+def _wall_clock_sql(at: datetime) -> str:
+    return f"TIMESTAMP '{at.replace(tzinfo=None).isoformat(' ')}'"
+
+
+def _typed_term(tc: TimeColumn, hours, tz: str, end: str):
+    """A date matches any hour of its day; a timestamp matches the hour that holds it."""
+    starts = sorted({parse_hour(h, tz) for h in hours})
+    if tc.unit == "date":
+        return (tc.name, "dates", tuple(sorted({s.date().isoformat() for s in starts})))
+    length = timedelta(hours=1) if end == "open" else timedelta(minutes=59, seconds=59, microseconds=1)
+    windows = []
+    for start in starts:
+        if windows and windows[-1][1] == start:
+            windows[-1] = (windows[-1][0], start + length)
+        else:
+            windows.append((start, start + length))
+    return (tc.name, "instants", tuple(windows))
+
+
+def _parsed_term(tc: TimeColumn, hours, tz: str):
+    """Ranges of the text's instants; a pattern without hours matches any hour of its day."""
+    letters = re.sub("'[^']*'", "", tc.pattern)
+    windows = []
+    for h in hours:
+        lo, hi = hour_window_ms(h, tz)
+        if not set(letters) & set("HhKk"):
+            lo = hour_window_ms(h[:8] + "00", tz)[0]
+        windows.append((lo, hi))
+    return (tc.name, "parsed", (tc.pattern, tz, tuple(merge_intervals(windows))))
+
+
+def _text_bounds(tc: TimeColumn, hours, tz: str, end: str) -> list[tuple[str, str]]:
     bounds = []
     for h in hours:
         start = parse_hour(h, tz)
-        last = start + timedelta(minutes=59, seconds=59)
+        last = start + timedelta(minutes=59, seconds=59, milliseconds=999 if end == "open" else 0)
         bounds.append((format_wall_clock(start, tc.pattern), format_wall_clock(last, tc.pattern)))
     return sorted(set(bounds))
 
 
 def _column_term(tc: TimeColumn, hours, tz: str, end: str):
+    if tc.is_typed:
+        return _typed_term(tc, hours, tz, end)
     if tc.is_epoch:
         if end == "last_second":
             ranges = set()
@@ -146,7 +205,9 @@ def _column_term(tc: TimeColumn, hours, tz: str, end: str):
             return (tc.name, "between", tuple(sorted(ranges)))
         windows = [hour_window_ms(h, tz) for h in hours]
         return (tc.name, "between", tuple((a, b - 1) for a, b in raw_epoch_ranges(windows, tc.unit)))
-    bounds = _text_bounds(tc, hours, tz)
+    if tc.strict or not is_text_ordered(tc.pattern):
+        return _parsed_term(tc, hours, tz)
+    bounds = _text_bounds(tc, hours, tz, end)
     if all(lo == hi for lo, hi in bounds):
         return (tc.name, "in", tuple(lo for lo, _ in bounds))
     return (tc.name, "between", tuple(bounds))

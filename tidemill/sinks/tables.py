@@ -123,6 +123,12 @@ def overwrite_partitions(df: DataFrame, table: str, rebalance: bool = True) -> i
     return int(obs.get.get("n_rows", 0))
 
 
+def clear_partition(spark: SparkSession, table: str, partition: str, value: int) -> None:
+    """Delete the rows of one partition, given by an integer value; the others stay as they are."""
+    nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in table_schema(spark, table) if f.name != partition)
+    spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (`{partition}` = {int(value)}) SELECT {nulls} WHERE false")
+
+
 def _safe(name: str) -> str:
     return re.sub(r"[^A-Za-z0-9_]+", "_", name)
 
