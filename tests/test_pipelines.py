@@ -71,7 +71,7 @@ def test_condition_load_quarantines_rows_without_a_day(spark, tmp_path):
     tcs = [TimeColumn("create_time", "yyyy-MM-dd-HH"), TimeColumn("update_time")]
     report = incremental_load(spark, TableSource(path=path), target, tcs, write="replace",
                               predicates=["create_time LIKE '2024-05-12-%'"], quarantine=str(tmp_path / "q"))
-    assert report.n_rows == 1
+    assert (report.n_rows, report.n_read) == (1, 2)
     assert [(r["id"], r["dt"]) for r in spark.table(target).collect()] == [("1", 20240512)]
     assert [(r["id"], r["reason"]) for r in spark.read.parquet(str(tmp_path / "q")).collect()] == \
         [(2, "bad_create_time")]

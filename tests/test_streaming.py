@@ -56,6 +56,40 @@ def test_compacting_days_keeps_rows_and_reduces_files(spark, tmp_path):
     assert cs.compact_days(spark, landed, [20240510], str(tmp_path / "stage")) == len(before)
     assert sorted(tuple(r) for r in cs.read_landed(spark, landed).collect()) == before
     assert len(glob.glob(f"{landed}/dt=20240510/*.parquet")) == 1 < n_files
+    assert cs.compact_days(spark, landed, [20240509, 20240510], str(tmp_path / "again"), files_per_day=4) == len(before)
+    assert sorted(tuple(r) for r in cs.read_landed(spark, landed).collect()) == before
+    assert len(glob.glob(f"{landed}/dt=20240510/*.parquet")) == 4
+
+
+def test_counts_and_late_events_do_not_change_when_days_are_compacted(spark, tmp_path):
+    root = str(tmp_path)
+    landed = f"{root}/landed"
+    paths = cs.HourlyCountPaths(counts=f"{root}/counts", late=f"{root}/late", checkpoints=f"{root}/ck")
+    rows = [_event(1, "INSERT", HOUR, 5, T0), _event(2, "INSERT", HOUR, 6, T0 + dt.timedelta(days=1)),
+            _event(3, "INSERT", HOUR, 7, T0)]
+
+    def counted():
+        cs.await_all(*cs.hourly_counts(spark, cs.read_landed_stream(spark, landed), paths))
+        return [r["n_events"] for r in cs.read_counts(spark, paths.counts).collect()], cs.read_late(spark, paths.late).count()
+
+    cs.land_batch(spark.createDataFrame(rows[:2], cs.CHANGE_SCHEMA), landed)
+    assert counted() == ([1], 1)
+    cs.compact_days(spark, landed, [20240510], f"{root}/stage")
+    assert counted() == ([1], 1)
+    cs.land_batch(spark.createDataFrame(rows, cs.CHANGE_SCHEMA), landed)
+    assert counted() == ([2], 1)
+
+
+def test_only_state_folders_after_the_latest_base_are_checked(spark, tmp_path, monkeypatch):
+    state = str(tmp_path / "state")
+    for n in range(4):
+        cs.upsert_batch(spark.createDataFrame([_event(n, "INSERT", HOUR, n, T0)], cs.CHANGE_SCHEMA), n, state)
+        if n < 3:
+            cs.compact_state(spark, state)
+    checked = []
+    monkeypatch.setattr(cs, "path_exists", lambda s, path: checked.append(path) or True)
+    assert cs.read_state(spark, state).count() == 4
+    assert [p.split("/")[-2] for p in checked] == ["base=000000000002", "batch=000000000003"]
 
 
 def test_replayed_micro_batch_lands_nothing_twice(spark, tmp_path):

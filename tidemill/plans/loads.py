@@ -39,11 +39,12 @@ OBSERVATION_SECONDS = 10    # metrics arrive right after an action ends
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What a load did: rows written and, for sliced reads, slices read."""
+    """What a load did: rows written and, for incremental loads, slices and rows read."""
 
     n_rows: int
     n_slices: int | None = None
     table: str | None = None
+    n_read: int | None = None
 
 
 def _time_columns(time_columns) -> list[TimeColumn]:
@@ -164,12 +165,14 @@ def incremental_load(spark: SparkSession, source, table: str, time_columns, *, w
     target = table_schema(spark, table)
     batch, n_slices = incremental_extract(spark, source, time_columns, hours, predicates, tz, overlap, end, split)
     rid = run_id or default_run_id(table, hours, predicates, tz)
-    held = None
+    held, read = None, Observation()
     if quarantine is not None:
         # both outputs come from one read of the batch
         held = batch = batch.persist()
         tcs = _time_columns(time_columns)
         untimed_rows(batch, tcs, tz).write.mode("overwrite").parquet(f"{quarantine}/batch={rid}")
+    batch = batch.observe(read, F.count(F.lit(1)).alias("n_rows"))
+    if quarantine is not None:
         batch = batch.where(day_partition(tcs, tz).isNotNull())
     try:
         rows = landing_rows(batch, time_columns, tz, target)
@@ -181,7 +184,7 @@ def incremental_load(spark: SparkSession, source, table: str, time_columns, *, w
     finally:
         if held is not None:
             held.unpersist()
-    return LoadReport(n_rows=n_rows, n_slices=n_slices, table=table)
+    return LoadReport(n_rows=n_rows, n_slices=n_slices, table=table, n_read=int(read.get.get("n_rows", 0)))
 
 
 def run_pipeline(spark: SparkSession, source: Callable[[SparkSession], DataFrame],
