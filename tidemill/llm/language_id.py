@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from itertools import combinations
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ FAMILIES = {
 FAMILY_OF = {lang: family for family, langs in FAMILIES.items() for lang in langs.split()}
 DIMENSIONS = 4096
 ROWS_AT_ONCE = 256
+PIECE_BYTES = 60
 LETTER = re.compile(r"[^\W\d_]")
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -111,27 +113,34 @@ def fit(labelled: DataFrame, per_language: int = 300) -> LanguageModel | None:
     """Learn from the columns ``text`` and ``lang``; rows without a language or a letter teach nothing.
 
     Training takes a random sample of about ``per_language`` texts of each
-    language, chosen by a hash of the text, and a short piece of each, so that
-    short texts are known too.  None if there is nothing to learn from.
+    language, chosen by a hash of the text.  Tasks turn whole texts into
+    frequencies, so the driver holds a few kilobytes of each however long it
+    is.  A short piece of each text is learned as well, so that short texts are
+    known too.  None if there is nothing to learn from.
     """
     labelled = labelled.where("lang is not null and text is not null")
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
     if not counts:
         return None
     share = F.element_at(F.create_map(*(F.lit(v) for c in counts.items() for v in (c[0], min(1.0, per_language / c[1])))), F.col("lang"))
-    rows = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003).select(
-        "lang", F.left("text", F.lit(20_000)).alias("text")).collect()
-    texts, langs = [], []
-    for i, row in enumerate(sorted(rows)):
-        if LETTER.search(row["text"]):
-            data = row["text"].encode()
-            piece = i * 37 % max(1, len(data) - 60)
-            texts += [data, data[piece:piece + 60]]
-            langs += [row["lang"]] * 2
-    if not texts:
+
+    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in text_slices(batches, "text"):
+            found = [(lang, text.encode()) for lang, text in zip(part.column("lang").to_pylist(), part.column("text").to_pylist())
+                     if LETTER.search(text)]
+            starts = [crc32(data) % max(1, len(data) - PIECE_BYTES) for _, data in found]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([lang for lang, _ in found], pa.string()),
+                 pa.array([trigram_features([data]).tobytes() for _, data in found], pa.binary()),
+                 pa.array([data[at:at + PIECE_BYTES] for at, (_, data) in zip(starts, found)], pa.binary())], ["lang", "whole", "piece"])
+
+    rows = sorted(labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003).select("lang", "text")
+                  .mapInArrow(examples, "lang string, whole binary, piece binary").collect())
+    if not rows:
         return None
-    x = np.concatenate([trigram_features(texts[i:i + ROWS_AT_ONCE]) for i in range(0, len(texts), ROWS_AT_ONCE)])
-    return LanguageModel(x, np.array(langs, dtype=object))
+    whole = np.frombuffer(b"".join(r["whole"] for r in rows), dtype=np.float32).reshape(len(rows), DIMENSIONS)
+    pieces = [trigram_features([bytes(r["piece"]) for r in rows[i:i + ROWS_AT_ONCE]]) for i in range(0, len(rows), ROWS_AT_ONCE)]
+    return LanguageModel(np.concatenate([whole, *pieces]), np.array([r["lang"] for r in rows] * 2, dtype=object))
 
 
 def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
