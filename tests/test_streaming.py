@@ -80,6 +80,26 @@ def test_counts_and_late_events_do_not_change_when_days_are_compacted(spark, tmp
     assert counted() == ([2], 1)
 
 
+def test_streams_begun_after_compaction_read_all_events_once(spark, tmp_path):
+    root = str(tmp_path)
+    landed = f"{root}/landed"
+    paths = cs.HourlyCountPaths(counts=f"{root}/counts", late=f"{root}/late", checkpoints=f"{root}/ck")
+    rows = [_event(n, "INSERT", HOUR, n, T0) for n in range(1, 4)]
+
+    def counted():
+        events = cs.read_landed_stream(spark, landed)
+        cs.await_all(*cs.hourly_counts(spark, events, paths), cs.upsert_state(spark, events, f"{root}/state", f"{root}/ck_state"))
+        return [r["n_events"] for r in cs.read_counts(spark, paths.counts).collect()], cs.read_state(spark, f"{root}/state").count()
+
+    cs.land_batch(spark.createDataFrame(rows[:2], cs.CHANGE_SCHEMA), landed)
+    cs.compact_days(spark, landed, [20240510], f"{root}/stage")
+    assert counted() == ([2], 2)
+    cs.land_batch(spark.createDataFrame(rows, cs.CHANGE_SCHEMA), landed)
+    assert counted() == ([3], 3)
+    cs.compact_days(spark, landed, [20240510], f"{root}/again")
+    assert counted() == ([3], 3)
+
+
 def test_only_state_folders_after_the_latest_base_are_checked(spark, tmp_path, monkeypatch):
     state = str(tmp_path / "state")
     for n in range(4):
