@@ -90,6 +90,14 @@ def test_near_groups_match_brute_force(docs, texts):
     assert sorted(r["doc_id"] for r in simhash.without_near_copies(docs).collect()) == sorted(set(want.values()))
 
 
+def test_unlike_texts_with_missing_or_shared_ids_stay(spark):
+    rng = random.Random(4)
+    a, b, c, d = (prose(rng, 80) for _ in range(4))
+    rows = [(None, a), (None, b), (None, b), (7, c), (7, d), (8, d), (None, c)]
+    got = simhash.without_near_copies(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, got), key=repr) == sorted([(None, a), (None, b), (7, c), (7, d)], key=repr)
+
+
 @pytest.mark.parametrize("bits", [1, 3, 6])
 def test_tree_search_finds_all_near_prints(bits):
     rng = np.random.default_rng(bits)

@@ -46,13 +46,14 @@ def text_fingerprint(text: str, words: int = 3) -> int:
 
 
 def fingerprints(docs: DataFrame, words: int = 3) -> DataFrame:
-    """``doc_id`` and ``print`` (the fingerprint as a signed long) of every row; a null text counts as empty."""
+    """``doc_id``, ``row_key`` and ``print`` (the fingerprint as a signed long) of every row; a null text counts as empty."""
     def of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
             prints = [text_fingerprint(t, words) for t in part.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(prints, pa.int64())], ["doc_id", "print"])
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("row_key"), pa.array(prints, pa.int64())],
+                                             ["doc_id", "row_key", "print"])
 
-    return keyed(docs).select("doc_id", "text").mapInArrow(of_batches, "doc_id long, print long")
+    return keyed(docs).select("doc_id", "row_key", "text").mapInArrow(of_batches, "doc_id long, row_key long, print long")
 
 
 def block_keys(n_prints: int, bits: int) -> list[int]:
@@ -131,6 +132,25 @@ def shard_column(print_col: str, n_prints: int, bits: int) -> Column:
     return F.explode(F.array(*(F.xxhash64(F.lit(i), F.col(print_col).bitwiseAND(F.lit(m))) for i, m in enumerate(masks))))
 
 
+def _first_rows(prints: DataFrame, bits: int) -> DataFrame:
+    """Each distinct ``print`` with ``first``, the first row of its group: by doc_id, null ids last, then by row_key."""
+    place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+    distinct = saved(prints.groupBy("print").agg(F.min(place).alias("first")))
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for trees in whole_groups(batches, "shard"):
+            found = trees["print"].to_numpy()
+            groups = linked_groups(found.view(np.uint64), trees["shard"].to_numpy(), bits)
+            tied = np.flatnonzero(groups != np.arange(len(groups)))
+            yield pa.RecordBatch.from_arrays([pa.array(found[tied]), pa.array(found[groups[tied]])], ["a", "b"])
+
+    links = (distinct.select("print", shard_column("print", distinct.count(), bits).alias("shard"))
+             .repartition("shard").sortWithinPartitions("shard").mapInArrow(link, "a long, b long"))
+    groups = distinct.join(connected(links), F.col("print") == F.col("node"), "left").select(
+        "print", "first", F.coalesce("component", "print").alias("group"))
+    return groups.drop("first").join(groups.groupBy("group").agg(F.min("first").alias("first")), "group").select("print", "first")
+
+
 def near_groups(docs: DataFrame, words: int = 3, bits: int = 3) -> DataFrame:
     """Groups of documents whose fingerprints are linked by steps of at most ``bits`` differing bits.
 
@@ -141,25 +161,15 @@ def near_groups(docs: DataFrame, words: int = 3, bits: int = 3) -> DataFrame:
     has another id.  An empty table gives an empty result.
     """
     prints = saved(fingerprints(docs, words))
-    distinct = saved(prints.groupBy("print").agg(F.min("doc_id").alias("first")))
-
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for trees in whole_groups(batches, "shard"):
-            first = trees["first"].to_numpy()
-            groups = linked_groups(trees["print"].to_numpy().view(np.uint64), trees["shard"].to_numpy(), bits)
-            tied = np.flatnonzero(groups != np.arange(len(groups)))
-            yield pa.RecordBatch.from_arrays([pa.array(first[tied]), pa.array(first[groups[tied]])], ["a", "b"])
-
-    links = (distinct.where("first is not null").withColumn("shard", shard_column("print", distinct.count(), bits))
-             .repartition("shard").sortWithinPartitions("shard").mapInArrow(link, "a long, b long"))
-    groups = distinct.join(connected(links), F.col("first") == F.col("node"), "left").select(
-        "print", F.coalesce("component", "first").alias("component_id"))
-    return prints.join(groups, "print").select(
-        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+    return prints.join(_first_rows(prints, bits), "print").select(
+        "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), F.col("first.doc_id").alias("component_id"))
 
 
 def without_near_copies(docs: DataFrame, words: int = 3, bits: int = 3) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, the one with the smallest id; rows repeated in full go."""
-    groups = near_groups(docs, words, bits)
-    staying = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("_staying")).distinct()
-    return docs.dropDuplicates(["doc_id"]).join(staying, F.col("doc_id").eqNullSafe(F.col("_staying"))).drop("_staying")
+    """``docs`` with one row of each near-duplicate group, the one with the smallest id.
+
+    Rows without an id, or with the id of an unlike text, are documents of their own.
+    """
+    staying = _first_rows(saved(fingerprints(docs, words)), bits).select(F.col("first.row_key").alias("_row")).distinct()
+    marked = docs.withColumn("_row", F.xxhash64(F.col("doc_id").cast("long"), F.coalesce("text", F.lit(""))))
+    return marked.dropDuplicates(["_row"]).join(staying, "_row").select(*(F.col(f"`{c}`") for c in docs.columns))
