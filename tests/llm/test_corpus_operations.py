@@ -130,11 +130,24 @@ def test_repeated_lines_leave_first_occurrences(spark):
     rows = [(2, f"{line}\nonly here are these seven words\n\nok", "a"), (1, f"first words of this one are new\n{line.upper()}", "b"),
             (3, f"ok\n{line.replace('fox', 'fax')}\nand something else entirely in this line", None), (4, None, "a"), (None, line, "a"), (5, "", "a")]
     got = {r["doc_id"]: (r["text"], r["n_removed"]) for r in
-           line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, n_removed string"), bits=12).collect()}
-    assert got == {1: (rows[1][1], 0), 2: ("only here are these seven words\n\nok", 1), 3: ("ok\nand something else entirely in this line", 1),
+           line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string, n_removed string")).collect()}
+    assert got == {1: (rows[1][1], 0), 2: ("only here are these seven words\n\nok", 1), 3: ("and something else entirely in this line", 2),
                    4: (None, 0), None: ("", 1), 5: ("", 0)}
 
 
+def test_lines_with_changed_words_and_short_lines_are_found(spark):
+    rng = random.Random(8)
+    lines = [prose(rng, rng.randint(12, 40)) for _ in range(80)]
+    changed = [line.split() for line in lines]
+    for words in changed:
+        words[rng.randrange(len(words))] = "zu"
+    short = ["read more", "日本語の短い行", "a", "subscribe"]
+    rows = [(1, "\n".join(lines + short)), (2, "\n".join(map(" ".join, changed))), (3, "\n".join(["Read  more", "日本語の短い行", "A", "", "subscribed"]))]
+    got = {r["doc_id"]: (r["text"], r["n_removed"]) for r in line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[1] == (rows[0][1], 0) and got[3] == ("", 4)
+    assert got[2][1] >= 78
+
+
 def test_embedding_links_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "TILE_ROWS", 40)
     rng = np.random.default_rng(3)

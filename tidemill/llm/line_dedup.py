@@ -1,8 +1,9 @@
 """Repeated lines: every line that nearly equals an earlier one is removed from its document.
 
-Lines are compared in lower case and without regard to spacing.  SimHashes of
-their words find candidates that agree on a block of bits, edit distance
-verifies them, and of each connected group one line stays, the first.
+Lines are compared in lower case and without regard to spacing.  Equal lines
+are grouped by a hash.  Fingerprints made of the least hashes of their character
+runs find candidates for near equality, edit distance verifies them, and of each
+connected group one line stays, the first.
 """
 
 from __future__ import annotations
@@ -12,90 +13,147 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.llm.common import WHITE, beside, keyed, saved, text_slices, whole_groups
 from tidemill.llm.components import connected
-from tidemill.llm.simhash import linked_groups, near_pairs, shard_column
-from tidemill.llm.words import run_hashes, scrambled, split_words, word_hashes
+from tidemill.llm.words import run_hashes, scrambled, word_hashes
 
 LAST_ID = (1 << 63) - 1
 BROADCAST_ROWS = 200_000
+PAIRS_AT_ONCE = 1 << 20
 FACTOR = 0x9E3779B97F4A7C15
-
-
-def line_prints(words: pa.Array, starts: np.ndarray, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The lines of at least ``least_words`` words: their positions, a hash of all their words in order, and a SimHash."""
-    size = np.diff(starts)
-    lines = np.flatnonzero(size >= max(2, least_words))
-    hashes = scrambled(word_hashes(words))
-    if not len(lines):
-        return lines, np.zeros(0, np.int64), np.zeros(0, np.int64)
-    longest = int(size.max())
-    powers = np.cumprod(np.r_[np.uint64(1), np.full(longest - 1, FACTOR, dtype=np.uint64)])
-    weighted = np.r_[np.uint64(0), np.cumsum(hashes * powers[np.arange(len(hashes)) - np.repeat(starts[:-1], size)])]
-    whole = scrambled(weighted[starts[1:]] - weighted[starts[:-1]])[lines]
-    # Pairs of neighbouring words vote, since single words are often the same few in unlike lines.
-    pairs = run_hashes(hashes, 2, FACTOR)
-    votes = np.unpackbits(pairs.astype(">u8").view(np.uint8)).reshape(-1, 64)
-    similar = np.array([np.packbits(2 * votes[starts[i]:starts[i + 1] - 1].sum(0, dtype=np.int32) >= size[i]) for i in lines])
-    return lines, whole.view(np.int64), similar.view(">u8").ravel().astype(np.uint64).view(np.int64)
-
-
-def repeated_lines(docs: DataFrame, least_words: int, bits: int, similarity: float) -> DataFrame:
+KEYS = 8
+# Run length in bytes, and the least and most characters of the lines that use it.  The ranges
+# overlap, so that two lines whose lengths differ by a fifth always share one.
+RUNS = ((3, 5, 50), (12, 40, 1 << 31))
+ONE_EDIT = 10               # shorter lines may differ in one character only
+ORDERS = scrambled(np.arange(1, 2 * KEYS + 1, dtype=np.uint64)) | np.uint64(1)
+
+
+def run_keys(lines: pa.Array, length: int) -> np.ndarray:
+    """``KEYS`` keys for each line of at least ``length`` bytes: each joins the least of its run hashes in two random orders."""
+    size = pc.binary_length(lines).to_numpy().astype(np.int64)
+    data = np.frombuffer(b"".join(lines.cast(pa.binary()).to_pylist()), dtype=np.uint8)
+    hashes = np.r_[run_hashes(data.astype(np.uint64) + np.uint64(1), length, FACTOR), np.uint64(0)]
+    ends = np.cumsum(size)
+    bounds = np.c_[ends - size, ends - length + 1].ravel()
+    least = [np.minimum.reduceat(hashes * order, bounds)[::2] for order in ORDERS]
+    return np.array([scrambled(least[2 * i] * np.uint64(FACTOR) + least[2 * i + 1] + ORDERS[i]) for i in range(KEYS)]).T
+
+
+def line_keys(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Keys that nearly equal lines are likely to share: the positions of their lines, and the keys."""
+    size = pc.utf8_length(lines).to_numpy()
+    at, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+    for length, least, most in RUNS:
+        some = np.flatnonzero((size >= least) & (size <= most))
+        if len(some):
+            at.append(np.repeat(some, KEYS))
+            keys.append(run_keys(lines.take(pa.array(some)), length).ravel())
+    # Lines one edit apart are equal once a character is left out of one or both.
+    some = np.flatnonzero((size >= RUNS[0][1] - 1) & (size < ONE_EDIT))
+    for i, line in zip(some.tolist(), lines.take(pa.array(some)).to_pylist()):
+        found = {line, *(line[:k] + line[k + 1:] for k in range(len(line)))}
+        at.append(np.full(len(found), i))
+        keys.append(np.fromiter(map(xxhash.xxh64_intdigest, found), np.uint64, len(found)))
+    return np.concatenate(at), np.concatenate(keys)
+
+
+def repeated_lines(docs: DataFrame, similarity: float) -> DataFrame:
     """``row_key`` and ``lines``, the positions of the lines to remove, for rows that have such."""
     def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches, "text"):
             lists = pc.split_pattern(part.column("text"), "\n")
             begin = lists.offsets.to_numpy().astype(np.int64)
             begin -= begin[0]
-            lines, whole, similar = line_prints(*split_words(pc.utf8_lower(lists.flatten())), least_words)
+            texts = pc.ascii_trim(pc.replace_substring_regex(pc.utf8_lower(lists.flatten()), WHITE + "+", " "), " ")
+            lines = np.flatnonzero(pc.greater(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+            texts = texts.take(pa.array(lines))
+            whole = word_hashes(texts)
+            # Keys come with one of equal lines, so that a common line adds few.
+            first = np.unique(whole, return_index=True)[1]
+            owner, keys = line_keys(texts.take(pa.array(first)))
+            owner = first[owner]
+            order = np.argsort(owner, kind="stable")
+            ends = np.r_[0, np.cumsum(np.bincount(owner, minlength=len(lines)))].astype(np.int32)
             text = np.searchsorted(begin, lines, side="right") - 1
             at = pa.array(text)
-            yield pa.RecordBatch.from_arrays([part.column("order").take(at), part.column("row_key").take(at),
-                                              pa.array((lines - begin[text]).astype(np.int32)), pa.array(whole), pa.array(similar)],
-                                             ["order", "row_key", "line", "whole", "print"])
+            yield pa.RecordBatch.from_arrays(
+                [part.column("order").take(at), part.column("row_key").take(at), pa.array((lines - begin[text]).astype(np.int32)),
+                 pa.array(whole.view(np.int64)), pa.ListArray.from_arrays(pa.array(ends), pa.array(keys[order].view(np.int64)))],
+                ["order", "row_key", "line", "whole", "keys"])
 
     lines = saved(docs.select("order", "row_key", "text")
-                  .mapInArrow(prints, "order long, row_key long, line int, whole long, print long"))
+                  .mapInArrow(prints, "order long, row_key long, line int, whole long, keys array<long>"))
     place = F.struct("order", "row_key", "line")
-    distinct = saved(lines.groupBy("whole").agg(F.min("print").alias("print"), F.min(place).alias("first"), F.count("*").alias("n")))
-    sharded = distinct.select("whole", "print", shard_column("print", distinct.count(), bits).alias("shard"))
-
-    # First each line meets only one of its group in a shard, so that links stay as few as lines.
-    links = saved(_searched(sharded.withColumn("marked", F.lit(0)), bits).distinct())
-    near = saved(_compared(docs, distinct, links, similarity))
-    # A line that differs too much from that one is compared with everything near it.
-    failed = near.where(~F.col("alike")).select(F.explode(F.array("a", "b")).alias("whole")).distinct().withColumn("marked", F.lit(1))
-    near = near.where("alike").select("a", "b")
+    distinct = saved(lines.groupBy("whole").agg(F.min(place).alias("first"), F.count("*").alias("n")))
+    shared = saved(lines.select(F.explode("keys").alias("key"), "whole").repartition("key").sortWithinPartitions("key")
+                   .mapInArrow(_in_company, "key long, whole long"))
+
+    # First each line meets only one of those that share a key, so that links stay as few as lines.
+    links = saved(_searched(shared.withColumns({"group": F.col("whole"), "marked": F.lit(0)})).distinct())
+    compared = saved(_compared(docs, distinct, links, similarity))
+    near = compared.where("alike").select("a", "b")
+    # A line that differs too much from that one is compared with all that share a key and are not in its group yet.
+    failed = compared.where(~F.col("alike")).select(F.explode(F.array("a", "b")).alias("whole")).distinct().withColumn("marked", F.lit(1))
     if not failed.isEmpty():
-        marked = sharded.join(failed, "whole", "left").fillna(0, ["marked"])
-        more = saved(_searched(marked, bits, thorough=True).distinct().join(links, ["a", "b"], "left_anti"))
+        known = connected(near).toDF("whole", "group")
+        marked = (shared.join(known, "whole", "left").join(failed, "whole", "left")
+                  .select("whole", "key", F.coalesce("group", "whole").alias("group"), F.coalesce("marked", F.lit(0)).alias("marked")))
+        more = saved(_searched(marked, thorough=True).distinct().join(links, ["a", "b"], "left_anti"))
         near = near.unionByName(_compared(docs, distinct, more, similarity).where("alike").select("a", "b"))
 
     groups = (distinct.join(connected(near), F.col("whole") == F.col("node"), "left")
               .withColumn("group", F.coalesce("component", "whole")))
     stays = groups.groupBy("group").agg(F.min("first").alias("stays"), F.sum("n").alias("all")).where("all > 1").drop("all")
     repeated = saved(groups.join(stays, "group").select("whole", "stays"))
-    return saved(lines.join(repeated, "whole").where(place != F.col("stays"))
+    return saved(lines.drop("keys").join(repeated, "whole").where(place != F.col("stays"))
                  .groupBy("row_key").agg(F.collect_set("line").alias("lines")))
 
 
-def _searched(rows: DataFrame, bits: int, thorough: bool = False) -> DataFrame:
-    """Links (a < b) of each line to one of its group in a shard; or, thoroughly, of marked lines to all lines near them."""
+def _in_company(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct rows whose ``key`` belongs to more than one line."""
+    for part in whole_groups(batches, "key"):
+        key, whole = part["key"].to_numpy(), part["whole"].to_numpy()
+        order = np.lexsort((whole, key))
+        key, whole = key[order], whole[order]
+        new = np.r_[True, (key[1:] != key[:-1]) | (whole[1:] != whole[:-1])]
+        key, whole = key[new], whole[new]
+        same = key[1:] == key[:-1]
+        kept = np.r_[False, same] | np.r_[same, False]
+        yield pa.RecordBatch.from_arrays([pa.array(key[kept]), pa.array(whole[kept])], ["key", "whole"])
+
+
+def _searched(rows: DataFrame, thorough: bool = False) -> DataFrame:
+    """Links (a < b) of each line to one that shares a key; or, thoroughly, of marked lines to all such lines of other groups."""
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for trees in whole_groups(batches, "shard"):
-            whole, prints, shard = trees["whole"].to_numpy(), trees["print"].to_numpy().view(np.uint64), trees["shard"].to_numpy()
+        for part in whole_groups(batches, "key"):
+            whole, key, group = (part[c].to_numpy() for c in ("whole", "key", "group"))
+            start = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
+            size = np.diff(np.r_[start, len(key)])
             if thorough:
-                pairs = near_pairs(prints, shard, bits, np.flatnonzero(trees["marked"].to_numpy()))
+                first, count = np.repeat(start, size), np.repeat(size, size)
+                query = np.flatnonzero((part["marked"].to_numpy() == 1) & (count > 1))
+                bundles = np.split(query, np.flatnonzero(np.diff(np.cumsum(count[query]) // PAIRS_AT_ONCE)) + 1)
             else:
-                pairs = [(np.arange(len(whole)), linked_groups(prints, shard, bits))]
-            for a, b in pairs:
-                a, b = whole[a[a != b]], whole[b[a != b]]
+                # The one that all meet is another for each key.
+                order = np.lexsort((scrambled((whole ^ key).view(np.uint64)), key))
+                bundles = [order[np.repeat(start, size)]]
+            for some in bundles:
+                if thorough:
+                    ends = np.cumsum(count[some])
+                    other = np.arange(ends[-1] if len(ends) else 0) + np.repeat(first[some] - ends + count[some], count[some])
+                    some = np.repeat(some, count[some])
+                else:
+                    other = np.arange(len(key))
+                apart = group[some] != group[other]
+                a, b = whole[some[apart]], whole[other[apart]]
                 yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
-    return rows.repartition("shard").sortWithinPartitions("shard").mapInArrow(link, "a long, b long")
+    return rows.repartition("key").sortWithinPartitions("key").mapInArrow(link, "a long, b long")
 
 
 def _compared(docs: DataFrame, distinct: DataFrame, links: DataFrame, similarity: float) -> DataFrame:
@@ -113,20 +171,19 @@ def _compared(docs: DataFrame, distinct: DataFrame, links: DataFrame, similarity
         f"abs(length(text_a) - length(text_b)) <= most AND ({within.format('least(most, 4 + most div 8)')} OR {within.format('most')})").alias("alike"))
 
 
-def without_repeated_lines(docs: DataFrame, least_words: int = 5, bits: int = 3, similarity: float = 0.8) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``docs`` with repeated lines cut from ``text``, and their number as ``n_removed``.
 
-    A line goes if an earlier one (by doc_id, then position) nearly equals it,
-    directly or through a chain of lines: their SimHashes differ in at most
-    ``bits`` bits and the edit similarity is ``similarity`` or more.  Lines of
-    fewer than ``least_words`` words, blank ones included, always stay.  No row
+    A line of any length goes if an earlier one (by doc_id, then position)
+    equals it or nearly does, directly or through a chain of lines: their edit
+    similarity is ``similarity`` or more.  Only blank lines always stay.  No row
     goes, though a copied document may lose all its lines.  Null texts stay
     null, a null id comes last, and rows repeated in full keep the same lines.
     An existing column ``n_removed`` is replaced.
     """
     docs = docs.drop("n_removed")
     texts = keyed(docs).withColumn("order", F.coalesce("doc_id", F.lit(LAST_ID)))
-    cuts = repeated_lines(texts, least_words, bits, similarity).withColumnRenamed("row_key", "_row").withColumnRenamed("lines", "_cut")
+    cuts = repeated_lines(texts, similarity).withColumnRenamed("row_key", "_row").withColumnRenamed("lines", "_cut")
     marked = docs.withColumn("_row", F.xxhash64(F.col("doc_id").cast("long"), F.coalesce("text", F.lit(""))))
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_cut", i)), "\n")
     found = beside(marked, cuts, "_row", "left", BROADCAST_ROWS)
