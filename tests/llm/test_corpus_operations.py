@@ -240,6 +240,13 @@ def test_language_of_texts_without_letters(spark):
     assert language_id.fit(df.where("doc_id > 3 and text is null")) is None
 
 
+def test_languages_are_learned_from_about_600_texts_each(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "LanguageModel", lambda x, langs: len(langs))
+    rng = random.Random(6)
+    df = spark.createDataFrame([(prose(rng, 8), "en") for _ in range(1200)], "text string, lang string")
+    assert 1000 < language_id.fit(df) < 1400                                   # a whole text and a piece of each
+
+
 def test_masked_model_prefers_word_order(spark):
     rng = random.Random(2)
     text = lambda n: " ".join(w for _ in range(n) for w in rng.choice((("ba", "ce", "di"), ("fo", "gu", "ha"), ("ke", "li", "mo"))))

@@ -109,7 +109,7 @@ class LanguageModel:
         return lang, score
 
 
-def fit(labelled: DataFrame, per_language: int = 300) -> LanguageModel | None:
+def fit(labelled: DataFrame, per_language: int = 600) -> LanguageModel | None:
     """Learn from the columns ``text`` and ``lang``; rows without a language or a letter teach nothing.
 
     Training takes a random sample of about ``per_language`` texts of each
@@ -138,9 +138,16 @@ def fit(labelled: DataFrame, per_language: int = 300) -> LanguageModel | None:
                   .mapInArrow(examples, "lang string, whole binary, piece binary").collect())
     if not rows:
         return None
-    whole = np.frombuffer(b"".join(r["whole"] for r in rows), dtype=np.float32).reshape(len(rows), DIMENSIONS)
-    pieces = [trigram_features([bytes(r["piece"]) for r in rows[i:i + ROWS_AT_ONCE]]) for i in range(0, len(rows), ROWS_AT_ONCE)]
-    return LanguageModel(np.concatenate([whole, *pieces]), np.array([r["lang"] for r in rows] * 2, dtype=object))
+    langs, n = np.array([r["lang"] for r in rows] * 2, dtype=object), len(rows)
+    # One array takes all frequencies, and the collected rows go before training: copies would be most of the driver's memory.
+    x = np.empty((2 * n, DIMENSIONS), dtype=np.float32)
+    for i, r in enumerate(rows):
+        x[i] = np.frombuffer(r["whole"], dtype=np.float32)
+    pieces = [bytes(r["piece"]) for r in rows]
+    del rows, r
+    for i in range(0, n, ROWS_AT_ONCE):
+        x[n + i:n + min(n, i + ROWS_AT_ONCE)] = trigram_features(pieces[i:i + ROWS_AT_ONCE])
+    return LanguageModel(x, langs)
 
 
 def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
