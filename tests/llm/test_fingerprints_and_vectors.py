@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tidemill.llm import whitening, winnowing
+from tidemill.llm import hard_negatives, whitening, winnowing
 from tidemill.llm.words import run_hashes
 
 INF = float("inf")
@@ -108,3 +108,42 @@ def test_principal_components_of_repeated_eigenvalues(matrix):
     np.testing.assert_allclose(values, want[:len(values)], rtol=1e-12)
     np.testing.assert_allclose(vectors @ vectors.T, np.eye(len(values)), atol=1e-12)
     np.testing.assert_allclose(matrix @ vectors.T, vectors.T * values, atol=1e-9 * want[0])
+
+
+def negatives_by_brute_force(rows: list, anchors: set, positives: int = 5, negatives: int = 3) -> list:
+    found = []
+    for anchor, label, x in (r for r in rows if r[0] in anchors):
+        scored = sorted((-int(np.dot(x, v)), i, lab) for i, lab, v in rows)
+        for p, i, _ in [s for s in scored if s[2] == label and s[1] != anchor][:positives]:
+            hard = [s for s in scored if s[2] != label and -50 * p <= -100 * s[0] <= -95 * p][:negatives]
+            found += [(anchor, i, rank, n, -p, -score) for rank, (score, n, _) in enumerate(hard, 1)]
+    return sorted(found)
+
+
+@pytest.mark.parametrize("size,block_bytes", [(64, 1 << 20), (64, 3000), (70, 1 << 20), (3, 1 << 20)])
+def test_hard_negatives_match_brute_force(spark, monkeypatch, size, block_bytes):
+    """Narrow vectors make many ties; most rows have one label."""
+    monkeypatch.setattr(hard_negatives, "BLOCK_BYTES", block_bytes)
+    rng = np.random.default_rng(size)
+    centres = rng.standard_normal((6, size)) * (40 if size > 3 else 1)
+    rows = [(i, int(rng.choice(4, p=[.7, .1, .1, .1])), np.rint(centres[rng.integers(6)] + rng.standard_normal(size) * (30 if size > 3 else 2)).astype(int).tolist())
+            for i in range(500)]
+    odd = [(600, None, rows[0][2]), (601, 1, None), (602, 1, []), (603, 1, [None] * size), (604, 1, [2**40] * size), (None, 1, rows[0][2]), (605, 1, [1, 2]), rows[20]]
+    items = spark.createDataFrame(rows + odd, "vec_id long, label int, vector array<long>").withColumns({"score": F.lit("x"), "anchor": F.lit(1)})
+    got = hard_negatives.hard_negatives(items, F.col("vec_id") % 20 == 0)
+    assert got.columns == ["anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score"]
+    assert sorted(tuple(r) for r in got.collect()) == negatives_by_brute_force(rows, set(range(0, 500, 20)))
+
+
+def test_hard_negatives_of_an_empty_table(spark):
+    items = spark.createDataFrame([], "vec_id long, label string, vector array<long>")
+    assert hard_negatives.hard_negatives(items, F.lit(True)).collect() == []
+
+
+def test_products_lie_within_their_bounds():
+    rng = np.random.default_rng(8)
+    x, y = rng.integers(-200, 200, (50, 100)), rng.integers(-200, 200, (300, 100))
+    words, alignments, rest = hard_negatives.sign_codes(y @ hard_negatives.rotation(100))
+    estimate, within = hard_negatives.Anchors.of(x, np.arange(50), np.zeros(50)).estimates(words, alignments, rest)
+    assert (np.abs(estimate - x @ y.T) <= within).all()
+    assert within.mean() < 0.25 * np.linalg.norm(x, axis=1).mean() * np.linalg.norm(y, axis=1).mean()
