@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tidemill.llm.common import saved
 
 EPS = np.finfo(float).eps
+LAST_SUMS = 8
 CLUSTER = 1e-3              # eigenvalues this close, as a share of the matrix's norm, get their vectors made orthogonal
 
 
@@ -125,15 +126,21 @@ def _matrix(column: pa.Array, size: int) -> np.ndarray:
 
 
 def _total(vectors: DataFrame, size: int, summed, kind: str = "double") -> np.ndarray:
-    """Sum the array that ``summed`` makes of each batch's matrix over all rows."""
-    def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(summed(_matrix(b.column("vector"), size)) for b in batches if b.num_rows)
-        if isinstance(total, np.ndarray):
-            yield pa.RecordBatch.from_arrays([pa.array([total.ravel()])], ["part"])
-
-    parts = vectors.select("vector").mapInArrow(of_partition, f"part array<{kind}>").select(F.posexplode("part"))
-    sums = parts.groupBy("pos").agg(F.sum("col").alias("sum")).toPandas().sort_values("pos")
-    return sums["sum"].to_numpy()
+    """Sum the array that ``summed`` makes of each batch's matrix over all rows.
+
+    Tasks add up their own batches, a few more tasks add up those sums, and the
+    driver gets ``LAST_SUMS`` arrays at most.
+    """
+    def adding(of_batch):
+        def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = sum(of_batch(b) for b in batches if b.num_rows)
+            if isinstance(total, np.ndarray):
+                yield pa.RecordBatch.from_arrays([pa.array([total.ravel()])], ["part"])
+        return of_partition
+
+    parts = vectors.select("vector").mapInArrow(adding(lambda b: summed(_matrix(b.column("vector"), size))), f"part array<{kind}>")
+    last = parts.repartition(LAST_SUMS).mapInArrow(adding(lambda b: np.sum(b.column("part").to_numpy(zero_copy_only=False))), parts.schema)
+    return sum(np.array(r["part"]) for r in last.collect())
 
 
 def sound_vectors(embeddings: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
