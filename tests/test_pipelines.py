@@ -9,7 +9,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from tidemill.functions.times import TimeColumn
 from tidemill.plans.loads import incremental_load, run_pipeline
-from tidemill.sinks.tables import TableSpec, create_table
+from tidemill.sinks.tables import TableSpec, counted_write, create_table
 from tidemill.sources import TableSource
 
 
@@ -51,7 +51,7 @@ def test_pipeline_with_a_python_data_source(spark, tmp_path):
 
     def sink(batch):
         calls.append("sink")
-        batch.write.parquet(out)
+        return counted_write(batch, lambda rows: rows.write.parquet(out))
 
     report = run_pipeline(spark, source, sink)
     assert calls == ["source", "sink"]
@@ -91,15 +91,11 @@ def test_incremental_load_from_a_catalog_table(spark, tmp_path):
     assert sorted(r["id"] for r in spark.table(target).collect()) == ["1", "2"]
 
 
-def test_pipeline_counts_come_from_the_sink(spark, tmp_path, monkeypatch):
-    from tidemill.plans import loads
-
+def test_pipeline_counts_come_from_the_sink(spark, tmp_path):
     def peek_then_write(batch):
         batch.take(1)
-        batch.write.parquet(str(tmp_path / "twice"))
-        return 1000
+        return counted_write(batch, lambda rows: rows.write.parquet(str(tmp_path / "out")))
 
     assert run_pipeline(spark, lambda s: s.range(1000), peek_then_write).n_rows == 1000
-    monkeypatch.setattr(loads, "OBSERVATION_SECONDS", 1)
-    with pytest.raises(RuntimeError, match="no action"):
+    with pytest.raises(TypeError, match="number of rows"):
         run_pipeline(spark, lambda s: s.range(10), lambda batch: None)

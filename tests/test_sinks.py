@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from conftest import data_dir
 from tidemill.jobs import loads
 from tidemill.jobs.common import FILE_TIME_COLUMNS, landing_with_history, make_target, new_database, source
-from tidemill.plans.loads import incremental_extract, incremental_load, landing_rows
+from tidemill.plans.loads import full_load, incremental_extract, incremental_load, landing_rows
 from tidemill.sinks.tables import (
     TableSpec,
     commit_merge,
@@ -23,6 +23,8 @@ from tidemill.sinks.tables import (
     table_schema,
 )
 
+from tidemill.sources import TableSource
+
 
 def _table(spark, tmp_path, partitioned=True):
     name = f"default.t_{uuid.uuid4().hex[:8]}"
@@ -56,6 +58,35 @@ def test_whole_table_overwrite_with_empty_batch_empties(spark, tmp_path):
     assert _rows(spark, t) == []
 
 
+def test_stopped_overwrite_keeps_the_old_rows(spark, tmp_path):
+    t = _table(spark, tmp_path, partitioned=False)
+    old = [(f"old{i}", i) for i in range(900)]
+    overwrite_table(spark.createDataFrame(old, "v string, dt int"), t)
+    new = spark.createDataFrame([(f"new{i}", i) for i in range(900)], "v string, dt int").repartition(8, "dt")
+    stops = new.withColumn("v", F.when(F.col("dt") == 700, F.raise_error(F.lit("stop")).cast("string")).otherwise(F.col("v")))
+    with pytest.raises(Exception, match="stop"):
+        overwrite_table(stops, t)
+    assert _rows(spark, t) == sorted(old)
+    before = spark.table(t)                         # a reader that has planned its query
+    assert overwrite_table(new, t) == 900
+    assert sorted(tuple(r) for r in before.collect()) == sorted(old)
+    assert {v[:3] for v, _ in _rows(spark, t)} == {"new"}
+    assert t.split(".")[1] in [x.name for x in spark.catalog.listTables("default")]
+    assert not [x.name for x in spark.catalog.listTables("default") if "load_" in x.name]
+
+
+def test_overwrite_keeps_the_definition(spark, tmp_path):
+    t = f"default.b_{uuid.uuid4().hex[:8]}"
+    spark.sql(f"CREATE TABLE {t} (id int COMMENT 'key', v string) USING parquet CLUSTERED BY (id) INTO 4 BUCKETS "
+              f"COMMENT 'kept' LOCATION '{tmp_path}/b'")
+    facts = lambda: [tuple(r) for r in spark.sql(f"DESCRIBE TABLE EXTENDED {t}").collect() if r[0] not in ("Location", "Created Time", "Last Access")]
+    before = facts()
+    for n in (5, 7):
+        overwrite_table(spark.range(n).selectExpr("cast(id as int) id", "'x' v"), t)
+        assert spark.table(t).where("id >= 0").count() == n
+    assert facts() == before
+
+
 def test_session_setting_is_restored_after_a_failed_write(spark, tmp_path):
     t = _table(spark, tmp_path)
     before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
@@ -174,6 +205,28 @@ def test_numbers_that_do_not_fit_stop_the_load(spark):
         conform_to_table(spark.createDataFrame([(5_000_000_000,)], "bytes bigint"), target).collect()
 
 
+@pytest.mark.parametrize("value,kind,target", [
+    ("1.5D", "double", "int"), ("1.2345BD", "decimal(5,4)", "decimal(10,2)"), ("1e300D", "double", "float"), ("1e300D", "double", "decimal(10,2)"),
+    ("1.2345D", "double", "decimal(10,2)"), ("9007199254740993L", "bigint", "double"), ("double('NaN')", "double", "bigint")])
+def test_numbers_never_change_silently(spark, value, kind, target):
+    from tidemill.operators.shape import conform_to_table
+    from pyspark.sql import types as T
+
+    schema = T.StructType.fromDDL(f"x {target}")
+    with pytest.raises(Exception, match=f"column v: a {kind.split('(')[0]}.* value does not fit"):
+        conform_to_table(spark.sql(f"SELECT {value} AS v"), schema).collect()
+    fits = {"int": "3.0D", "float": "0.1D", "double": "7L", "bigint": "-4D"}.get(target, "1.25D")
+    assert conform_to_table(spark.sql(f"SELECT {fits} AS v"), schema).first()[0] is not None
+
+
+def test_full_load_counts_unreadable_text(spark, tmp_path):
+    t = create_table(spark, f"default.u_{uuid.uuid4().hex[:8]}", TableSpec((("a", "double"), ("b", "int"), ("c", "string"))), str(tmp_path / "u"))
+    rows = [("abc", "5", "x"), ("1.5", "5.0", "y"), (None, None, None), ("2", "6", "z")]
+    spark.createDataFrame(rows, "a string, b string, c string").createOrReplaceTempView("texts_to_load")
+    report = full_load(spark, TableSource(table="texts_to_load"), t)
+    assert (report.n_rows, report.n_unreadable) == (4, 2)
+
+
 def test_update_time_out_of_range_gives_no_day(spark):
     from tidemill.functions.times import TimeColumn
     from tidemill.operators.shape import derive_day_partition, untimed_rows

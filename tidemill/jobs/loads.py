@@ -29,7 +29,7 @@ from tidemill.operators.audit import partition_counts
 from tidemill.operators.shape import SchemaMismatch
 from tidemill.plans.loads import incremental_extract, incremental_load, landing_rows, full_load, run_pipeline
 from tidemill.session import work_path, new_run_id
-from tidemill.sinks.tables import TableSpec, create_table, table_schema
+from tidemill.sinks.tables import TableSpec, counted_write, create_table, table_schema
 
 ONE_HOUR = ["2024051014"]
 ONE_DAY = [f"20240510{h:02d}" for h in range(24)]
@@ -329,8 +329,8 @@ def custom_source_sink_load(spark: SparkSession, data_dir: str) -> DataFrame:
     def user_source(s: SparkSession) -> DataFrame:
         return s.read.schema(MONITORED_FILES_SCHEMA).parquet(path)
 
-    def user_sink(batch: DataFrame) -> None:
-        batch.write.mode("errorifexists").parquet(out)
+    def user_sink(batch: DataFrame) -> int:
+        return counted_write(batch, lambda rows: rows.write.mode("errorifexists").parquet(out))
 
     run_pipeline(spark, user_source, user_sink)
     return spark.read.schema(MONITORED_FILES_SCHEMA).parquet(out)

@@ -29,7 +29,8 @@ def convert_column(c: Column, source: T.DataType, target: T.DataType, name: str
     Text targets get :func:`value_text`; integer targets read text strictly
     (optional '-' and digits that fit, else NULL), and other targets read text
     where they can.  A number, date or time that does not fit the target type
-    stops the job with the column's ``name``.
+    stops the job with the column's ``name``; so does a number that would lose
+    its fraction or decimal places.  Only a double may round to a float.
     """
     if source == target:
         return c
@@ -42,8 +43,23 @@ def convert_column(c: Column, source: T.DataType, target: T.DataType, name: str
     fitted = c.try_cast(target)
     if isinstance(source, T.StringType):
         return fitted
+    fits = fitted.isNotNull()
+    if isinstance(source, T.DoubleType) and isinstance(target, T.FloatType):
+        fits = (F.abs(fitted) != float("inf")) | (F.abs(c) == float("inf"))
+    elif isinstance(source, T.NumericType) and isinstance(target, T.NumericType):
+        fits = F.coalesce(fitted.try_cast(source) == c, F.lit(False))
     problem = F.raise_error(F.lit(f"column {name}: a {source.simpleString()} value does not fit {target.simpleString()}"))
-    return F.when(c.isNotNull() & fitted.isNull(), problem.cast(target)).otherwise(fitted)
+    return F.when(c.isNotNull() & ~fits, problem.cast(target)).otherwise(fitted)
+
+
+def unreadable_texts(df: DataFrame, target: T.StructType) -> Column:
+    """How many text values of a row become NULL because the target's column of another type cannot hold them."""
+    found = F.lit(0)
+    for of_source, of_target in zip(df.schema.fields, target.fields):
+        if isinstance(of_source.dataType, T.StringType) and not isinstance(of_target.dataType, T.StringType):
+            text = F.col(f"`{of_source.name}`")
+            found = found + (text.isNotNull() & convert_column(text, of_source.dataType, of_target.dataType).isNull()).cast("int")
+    return found
 
 
 def conform_to_table(df: DataFrame, target: T.StructType) -> DataFrame:

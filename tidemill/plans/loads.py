@@ -16,7 +16,6 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
-from threading import Thread
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -28,23 +27,26 @@ from tidemill.operators.shape import (
     day_partition,
     derive_day_partition,
     stringify_columns,
+    unreadable_texts,
     untimed_rows,
 )
 from tidemill.operators.windows import hour_slice_predicates, hours_predicate
 from tidemill.sinks.tables import finish_commits, merge_partitions, overwrite_partitions, overwrite_table, table_schema
 from tidemill.sources.base import DatabaseSource, as_source
 
-OBSERVATION_SECONDS = 10    # metrics arrive right after an action ends
-
-
 @dataclass(frozen=True)
 class LoadReport:
-    """What a load did: rows written and, for incremental loads, slices and rows read."""
+    """What a load did: rows written and, for incremental loads, slices and rows read.
+
+    ``n_unreadable`` counts the text values of a full load that became NULL
+    because they cannot be read as the target column's type.
+    """
 
     n_rows: int
     n_slices: int | None = None
     table: str | None = None
     n_read: int | None = None
+    n_unreadable: int | None = None
 
 
 def _time_columns(time_columns) -> list[TimeColumn]:
@@ -70,7 +72,8 @@ def full_load(spark: SparkSession, source, table: str, column: str | None = None
     ``balanced`` the ranges are chosen from key histograms computed in the
     database so that each holds about the same number of rows (for skewed
     keys).  A target with fewer columns than the source is refused before
-    anything is read.
+    anything is read.  Readers find the previous contents until the new ones
+    are complete (see :func:`~tidemill.sinks.tables.overwrite_table`).
     """
     src = as_source(source)
     if column is not None and (n is None or int(n) < 1):
@@ -84,8 +87,10 @@ def full_load(spark: SparkSession, source, table: str, column: str | None = None
         batch = src.auto_range_scan(spark, column, n, lower, upper)
     if len(batch.columns) > len(target.fields):
         raise SchemaMismatch(f"source has {len(batch.columns)} columns, target {table} only {len(target.fields)}")
-    n_rows = overwrite_table(conform_to_table(batch, target), table)
-    return LoadReport(n_rows=n_rows, table=table)
+    texts = Observation()
+    read = batch.observe(texts, F.sum(unreadable_texts(batch, target)).alias("unreadable"))
+    n_rows = overwrite_table(conform_to_table(read, target), table)
+    return LoadReport(n_rows=n_rows, table=table, n_unreadable=int(texts.get.get("unreadable") or 0))
 
 
 def incremental_extract(spark: SparkSession, source, time_columns, hours=None, predicates=None,
@@ -188,26 +193,17 @@ def incremental_load(spark: SparkSession, source, table: str, time_columns, *, w
 
 
 def run_pipeline(spark: SparkSession, source: Callable[[SparkSession], DataFrame],
-                 sink: Callable[[DataFrame], int | None]) -> LoadReport:
+                 sink: Callable[[DataFrame], int]) -> LoadReport:
     """Run a load with a user-supplied reader and writer.
 
-    The reader is called once; the writer is called once with the whole batch.
-    The row count is what the writer returns, if that is an integer; otherwise
-    it is observed on the first action the writer ran on the batch.  A writer
-    that ran none is an error.
+    The reader is called once; the writer is called once with the whole batch and
+    returns the number of rows it wrote (:func:`~tidemill.sinks.counted_write` counts
+    them on the write).  A writer that returns anything else is an error.
     """
     batch = source(spark)
     if not isinstance(batch, DataFrame):
         raise TypeError("the source callable must return a DataFrame")
-    obs = Observation()
-    written = sink(batch.observe(obs, F.count(F.lit(1)).alias("n_rows")))
-    if isinstance(written, int) and not isinstance(written, bool):
-        return LoadReport(n_rows=written)
-    # An observation waits for its action forever, so the wait happens beside this thread.
-    found: list = []
-    waiting = Thread(target=lambda: found.append(obs.get), daemon=True)
-    waiting.start()
-    waiting.join(OBSERVATION_SECONDS)
-    if not found:
-        raise RuntimeError("the sink ran no action on the batch, so nothing was written")
-    return LoadReport(n_rows=int(found[0].get("n_rows", 0)))
+    written = sink(batch)
+    if not isinstance(written, int) or isinstance(written, bool):
+        raise TypeError(f"the sink callable must return the number of rows it wrote, not {written!r}")
+    return LoadReport(n_rows=written)

@@ -4,6 +4,7 @@ from tidemill.sinks.tables import (
     MergeRun,
     TableSpec,
     commit_merge,
+    counted_write,
     create_table,
     merge_partitions,
     merge_run,
@@ -16,6 +17,6 @@ from tidemill.sinks.tables import (
 )
 
 __all__ = [
-    "MergeRun", "TableSpec", "commit_merge", "create_table", "merge_partitions", "merge_run",
+    "MergeRun", "TableSpec", "commit_merge", "counted_write", "create_table", "merge_partitions", "merge_run",
     "overwrite_partitions", "overwrite_table", "partition_columns", "stage_merge", "table_schema", "table_spec",
 ]

@@ -3,7 +3,7 @@
 Targets are existing catalog tables stored as Parquet.  A load never changes a
 target's definition; it only replaces contents:
 
-* :func:`overwrite_table` replaces the whole table (full loads);
+* :func:`overwrite_table` replaces the whole table in one step (full loads);
 * :func:`overwrite_partitions` replaces only the day partitions present in the
   batch and leaves every other partition's files untouched (hourly loads);
 * :func:`merge_partitions` upserts by key into the touched partitions.  It
@@ -18,6 +18,7 @@ reads the source a second time.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_, or_
@@ -92,14 +93,44 @@ def _observed(df: DataFrame):
     return df.observe(obs, F.count(F.lit(1)).alias("n_rows")), obs
 
 
+def counted_write(df: DataFrame, write: Callable[[DataFrame], None]) -> int:
+    """Write ``df`` with the callable and return the rows written, counted on that write."""
+    observed, obs = _observed(df)
+    write(observed)
+    return int(obs.get.get("n_rows", 0))
+
+
+def table_location(spark: SparkSession, table: str) -> str:
+    """The folder that the table's definition names."""
+    facts = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").collect()
+    return facts[-1]["data_type"]           # the table's facts follow its columns
+
+
 def overwrite_table(df: DataFrame, table: str) -> int:
-    """Replace the whole table's contents with the batch; returns rows written."""
+    """Replace the whole table's contents with the batch; returns rows written.
+
+    The batch is written to a new folder beside the table's current one, and the
+    table is then pointed to it.  So readers find the complete old contents until
+    the complete new ones take their place, wherever a load stops, and queries
+    that have begun go on reading the old files.  These are kept; remove them
+    when no query needs them any more.  A partitioned table is overwritten in
+    place instead, as its partitions have locations of their own.
+    """
     spark = df.sparkSession
     _check_shape(df, spark, table)
-    observed, obs = _observed(df)
-    with session_conf(spark, _STATIC):
-        observed.write.insertInto(table, overwrite=True)
-    return int(obs.get.get("n_rows", 0))
+    if partition_columns(spark, table):
+        with session_conf(spark, _STATIC):
+            return counted_write(df, lambda rows: rows.write.insertInto(table, overwrite=True))
+    run = f"load_{new_run_id()}"
+    folder = f"{re.sub('[.]load_[0-9a-f]{12}$', '', table_location(spark, table))}.{run}"
+    loading = f"{table}_{run}" if not table.endswith("`") else f"{table[:-1]}_{run}`"
+    spark.sql(f"CREATE TABLE {loading} LIKE {table} LOCATION '{folder}'")       # with the same columns, format and buckets
+    try:
+        n_rows = counted_write(df, lambda rows: rows.write.insertInto(loading))
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+    finally:
+        spark.sql(f"DROP TABLE {loading}")                                      # its files stay
+    return n_rows
 
 
 def overwrite_partitions(df: DataFrame, table: str, rebalance: bool = True) -> int:
@@ -117,10 +148,8 @@ def overwrite_partitions(df: DataFrame, table: str, rebalance: bool = True) -> i
     adaptive = str(spark.conf.get("spark.sql.adaptive.enabled", "true")).lower() == "true"
     if rebalance and parts and adaptive:
         df = df.hint("rebalance", *parts)
-    observed, obs = _observed(df)
     with session_conf(spark, _DYNAMIC):
-        observed.write.insertInto(table, overwrite=True)
-    return int(obs.get.get("n_rows", 0))
+        return counted_write(df, lambda rows: rows.write.insertInto(table, overwrite=True))
 
 
 def clear_partition(spark: SparkSession, table: str, partition: str, value: int) -> None:
