@@ -72,6 +72,7 @@ CASES = [
     (loads.incremental_load_mixed_patterns, loads.MIXED_PATTERN_WEEK_SQL),
     (change_checks.file_status_history, change_checks.STATUS_HISTORY_SQL),
     (landing_checks.landing_cleanup, landing_checks.CLEAN_LANDING_SQL),
+    (landing_checks.apply_changes_to_landing, landing_checks.CHANGED_LANDING_SQL),
 ]
 
 SLOW_CASES = [

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,17 +12,19 @@ from conftest import data_dir
 from tidemill.jobs import loads
 from tidemill.jobs.common import FILE_TIME_COLUMNS, landing_with_history, make_target, new_database, source
 from tidemill.plans.loads import full_load, incremental_extract, incremental_load, landing_rows
+from tidemill.session import move_file, session_conf
+from tidemill.sinks import upserts
 from tidemill.sinks.tables import (
     TableSpec,
-    commit_merge,
     create_table,
     merge_partitions,
-    merge_run,
     overwrite_partitions,
     overwrite_table,
-    stage_merge,
+    replace_keys,
+    table_location,
     table_schema,
 )
+from tidemill.sinks.upserts import begin_commit, bloom_options, file_history, stage_upsert
 
 from tidemill.sources import TableSource
 
@@ -104,23 +107,22 @@ def test_merge_keeps_other_keys_and_is_idempotent(spark, tmp_path):
     overwrite_partitions(spark.createDataFrame(
         [("1", "old", 1), ("2", "old", 1), ("2", "old", 1), ("3", "old", 2)], "id string, v string, dt int"), t)
     batch = spark.createDataFrame([("2", "new", 1), ("4", "new", 3)], "id string, v string, dt int")
-    merge_partitions(batch, t, ["id"], "run-a")
+    merge_partitions(batch, t, ["id"])
     want = [("1", "old", 1), ("2", "new", 1), ("3", "old", 2), ("4", "new", 3)]
     assert _rows(spark, t) == want
-    merge_partitions(batch, t, ["id"], "run-a")
-    merge_partitions(batch, t, ["id"], "run-b")
+    merge_partitions(batch, t, ["id"])
     assert _rows(spark, t) == want
 
 
-def test_completed_run_id_starts_a_fresh_attempt(spark, tmp_path):
+def test_an_hour_loaded_again_takes_late_rows(spark, tmp_path):
     name = f"default.m_{uuid.uuid4().hex[:8]}"
     spec = TableSpec((("id", "string"), ("v", "string"), ("dt", "int")), ("dt",))
     t = create_table(spark, name, spec, str(tmp_path / name))
     first = spark.createDataFrame([("1", "old", 1)], "id string, v string, dt int")
-    merge_partitions(first, t, ["id"], "hour-07")
+    merge_partitions(first, t, ["id"])
     # the same hour loaded again later, after a late change arrived in the source
     again = spark.createDataFrame([("1", "new", 1), ("2", "late", 1)], "id string, v string, dt int")
-    assert merge_partitions(again, t, ["id"], "hour-07") == 2
+    assert merge_partitions(again, t, ["id"]) == 2
     assert _rows(spark, t) == [("1", "new", 1), ("2", "late", 1)]
 
 
@@ -129,25 +131,23 @@ def _day_rows(spark, d, target):
     return landing_rows(batch, FILE_TIME_COLUMNS, target=table_schema(spark, target))
 
 
-@pytest.mark.parametrize("stop_at", ["staged_batch", "staged", "one_partition", "all_partitions"])
+def _stopped_upsert(spark, rows, target, stop_at):
+    """Take an upsert's own steps up to ``stop_at``, the share of its files that are moved; None stages only."""
+    upsert = stage_upsert(rows, target, table_location(spark, target), ["dt"], ["id"])
+    if stop_at is not None:
+        moves = begin_commit(spark, upsert)
+        for file, place in moves[:int(len(moves) * stop_at)]:
+            move_file(spark, file, place)
+
+
+@pytest.mark.parametrize("stop_at", [None, 0, 0.5, 1])
 def test_restarted_upsert_equals_one_clean_run(spark, stop_at):
     d = data_dir("sf0.001")
     clean = landing_with_history(spark, d, new_database(spark))
-    incremental_load(spark, source(d, "monitored_files"), clean, FILE_TIME_COLUMNS, write="merge", keys=["id"],
-                     hours=loads.ONE_DAY, run_id="clean")
+    incremental_load(spark, source(d, "monitored_files"), clean, FILE_TIME_COLUMNS, write="merge", keys=["id"], hours=loads.ONE_DAY)
     target = landing_with_history(spark, d, new_database(spark))
-    run = merge_run(spark, target, "restart")
-    rows = _day_rows(spark, d, target)
-    if stop_at == "staged_batch":
-        rows.write.mode("overwrite").parquet(run.batch)
-    else:
-        merged = stage_merge(spark, rows, target, ["id"], run)
-        if stop_at == "one_partition":
-            commit_merge(spark, target, run, only=[merged.select(F.min("dt")).first()[0]])
-        elif stop_at == "all_partitions":
-            commit_merge(spark, target, run, only=[r[0] for r in merged.select("dt").distinct().collect()])
-    incremental_load(spark, source(d, "monitored_files"), target, FILE_TIME_COLUMNS, write="merge", keys=["id"],
-                     hours=loads.ONE_DAY, run_id="restart")
+    _stopped_upsert(spark, _day_rows(spark, d, target), target, stop_at)
+    incremental_load(spark, source(d, "monitored_files"), target, FILE_TIME_COLUMNS, write="merge", keys=["id"], hours=loads.ONE_DAY)
     assert _rows(spark, target) == _rows(spark, clean)
 
 
@@ -174,26 +174,72 @@ def _keyed_table(spark, tmp_path, rows):
     return t
 
 
-@pytest.mark.parametrize("begun", [False, True])
-def test_restarted_upsert_keeps_rows_of_runs_in_between(spark, tmp_path, begun):
+@pytest.mark.parametrize("stop_at", [None, 0, 0.5])
+def test_restarted_upsert_keeps_rows_of_runs_in_between(spark, tmp_path, stop_at):
     t = _keyed_table(spark, tmp_path, [("1", "old", 1), ("9", "old", 2)])
     hour_07 = spark.createDataFrame([("7", "new", 1), ("7b", "new", 2)], "id string, v string, dt int")
-    run = merge_run(spark, t, "hour-07")
-    stage_merge(spark, hour_07, t, ["id"], run)
-    if begun:
-        commit_merge(spark, t, run, only=[1])
-    merge_partitions(spark.createDataFrame([("8", "new", 1)], "id string, v string, dt int"), t, ["id"], "hour-08")
-    merge_partitions(hour_07, t, ["id"], "hour-07")
+    _stopped_upsert(spark, hour_07, t, stop_at)
+    merge_partitions(spark.createDataFrame([("8", "new", 1)], "id string, v string, dt int"), t, ["id"])
+    merge_partitions(hour_07, t, ["id"])
     assert _rows(spark, t) == [("1", "old", 1), ("7", "new", 1), ("7b", "new", 2), ("8", "new", 1), ("9", "old", 2)]
 
 
-def test_stopped_run_of_one_source_does_not_load_for_another(spark, tmp_path):
+def test_staged_rows_of_a_stopped_run_never_load(spark, tmp_path):
     t = _keyed_table(spark, tmp_path, [("1", "old", 1)])
-    stage_merge(spark, spark.createDataFrame([("2", "first source", 1)], "id string, v string, dt int"), t, ["id"], merge_run(spark, t, "same"))
-    merge_partitions(spark.createDataFrame([("3", "second source", 1)], "id string, v string, dt int"), t, ["id"], "same")
+    _stopped_upsert(spark, spark.createDataFrame([("2", "first source", 1)], "id string, v string, dt int"), t, None)
+    merge_partitions(spark.createDataFrame([("3", "second source", 1)], "id string, v string, dt int"), t, ["id"])
     assert _rows(spark, t) == [("1", "old", 1), ("3", "second source", 1)]
 
 
+def _files(spark, table):
+    """Every stored file that readers see, with its bytes."""
+    return {r[0]: Path(r[0][5:]).read_bytes() for r in spark.table(table).select("_metadata.file_path").distinct().collect()}
+
+
+def test_upsert_of_ten_ids_leaves_other_files_alone(spark, tmp_path):
+    """Files of a large day hold scattered ids, so that only their Bloom filters tell which ones a key is in."""
+    t = _keyed_table(spark, tmp_path, [("x", "other day", 2)])
+    rows = spark.range(40_000).selectExpr("cast(id * 7919 % 40000 as string) AS id", "'old' AS v", "1 AS dt").repartition(20)
+    rows.write.options(**bloom_options(["id"])).mode("append").insertInto(t)
+    before = _files(spark, t)
+    ids = [str(i) for i in range(0, 40_000, 4_001)]
+    holding = {r[0] for r in spark.table(t).where(F.col("id").isin(ids)).select("_metadata.file_path").collect()}
+    assert merge_partitions(spark.createDataFrame([(i, "new", 1) for i in ids], "id string, v string, dt int"), t, ["id"]) == 10
+    after = _files(spark, t)
+    assert before.keys() - after.keys() == holding and len(holding) < 12
+    assert all(after[f] == before[f] for f in before.keys() - holding)
+    assert spark.table(t).count() == 40_001 and spark.table(t).where("v = 'new'").count() == 10
+    history = file_history(spark, table_location(spark, t)).collect()
+    assert [len(h["removed"]) for h in history] == [len(holding)] and {*history[0]["added"]} == {f for f in after.keys() - before.keys()}
+
+
+def _rows_read(df):
+    """Rows that the scan of a plan returned, from its own counter."""
+    df.collect()
+    leaf = df._jdf.queryExecution().executedPlan().collectLeaves().apply(0)
+    return leaf.metrics().apply("numOutputRows").value()
+
+
+def test_written_files_answer_key_lookups_by_bloom_filter(spark, tmp_path):
+    even = spark.range(0, 20_000, 2).select(F.format_string("%06d", "id").alias("id")).coalesce(1)
+    even.write.options(**bloom_options(["id"])).parquet(str(tmp_path / "with"))
+    even.write.parquet(str(tmp_path / "without"))
+    with session_conf(spark, {"spark.sql.adaptive.enabled": "false"}):
+        absent = [_rows_read(spark.read.parquet(str(tmp_path / kind)).where("id IN ('000777', '012345')")) for kind in ("with", "without")]
+    assert absent[0] == 0 < absent[1]
+
+
+@pytest.mark.parametrize("few", [0, 1000])
+def test_replaced_keys_leave_every_partition(spark, tmp_path, monkeypatch, few):
+    monkeypatch.setattr(upserts, "FEW_KEYS", few)
+    t = _keyed_table(spark, tmp_path, [("1", "a", 1), ("1", "b", 2), ("1", "b", 2), ("2", "c", 2), (None, "d", 1), ("3", "e", 3)])
+    gone = spark.createDataFrame([("1",), ("3",), ("9",)], "id string")
+    replace_keys(spark.createDataFrame([("1", "new", 4)], "id string, v string, dt int"), t, ["id"], gone)
+    assert {tuple(r) for r in spark.table(t).collect()} == {("1", "new", 4), ("2", "c", 2), (None, "d", 1)}
+    upsert = replace_keys(spark.createDataFrame([], "id string, v string, dt int"), t, ["id"], gone.where("id = '9'"))
+    assert not upsert.removed and not upsert.added and spark.table(t).count() == 3
+
+
 def test_numbers_that_do_not_fit_stop_the_load(spark):
     from tidemill.operators.shape import conform_to_table
     from pyspark.sql import types as T

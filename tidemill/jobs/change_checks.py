@@ -12,7 +12,7 @@ STATE_CUTOFF_MS = 1715731200000  # 2024-05-15 00:00:00 UTC
 
 # Earliest-received row of each log_seq; rows received at the same instant are
 # ordered by their other columns, NULL first.
-_FIRST_ROW = """
+FIRST_ROW = """
   SELECT * EXCLUDE (rk) FROM (
     SELECT *, CAST(count(*) OVER (PARTITION BY log_seq) AS INTEGER) AS n_copies,
            row_number() OVER (PARTITION BY log_seq ORDER BY received_at, shard NULLS FIRST,
@@ -22,12 +22,12 @@ _FIRST_ROW = """
   WHERE rk = 1"""
 
 # First arrivals with the arrival instant written as a UTC wall-clock timestamp.
-FIRST_ARRIVALS_SQL = f"SELECT * REPLACE (received_at AT TIME ZONE 'UTC' AS received_at) FROM ({_FIRST_ROW})"
+FIRST_ARRIVALS_SQL = f"SELECT * REPLACE (received_at AT TIME ZONE 'UTC' AS received_at) FROM ({FIRST_ROW})"
 
 _LAST_EVENT = f"""
   SELECT * FROM (
     SELECT *, row_number() OVER (PARTITION BY id ORDER BY log_seq DESC) AS rk
-    FROM ({_FIRST_ROW}) {{where}})
+    FROM ({FIRST_ROW}) {{where}})
   WHERE rk = 1 AND op <> 'DELETE'"""
 
 STATE_AS_OF_SQL = f"""
@@ -44,7 +44,7 @@ APPLIED_SNAPSHOT_SQL = f"""
 WITH snap AS (
   SELECT *, CASE WHEN length(CAST(update_time AS VARCHAR)) = 10 THEN update_time * 1000 ELSE update_time END AS inst
   FROM monitored_files),
-ev AS ({_FIRST_ROW}),
+ev AS ({FIRST_ROW}),
 app AS (
   SELECT ev.* FROM ev LEFT JOIN snap ON ev.id = snap.id
   WHERE snap.id IS NULL OR snap.inst IS NULL OR snap.inst < ev.event_ms),
@@ -91,7 +91,7 @@ def current_file_state(spark: SparkSession, data_dir: str) -> DataFrame:
 STATUS_HISTORY_SQL = f"""
 WITH ev AS (
   SELECT id, log_seq, event_ms, op = 'DELETE' AS gone, CASE WHEN op <> 'DELETE' THEN status END AS status
-  FROM ({_FIRST_ROW})),
+  FROM ({FIRST_ROW})),
 turns AS (
   SELECT *, lead(event_ms) OVER w AS next_ms,
          CASE WHEN lag(log_seq) OVER w IS NOT NULL AND lag(gone) OVER w = gone

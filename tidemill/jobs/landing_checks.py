@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemill.jobs.change_checks import FIRST_ARRIVALS_SQL
+from tidemill.jobs.change_checks import FIRST_ARRIVALS_SQL, FIRST_ROW
 from tidemill.jobs.common import FILE_TIME_COLUMNS, landing_with_history, new_database, read_table
 from tidemill.operators import landing as ops
 from tidemill.plans.cleanup import clean_landing
+from tidemill.plans.updates import apply_changes
 from tidemill.sinks.tables import table_spec
 
 # Landing columns that hold integers as text, and the type each reads back as.
@@ -269,3 +270,39 @@ def landing_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     ids = read_table(spark, data_dir, "monitored_files").select(F.col("id").cast("string").alias("id"))
     clean_landing(spark, target, ids, removed=f"{database}.removed_files")
     return spark.table(target)
+
+
+CHANGED_LANDING_SQL = f"""
+WITH last AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY log_seq DESC) AS rk FROM ({FIRST_ROW})) WHERE rk = 1),
+ranked AS (
+  SELECT *, CASE WHEN length(update_time) = 10 THEN {_LANDED_VERSION} * 1000 ELSE {_LANDED_VERSION} END AS inst FROM landed_files),
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY dt DESC, inst DESC NULLS LAST,
+      task_id DESC NULLS LAST, host DESC NULLS LAST, file_path DESC NULLS LAST, file_size DESC NULLS LAST,
+      status DESC NULLS LAST, checksum DESC NULLS LAST, create_time DESC NULLS LAST,
+      update_time DESC NULLS LAST, file_day DESC NULLS LAST, ack_time DESC NULLS LAST, remark DESC NULLS LAST) AS rk
+    FROM ranked) WHERE rk = 1),
+hit AS (
+  SELECT e.id, e.op, e.event_ms, e.task_id, e.status, e.file_size, e.update_time,
+         l.host, l.file_path, l.checksum, l.create_time, l.file_day, l.ack_time, l.remark,
+         CASE WHEN length(CAST(e.update_time AS VARCHAR)) = 10 THEN e.update_time * 1000 ELSE e.update_time END AS inst,
+         CASE WHEN regexp_full_match(l.create_time, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}-[0-9]{{2}}')
+              THEN try_strptime(l.create_time, '%Y-%m-%d-%H') END AS created
+  FROM last e LEFT JOIN latest l ON l.id = CAST(e.id AS VARCHAR)
+  WHERE l.id IS NULL OR l.inst IS NULL OR l.inst < e.event_ms)
+SELECT * FROM landed_files WHERE id IS NULL OR id NOT IN (SELECT CAST(id AS VARCHAR) FROM hit)
+UNION ALL
+SELECT CAST(id AS VARCHAR), CAST(task_id AS VARCHAR), host, file_path, CAST(file_size AS VARCHAR), status, checksum, create_time,
+       CAST(update_time AS VARCHAR), file_day, ack_time, remark,
+       CAST(strftime(coalesce(epoch_ms(inst), created, epoch_ms(event_ms)), '%Y%m%d') AS INTEGER)
+FROM hit WHERE op <> 'DELETE'
+"""
+
+
+def apply_changes_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landing table brought up to date from the captured changes, rewriting only files that hold a changed id."""
+    target = landing_with_history(spark, data_dir, new_database(spark))
+    apply_changes(spark, target, read_table(spark, data_dir, "file_changes"), FILE_TIME_COLUMNS)
+    return spark.table(target)

@@ -185,7 +185,7 @@ def incremental_load(spark: SparkSession, source, table: str, time_columns, *, w
             finish_commits(spark, table)
             n_rows = overwrite_partitions(rows, table)
         else:
-            n_rows = merge_partitions(rows, table, keys, rid)
+            n_rows = merge_partitions(rows, table, keys)
     finally:
         if held is not None:
             held.unpersist()

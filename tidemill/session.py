@@ -57,6 +57,28 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
         out.close()
 
 
+def read_marker(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def move_file(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file within its file system, making the target's folder; does nothing if it was moved before."""
+    fs, p = _fs(spark, source)
+    _, to = _fs(spark, target)
+    if fs.exists(p):
+        fs.mkdirs(to.getParent())
+        if not fs.rename(p, to):
+            raise OSError(f"could not move {source} to {target}")
+    elif not fs.exists(to):
+        raise FileNotFoundError(source)
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     fs, p = _fs(spark, path)
     if not fs.exists(p):

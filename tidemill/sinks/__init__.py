@@ -11,12 +11,12 @@ from tidemill.sinks.tables import (
     overwrite_partitions,
     overwrite_table,
     partition_columns,
-    stage_merge,
+    replace_keys,
     table_schema,
     table_spec,
 )
 
 __all__ = [
     "MergeRun", "TableSpec", "commit_merge", "counted_write", "create_table", "merge_partitions", "merge_run",
-    "overwrite_partitions", "overwrite_table", "partition_columns", "stage_merge", "table_schema", "table_spec",
+    "overwrite_partitions", "overwrite_table", "partition_columns", "replace_keys", "table_schema", "table_spec",
 ]

@@ -6,10 +6,11 @@ target's definition; it only replaces contents:
 * :func:`overwrite_table` replaces the whole table in one step (full loads);
 * :func:`overwrite_partitions` replaces only the day partitions present in the
   batch and leaves every other partition's files untouched (hourly loads);
-* :func:`merge_partitions` upserts by key into the touched partitions.  It
-  stages the batch and the merged partitions in the shared folder before
-  replacing anything, so a run stopped at any point can be run again and ends
-  exactly as one clean run would, without undoing what other runs wrote.
+* :func:`merge_partitions` upserts by key into the touched partitions and
+  rewrites only the stored files that hold a changed key.  It stages the new
+  files before replacing anything, so a run stopped at any point can be run
+  again and ends exactly as one clean run would, without undoing what other
+  runs wrote.
 
 Row counts come from an ``Observation`` on the write itself, so counting never
 reads the source a second time.
@@ -20,8 +21,6 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_, or_
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +28,7 @@ from pyspark.sql import types as T
 
 from tidemill.operators.shape import SchemaMismatch
 from tidemill.session import list_names, new_run_id, session_conf, work_path, write_marker
+from tidemill.sinks.upserts import Upsert, commit_upsert, finish_upserts, stage_upsert
 
 _DYNAMIC = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
 _STATIC = {"spark.sql.sources.partitionOverwriteMode": "static"}
@@ -164,21 +164,17 @@ def _safe(name: str) -> str:
 
 @dataclass(frozen=True)
 class MergeRun:
-    """Where one attempt of an upsert run stages its data."""
+    """Where one attempt to replace whole partitions stages their new contents."""
 
     root: str
 
-    @property
-    def batch(self) -> str:
-        return self.root + "/batch"
-
     @property
     def merged(self) -> str:
         return self.root + "/merged"
 
 
 def merge_run(spark: SparkSession, table: str, run_id: str) -> MergeRun:
-    """A new staging folder for an upsert run; every attempt has its own."""
+    """A new staging folder for replaced partitions; every attempt has its own."""
     return MergeRun(work_path(spark, "merge", _safe(table), f"{_safe(run_id)}-{new_run_id()}"))
 
 
@@ -191,7 +187,7 @@ def _attempt(run: MergeRun) -> str:
 
 
 def finish_commits(spark: SparkSession, table: str) -> int:
-    """Complete the upserts that stopped while replacing partitions of ``table``, whichever run they belong to.
+    """Complete the upserts and cleanups that stopped while changing ``table``, whichever run they belong to.
 
     Every write to a day-partitioned table starts with this, so no run can
     build on half-replaced days or be undone by an older run's late commit.
@@ -202,44 +198,7 @@ def finish_commits(spark: SparkSession, table: str) -> int:
     stopped = sorted(n for n in names if n.endswith(".begun") and n[:-6] + ".done" not in names)
     for name in stopped:
         commit_merge(spark, table, MergeRun(work_path(spark, "merge", _safe(table), name[:-6])))
-    return len(stopped)
-
-
-def stage_merge(spark: SparkSession, batch: DataFrame, table: str, keys, run: MergeRun,
-                counted: bool = False):
-    """Stage the batch and the merged contents of the partitions it touches.
-
-    Returns the staged merged partitions, or with ``counted`` the number of
-    batch rows, observed while staging.
-    """
-    parts = partition_columns(spark, table)
-    if not parts:
-        raise SchemaMismatch(f"table {table} is not partitioned; use a full overwrite")
-    keys = list(keys)
-    _check_shape(batch, spark, table)
-    # one observation on the staging write counts the rows and gathers the
-    # touched partition values (a set bounded by the batch's days)
-    obs = Observation()
-    observed = batch.observe(obs, F.count(F.lit(1)).alias("n_rows"), F.collect_set(F.struct(*parts)).alias("parts"))
-    observed.write.parquet(run.batch)
-    touched = [tuple(r) for r in obs.get.get("parts", [])]
-    staged = spark.read.parquet(run.batch)
-    # The touched partition values (one per day of the batch) become a static
-    # filter, so only those partitions of the table are listed and read.
-    if not touched:
-        old = spark.table(table).where(F.lit(False))
-    elif len(parts) == 1:
-        old = spark.table(table).where(F.col(parts[0]).isin([t[0] for t in touched]))
-    else:
-        match = [reduce(and_, [F.col(p) == F.lit(v) for p, v in zip(parts, t)]) for t in touched]
-        old = spark.table(table).where(reduce(or_, match))
-    kept = old.join(staged.select(*keys).distinct(), keys, "left_anti")
-    merged = kept.select(*old.columns).unionByName(staged.select(*old.columns))
-    merged.write.partitionBy(*parts).parquet(run.merged)
-    if counted:
-        return int(obs.get.get("n_rows", 0))
-    schema = table_schema(spark, table)
-    return spark.read.schema(schema).option("basePath", run.merged).parquet(run.merged).select(*schema.names)
+    return len(stopped) + finish_upserts(spark, table, table_location(spark, table))
 
 
 def commit_merge(spark: SparkSession, table: str, run: MergeRun, only=None) -> None:
@@ -262,18 +221,27 @@ def commit_merge(spark: SparkSession, table: str, run: MergeRun, only=None) -> N
         write_marker(spark, marker + ".done")
 
 
-def merge_partitions(batch: DataFrame, table: str, keys, run_id: str) -> int:
+def merge_partitions(batch: DataFrame, table: str, keys) -> int:
     """Upsert the batch by ``keys`` into the partitions it touches; returns batch rows.
 
     Rows of touched partitions whose key is not in the batch stay; rows whose
-    key is in the batch are replaced by the batch's rows; other partitions are
-    not rewritten.  A run that stopped can be run again and leaves the table as
-    one clean run would: commits that had begun are completed first, and the
-    batch is then read and merged afresh.
+    key is in the batch are replaced by the batch's rows; other partitions do
+    not change.  Only stored files with a changed key are rewritten (see
+    :mod:`tidemill.sinks.upserts`).  A run that stopped can be run again and
+    leaves the table as one clean run would: commits that had begun are
+    completed first, and the batch is then read and merged afresh.
     """
+    return replace_keys(batch, table, keys).n_rows
+
+
+def replace_keys(batch: DataFrame, table: str, keys, gone: DataFrame | None = None) -> Upsert:
+    """As :func:`merge_partitions`, or with ``gone`` take all rows of its keys out of every partition before the batch comes in."""
     spark = batch.sparkSession
+    parts = partition_columns(spark, table)
+    if not parts:
+        raise SchemaMismatch(f"table {table} is not partitioned; use a full overwrite")
+    _check_shape(batch, spark, table)
     finish_commits(spark, table)
-    run = merge_run(spark, table, run_id)
-    n_rows = stage_merge(spark, batch, table, keys, run, counted=True)
-    commit_merge(spark, table, run)
-    return n_rows
+    upsert = stage_upsert(batch, table, table_location(spark, table), parts, list(keys), gone)
+    commit_upsert(spark, table, upsert)
+    return upsert
