@@ -73,6 +73,7 @@ CASES = [
     (change_checks.file_status_history, change_checks.STATUS_HISTORY_SQL),
     (landing_checks.landing_cleanup, landing_checks.CLEAN_LANDING_SQL),
     (landing_checks.apply_changes_to_landing, landing_checks.CHANGED_LANDING_SQL),
+    (landing_checks.silent_source_changes, landing_checks.SILENT_CHANGES_SQL),
 ]
 
 SLOW_CASES = [

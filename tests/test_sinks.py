@@ -6,11 +6,13 @@ import uuid
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from conftest import data_dir
 from tidemill.jobs import loads
 from tidemill.jobs.common import FILE_TIME_COLUMNS, landing_with_history, make_target, new_database, source
+from tidemill.operators.contents import ContentMismatch
 from tidemill.plans.loads import full_load, incremental_extract, incremental_load, landing_rows
 from tidemill.session import move_file, session_conf
 from tidemill.sinks import upserts
@@ -78,6 +80,19 @@ def test_stopped_overwrite_keeps_the_old_rows(spark, tmp_path):
     assert not [x.name for x in spark.catalog.listTables("default") if "load_" in x.name]
 
 
+def test_verified_overwrite_keeps_the_old_rows_if_values_differ(spark, tmp_path, monkeypatch):
+    t = _table(spark, tmp_path, partitioned=False)
+    rows = spark.range(50).selectExpr("cast(id as string) v", "cast(id as int) dt")
+    assert overwrite_table(rows, t, verify=True) == 50
+    insert = DataFrameWriter.insertInto
+    # a writer that spoils one value, as a faulty disk or codec would
+    monkeypatch.setattr(DataFrameWriter, "insertInto", lambda self, name, overwrite=None: insert(
+        self._df.withColumn("v", F.when(F.col("dt") == 7, F.lit("8")).otherwise(F.col("v"))).write, name, overwrite))
+    with pytest.raises(ContentMismatch, match="some values differ"):
+        overwrite_table(rows.withColumn("dt", F.col("dt") + 1), t, verify=True)
+    assert _rows(spark, t) == sorted((str(i), i) for i in range(50))
+
+
 def test_overwrite_keeps_the_definition(spark, tmp_path):
     t = f"default.b_{uuid.uuid4().hex[:8]}"
     spark.sql(f"CREATE TABLE {t} (id int COMMENT 'key', v string) USING parquet CLUSTERED BY (id) INTO 4 BUCKETS "

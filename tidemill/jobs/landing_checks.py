@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from tidemill.jobs.change_checks import FIRST_ARRIVALS_SQL, FIRST_ROW
 from tidemill.jobs.common import FILE_TIME_COLUMNS, landing_with_history, new_database, read_table
+from tidemill.functions.times import epoch_ms
 from tidemill.operators import landing as ops
+from tidemill.operators.contents import partition_fingerprints
 from tidemill.plans.cleanup import clean_landing
-from tidemill.plans.updates import apply_changes
+from tidemill.plans.updates import apply_changes, reload_silent_changes
+from tidemill.session import work_path
 from tidemill.sinks.tables import table_spec
 
 # Landing columns that hold integers as text, and the type each reads back as.
@@ -240,8 +243,6 @@ GROUP BY dt
 
 def landed_version_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landing day: landed ids whose source row has changed since, and the largest lag."""
-    from tidemill.functions.times import epoch_ms
-
     return ops.version_lag(read_table(spark, data_dir, "landed_files"),
                            read_table(spark, data_dir, "monitored_files"), epoch_ms(F.col("update_time")))
 
@@ -306,3 +307,42 @@ def apply_changes_to_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     target = landing_with_history(spark, data_dir, new_database(spark))
     apply_changes(spark, target, read_table(spark, data_dir, "file_changes"), FILE_TIME_COLUMNS)
     return spark.table(target)
+
+
+FILE_COLUMNS = ("id", "task_id", "host", "file_path", "file_size", "status", "checksum", "create_time", "update_time",
+                "file_day", "ack_time", "remark")
+
+SILENT_CHANGES_SQL = f"""
+WITH old AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY dt DESC, inst DESC NULLS LAST,
+      task_id DESC NULLS LAST, host DESC NULLS LAST, file_path DESC NULLS LAST, file_size DESC NULLS LAST,
+      status DESC NULLS LAST, checksum DESC NULLS LAST, create_time DESC NULLS LAST,
+      update_time DESC NULLS LAST, file_day DESC NULLS LAST, ack_time DESC NULLS LAST, remark DESC NULLS LAST) AS rk
+    FROM (SELECT *, CASE WHEN length(update_time) = 10 THEN {_LANDED_VERSION} * 1000 ELSE {_LANDED_VERSION} END AS inst FROM landed_files))
+  WHERE rk = 1),
+new AS (
+  SELECT CAST(id AS VARCHAR) AS id, CAST(task_id AS VARCHAR) AS task_id, host, file_path, CAST(file_size AS VARCHAR) AS file_size,
+         status, checksum, create_time, CAST(update_time AS VARCHAR) AS update_time, file_day, ack_time, remark,
+         update_time AS stored, CASE WHEN length(CAST(update_time AS VARCHAR)) = 10 THEN update_time * 1000 ELSE update_time END AS inst
+  FROM monitored_files)
+SELECT * FROM (
+  SELECT new.id, list_filter([{", ".join(f"CASE WHEN new.{c} IS DISTINCT FROM old.{c} THEN '{c}' END" for c in FILE_COLUMNS)}],
+                             lambda x: x IS NOT NULL) AS changed_columns,
+         new.stored AS source_update_time, old.update_time AS landed_update_time
+  FROM new JOIN old USING (id) WHERE new.inst IS NULL OR new.inst <= old.inst)
+WHERE len(changed_columns) > 0
+"""
+
+
+def silent_source_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source rows that changed without a later update time, reloaded into the landing table."""
+    database = new_database(spark)
+    target = landing_with_history(spark, data_dir, database)
+    return reload_silent_changes(spark, target, read_table(spark, data_dir, "monitored_files"), epoch_ms(F.col("update_time")),
+                                 FILE_TIME_COLUMNS, work_path(spark, "warehouse", database, "quarantine"))
+
+
+def landing_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and a fingerprint of the contents of every landing day partition."""
+    return partition_fingerprints(read_table(spark, data_dir, "landed_files"))

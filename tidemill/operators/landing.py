@@ -122,6 +122,30 @@ def snapshot_diff(source: DataFrame, landed: DataFrame, key: str = "id", partiti
                   .where(F.col("change_type").isNotNull()))
 
 
+def silent_changes(source: DataFrame, landed: DataFrame, source_instant, key: str = "id", partition: str = "dt",
+                   version: str = "update_time") -> DataFrame:
+    """Source rows that differ from their landed version although their update time did not move on.
+
+    The landed version is a key's latest row: greatest day partition, then update
+    instant, then columns in table order.  ``source_instant`` is the source's update
+    instant in epoch milliseconds.  One row per such key: ``changed_columns``, the names
+    of the columns that differ (NULL equals NULL; case and spaces matter), and the
+    update times of both sides as stored.
+    """
+    columns = [c for c in landed.columns if c != partition]
+    at = landed_instant_ms(F.col(version))
+    latest = F.max(F.struct(F.col(partition).alias("__p"), at.alias("at"), F.struct(*landed.columns).alias("row"))).alias("old")
+    old = landed.groupBy(F.col(key).alias("__k")).agg(latest)
+    texts = F.struct(*[value_text(F.col(f"`{f.name}`"), f.dataType).alias(c) for f, c in zip(source.schema.fields, columns)])
+    new = source.select(texts.alias("new"), source_instant.alias("instant"), F.col(key), F.col(version).alias(f"source_{version}"))
+    differing = [F.when(~F.col(f"new.{c}").eqNullSafe(F.col(f"old.row.{c}")), F.lit(c)) for c in columns]
+    return (new.join(old, F.col(f"new.{key}") == F.col("__k"))
+            .where(F.col("instant").isNull() | (F.col("instant") <= F.col("old.at")))
+            .select(F.col("__k").alias(key), F.array_compact(F.array(*differing)).alias("changed_columns"),
+                    f"source_{version}", F.col(f"old.row.{version}").alias(f"landed_{version}"))
+            .where(F.size("changed_columns") > 0))
+
+
 def stale_ids(landed: DataFrame, changes: DataFrame, key: str = "id", partition: str = "dt",
               version: str = "update_time", events_per_task: int = 1_000_000) -> DataFrame:
     """Landed ids whose source row changed after the landed version.

@@ -64,7 +64,7 @@ def _time_columns(time_columns) -> list[TimeColumn]:
 
 
 def full_load(spark: SparkSession, source, table: str, column: str | None = None, n: int = 1,
-              lower: int | None = None, upper: int | None = None, balanced: bool = False) -> LoadReport:
+              lower: int | None = None, upper: int | None = None, balanced: bool = False, verify: bool = False) -> LoadReport:
     """Replace ``table`` with a copy of the source table, matched by column position.
 
     With ``column`` the source is read as ``n`` parallel key ranges; missing
@@ -73,7 +73,8 @@ def full_load(spark: SparkSession, source, table: str, column: str | None = None
     database so that each holds about the same number of rows (for skewed
     keys).  A target with fewer columns than the source is refused before
     anything is read.  Readers find the previous contents until the new ones
-    are complete (see :func:`~tidemill.sinks.tables.overwrite_table`).
+    are complete; with ``verify`` these are first read back and compared with
+    what was sent (see :func:`~tidemill.sinks.tables.overwrite_table`).
     """
     src = as_source(source)
     if column is not None and (n is None or int(n) < 1):
@@ -89,7 +90,7 @@ def full_load(spark: SparkSession, source, table: str, column: str | None = None
         raise SchemaMismatch(f"source has {len(batch.columns)} columns, target {table} only {len(target.fields)}")
     texts = Observation()
     read = batch.observe(texts, F.sum(unreadable_texts(batch, target)).alias("unreadable"))
-    n_rows = overwrite_table(conform_to_table(read, target), table)
+    n_rows = overwrite_table(conform_to_table(read, target), table, verify)
     return LoadReport(n_rows=n_rows, table=table, n_unreadable=int(texts.get.get("unreadable") or 0))
 
 

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemill.operators.contents import verified_write
 from tidemill.operators.shape import SchemaMismatch
 from tidemill.session import list_names, new_run_id, session_conf, work_path, write_marker
 from tidemill.sinks.upserts import Upsert, commit_upsert, finish_upserts, stage_upsert
@@ -106,15 +107,17 @@ def table_location(spark: SparkSession, table: str) -> str:
     return facts[-1]["data_type"]           # the table's facts follow its columns
 
 
-def overwrite_table(df: DataFrame, table: str) -> int:
+def overwrite_table(df: DataFrame, table: str, verify: bool = False) -> int:
     """Replace the whole table's contents with the batch; returns rows written.
 
     The batch is written to a new folder beside the table's current one, and the
     table is then pointed to it.  So readers find the complete old contents until
     the complete new ones take their place, wherever a load stops, and queries
     that have begun go on reading the old files.  These are kept; remove them
-    when no query needs them any more.  A partitioned table is overwritten in
-    place instead, as its partitions have locations of their own.
+    when no query needs them any more.  With ``verify`` the written files are
+    read back first, and the table changes only if they hold exactly the rows that
+    were sent.  A partitioned table is overwritten in place and not verified, as
+    its partitions have locations of their own.
     """
     spark = df.sparkSession
     _check_shape(df, spark, table)
@@ -126,7 +129,8 @@ def overwrite_table(df: DataFrame, table: str) -> int:
     loading = f"{table}_{run}" if not table.endswith("`") else f"{table[:-1]}_{run}`"
     spark.sql(f"CREATE TABLE {loading} LIKE {table} LOCATION '{folder}'")       # with the same columns, format and buckets
     try:
-        n_rows = counted_write(df, lambda rows: rows.write.insertInto(loading))
+        write = lambda rows: rows.write.insertInto(loading)
+        n_rows = verified_write(df, write, lambda: spark.table(loading)) if verify else counted_write(df, write)
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
     finally:
         spark.sql(f"DROP TABLE {loading}")                                      # its files stay
