@@ -26,6 +26,8 @@ from tidemill.operators.shape import day_partition, untimed_rows
 from tidemill.operators.splits import adaptive_key_ranges as halving_ranges
 from tidemill.operators.splits import approx_split_points as quantile_splits
 from tidemill.operators.splits import column_bounds
+from tidemill.operators.text_ranges import range_number, text_key_ranges as ranges_of_keys
+from tidemill.operators.time_patterns import time_patterns
 from tidemill.operators.windows import filter_epoch_window, filter_pattern_window
 
 FILTER_HOUR = "2024051014"
@@ -373,3 +375,53 @@ def normalized_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
     from tidemill.operators.shape import normalize_types
 
     return normalize_types(read_table(spark, data_dir, "monitor_tasks"))
+
+
+# Every text value that may be a time, taken apart into year, five fields with the separators before them, and fraction.
+TIME_PATTERNS_SQL = """
+WITH texts AS (
+  UNPIVOT (SELECT host, file_path, status, checksum, create_time, file_day, ack_time, remark FROM monitored_files)
+  ON host, file_path, status, checksum, create_time, file_day, ack_time, remark INTO NAME column_name VALUE t),
+parts AS (
+  SELECT column_name, regexp_full_match(t, '20[0-9]{6}([0-9]{2}){0,3}') AS close,
+         regexp_extract_all(t, '[0-9]+') AS digits, regexp_extract_all(t, '[^0-9]') AS marks, t
+  FROM texts
+  WHERE regexp_full_match(t, '20[0-9]{6}([0-9]{2}){0,3}')
+     OR regexp_full_match(t, '20[0-9]{2}([-/.: ][0-9]{1,2}){2,4}') OR regexp_full_match(t, '20[0-9]{2}([-/.: ][0-9]{1,2}){5}([.][0-9]{1,6})?')),
+fields AS (
+  SELECT *, CASE WHEN close THEN [t[1:4], t[5:6], t[7:8], t[9:10], t[11:12], t[13:14]] ELSE digits[1:6] END AS f,
+         CASE WHEN close THEN '' ELSE coalesce(digits[7], '') END AS fraction FROM parts),
+times AS (
+  SELECT *, CASE WHEN coalesce(nullif(f[6], ''), '0')::INT < 60 AND coalesce(nullif(f[4], ''), '0')::INT < 24 THEN TRY_CAST(
+      printf('%s-%02d-%02d %02d:%02d:%02d.%s', f[1], f[2]::INT, f[3]::INT, coalesce(nullif(f[4], ''), '0')::INT,
+             coalesce(nullif(f[5], ''), '0')::INT, coalesce(nullif(f[6], ''), '0')::INT, CASE WHEN fraction = '' THEN '0' ELSE fraction END) AS TIMESTAMP) END AS inst,
+    NOT close AND (length(f[2]) = 1 OR length(f[3]) = 1 OR length(coalesce(f[4], '')) = 1 OR length(coalesce(f[5], '')) = 1 OR length(coalesce(f[6], '')) = 1) AS short
+  FROM fields)
+SELECT column_name,
+       'yyyy' || coalesce(marks[1], '') || CASE WHEN short THEN 'M' ELSE 'MM' END || coalesce(marks[2], '') || CASE WHEN short THEN 'd' ELSE 'dd' END
+       || CASE WHEN coalesce(f[4], '') = '' THEN '' ELSE coalesce(marks[3], '') || CASE WHEN short THEN 'H' ELSE 'HH' END END
+       || CASE WHEN coalesce(f[5], '') = '' THEN '' ELSE coalesce(marks[4], '') || CASE WHEN short THEN 'm' ELSE 'mm' END END
+       || CASE WHEN coalesce(f[6], '') = '' THEN '' ELSE coalesce(marks[5], '') || CASE WHEN short THEN 's' ELSE 'ss' END END
+       || CASE WHEN fraction = '' THEN '' ELSE '.' || repeat('S', length(fraction)) END AS pattern,
+       count(*) AS n_rows, min(inst) AS first_time, max(inst) AS last_time
+FROM times WHERE inst IS NOT NULL GROUP BY ALL
+"""
+
+
+def infer_time_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The text columns of the source table that hold times, with every pattern found in them."""
+    return time_patterns(read_table(spark, data_dir, "monitored_files"))
+
+
+def text_key_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source table read in 16 ranges of (host, file_path): each range's first and last key and rows read."""
+    files, columns = source(data_dir, "monitored_files"), ("host", "file_path")
+    ranges = ranges_of_keys(files.scan(spark), columns)
+    schema = "range_no int, first_host string, first_path string, last_host string, last_path string, n_rows bigint"
+    if not ranges:
+        return spark.createDataFrame([], schema)
+    key = F.struct(*columns)
+    return (files.slices(spark, ranges).groupBy(range_number(columns, [r.first for r in ranges]).alias("range_no"))
+            .agg(F.min(key).alias("first"), F.max(key).alias("last"), F.count(F.lit(1)).alias("n_rows"))
+            .select("range_no", F.col("first.host").alias("first_host"), F.col("first.file_path").alias("first_path"),
+                    F.col("last.host").alias("last_host"), F.col("last.file_path").alias("last_path"), "n_rows"))

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemill.operators.text_ranges import KeyRange
 from tidemill.operators.windows import WindowPredicate, union_slices
 from tidemill.sources.jdbc import (
     JdbcTable,
@@ -62,7 +63,7 @@ class TableSource:
         return self.range_scan(spark, column, lower, upper, n)
 
     def slices(self, spark: SparkSession, conditions) -> DataFrame:
-        conds = [c.column() if isinstance(c, WindowPredicate) else c for c in conditions]
+        conds = [c.column() if isinstance(c, (KeyRange, WindowPredicate)) else c for c in conditions]
         return union_slices(self.scan(spark), conds)
 
     def slice_count(self, conditions) -> int:
@@ -99,7 +100,7 @@ class DatabaseSource:
         return jdbc_balanced_scan(spark, self.src, column, n)
 
     def slices(self, spark: SparkSession, conditions) -> DataFrame:
-        sql = [c.sql(self.src.quote) if isinstance(c, WindowPredicate) else c for c in conditions]
+        sql = [c.sql(self.src.quote) if isinstance(c, (KeyRange, WindowPredicate)) else c for c in conditions]
         return jdbc_predicate_scan(spark, self.src, sql)
 
     def where_split(self, spark: SparkSession, predicate: WindowPredicate, column: str, n: int) -> DataFrame:
