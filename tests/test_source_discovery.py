@@ -5,11 +5,14 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import data_dir, spark_rows
 from tidemill.functions.times import TimeColumn
 from tidemill.jobs import loads, source_checks
-from tidemill.jobs.common import LANDING_TABLE, UPDATE_TIME, make_target, new_database, read_table, source
+from tidemill.jobs.common import FILE_TIME_COLUMNS, LANDING_TABLE, UPDATE_TIME, landing_with_history, make_target, new_database, read_table, source
+from tidemill.operators.column_profiles import column_profiles, shifted_columns
+from tidemill.operators.shape import SchemaMismatch
 from tidemill.operators.text_ranges import text_key_ranges
 from tidemill.operators.time_patterns import as_time_columns, time_patterns
 from tidemill.plans.loads import incremental_load
@@ -83,3 +86,25 @@ def test_ranges_read_every_row_once(spark, name):
     if ranges:
         read = TableSource(table="keyed_by_text").slices(spark, ranges)
         assert sorted((tuple(r) for r in read.collect()), key=lowest_first) == sorted(keys, key=lowest_first)
+
+
+def test_a_load_with_exchanged_columns_stops(spark):
+    d = data_dir("sf0.001")
+    files = read_table(spark, d, "monitored_files")
+    target = landing_with_history(spark, d, new_database(spark))
+    before = spark_rows(spark.table(target))
+    swapped = files.select([F.col({"host": "status", "status": "host"}.get(c, c)).alias(c) for c in files.columns])
+    swapped.createOrReplaceTempView("swapped_files")
+    load = lambda src: incremental_load(spark, src, target, FILE_TIME_COLUMNS, write="merge", keys=["id"], hours=loads.ONE_DAY, check_columns=True)
+    with pytest.raises(SchemaMismatch, match="'host', 'status'"):
+        load(TableSource(table="swapped_files"))
+    assert spark_rows(spark.table(target)) == before
+    assert load(source(d, "monitored_files")).n_rows > 0
+
+
+def test_columns_without_values_are_never_suspect(spark):
+    rows = [(f"host-{i}", "DONE", None) for i in range(50)]
+    target = column_profiles(spark.createDataFrame(rows, "a string, b string, c string"))
+    assert shifted_columns(column_profiles(spark.createDataFrame([(b, a, "host-1") for a, b, _ in rows], "a string, b string, c string")), target) == [0, 1]
+    assert shifted_columns(column_profiles(spark.createDataFrame([(None, a, "DONE") for a, _, _ in rows], "a string, b string, c string")), target) == [1]
+    assert shifted_columns(column_profiles(spark.range(0).selectExpr("'x' a", "'y' b", "'z' c")), target) == []

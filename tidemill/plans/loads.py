@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemill.functions.times import TimeColumn, parse_hour
+from tidemill.operators.column_profiles import require_own_columns
 from tidemill.operators.shape import (
     SchemaMismatch,
     conform_to_table,
@@ -149,7 +150,8 @@ def default_run_id(table: str, hours, predicates, tz: str) -> str:
 def incremental_load(spark: SparkSession, source, table: str, time_columns, *, write: str,
                      hours=None, predicates=None, keys=None, tz: str = "UTC", overlap: str = "once",
                      end: str = "open", run_id: str | None = None,
-                     split: tuple[str, int] | None = None, quarantine: str | None = None) -> LoadReport:
+                     split: tuple[str, int] | None = None, quarantine: str | None = None,
+                     check_columns: bool = False) -> LoadReport:
     """Land the changed rows of a batch in the day partitions of ``table``.
 
     ``write="replace"`` overwrites every day partition the batch touches and
@@ -159,7 +161,9 @@ def incremental_load(spark: SparkSession, source, table: str, time_columns, *, w
     A batch row without any usable time (possible when conditions select the
     rows) stops the load, unless ``quarantine`` names a folder: such rows are
     then written there with the reason, and the others load; loading the same
-    batch again replaces them.
+    batch again replaces them.  With ``check_columns`` a batch whose values
+    belong to other columns of the table than their own is refused before
+    anything is written.
     """
     if write not in ("replace", "merge"):
         raise ValueError("write must be 'replace' or 'merge'")
@@ -182,6 +186,8 @@ def incremental_load(spark: SparkSession, source, table: str, time_columns, *, w
         batch = batch.where(day_partition(tcs, tz).isNotNull())
     try:
         rows = landing_rows(batch, time_columns, tz, target)
+        if check_columns:
+            require_own_columns(rows, spark.table(table))
         if write == "replace":
             finish_commits(spark, table)
             n_rows = overwrite_partitions(rows, table)
