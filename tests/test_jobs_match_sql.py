@@ -73,6 +73,7 @@ CASES = [
     (change_checks.file_status_history, change_checks.STATUS_HISTORY_SQL),
     (landing_checks.landing_cleanup, landing_checks.CLEAN_LANDING_SQL),
     (landing_checks.apply_changes_to_landing, landing_checks.CHANGED_LANDING_SQL),
+    (change_checks.file_backlog_by_hour, change_checks.BACKLOG_SQL),
     (source_checks.infer_time_columns, source_checks.TIME_PATTERNS_SQL),
     (landing_checks.silent_source_changes, landing_checks.SILENT_CHANGES_SQL),
 ]

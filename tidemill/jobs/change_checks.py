@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemill.jobs.common import read_table
-from tidemill.operators.changes import apply_changes, first_arrivals, latest_state, status_periods
+from tidemill.operators.changes import apply_changes, backlog_by_hour, first_arrivals, latest_state, status_periods
 from tidemill.session import new_run_id, session_conf, work_path
 
 STATE_CUTOFF_MS = 1715731200000  # 2024-05-15 00:00:00 UTC
@@ -109,3 +109,19 @@ def file_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     path = work_path(spark, "history", new_run_id())
     status_periods(read_table(spark, data_dir, "file_changes")).write.parquet(path)
     return spark.read.parquet(path)
+
+
+BACKLOG_SQL = f"""
+WITH periods AS ({STATUS_HISTORY_SQL}),
+hours AS (
+  SELECT unnest(range(CAST(ceil(min(valid_from_ms) / 3600000.0) AS BIGINT), CAST(ceil(max(valid_from_ms) / 3600000.0) AS BIGINT) + 1)) * 3600000 AS h
+  FROM periods)
+SELECT epoch_ms(h) AS at_hour, status, count(*) AS n_files
+FROM hours JOIN periods ON valid_from_ms <= h AND (valid_to_ms IS NULL OR valid_to_ms > h)
+GROUP BY h, status
+"""
+
+
+def file_backlog_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many files stood in each status at every full hour."""
+    return backlog_by_hour(file_status_history(spark, data_dir))

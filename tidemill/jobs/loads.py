@@ -283,14 +283,14 @@ def sequential_hour_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def full_load_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the source table into the typed snapshot, read as 16 key ranges with discovered bounds."""
+    """Copy the source table into the typed snapshot; of a database it would be read as 16 key ranges."""
     target = make_target(spark, data_dir, new_database(spark), SNAPSHOT_TABLE)
     full_load(spark, source(data_dir, "monitored_files"), target, column="id", n=16)
     return spark.table(target)
 
 
 def full_load_tasks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the task table into its dimension with every type kept (5 slices, lower bound 1)."""
+    """Copy the task table into its dimension with every type kept; of a database it would be read as 5 key ranges."""
     target = make_target(spark, data_dir, new_database(spark), "dim_monitor_tasks")
     full_load(spark, source(data_dir, "monitor_tasks"), target, column="task_id", n=5, lower=1)
     return spark.table(target)

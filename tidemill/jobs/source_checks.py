@@ -159,8 +159,10 @@ def source_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def range_scan_given_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole source table read as 5 key ranges placed by bounds 1 and 700000."""
-    return source(data_dir, "monitored_files").range_scan(spark, "id", 1, 700000, 5)
+    """The whole source table read as 5 key ranges placed by bounds 1 and 700000, which leave no row out."""
+    cuts = [1 + i * 140_000 for i in range(1, 5)]
+    between = [f"id >= {low} AND id < {high}" for low, high in zip(cuts, cuts[1:])]
+    return source(data_dir, "monitored_files").slices(spark, [f"id < {cuts[0]} OR id IS NULL", *between, f"id >= {cuts[-1]}"])
 
 
 def epoch_hour_filter(spark: SparkSession, data_dir: str) -> DataFrame:
