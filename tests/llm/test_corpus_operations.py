@@ -233,10 +233,10 @@ def test_held_out_accuracy(spark, job, truth, least):
 
 
 def test_language_of_texts_without_letters(spark):
-    rows = [(1, "the cat and the dog", "en"), (2, "der Hund und die Katze", "de"), (3, "le chat et le chien", "fr"), (4, None, "fr"), (5, "12 !?", "en")]
+    rows = [(1, "the cat and the dog", "en"), (2, "der Hund und die Katze", "de"), (3, "le chat et le chien", "fr"), (4, None, "fr"), (5, "12 !?", "en"), (6, "½ ² ٣", "en")]
     df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     got = {r["doc_id"]: r["lang_pred"] for r in language_id.identify(df, language_id.fit(df)).collect()}
-    assert got == {1: "en", 2: "de", 3: "fr", 4: "und", 5: "und"}
+    assert got == {1: "en", 2: "de", 3: "fr", 4: "und", 5: "und", 6: "und"}
     assert language_id.fit(df.where("doc_id > 3 and text is null")) is None
 
 

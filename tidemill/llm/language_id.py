@@ -7,13 +7,13 @@ the winning family.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from itertools import combinations
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +29,7 @@ FAMILY_OF = {lang: family for family, langs in FAMILIES.items() for lang in lang
 DIMENSIONS = 4096
 ROWS_AT_ONCE = 256
 PIECE_BYTES = 60
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -48,19 +48,31 @@ def trigram_features(texts: list[bytes]) -> np.ndarray:
 
 
 def fit_svm(x: np.ndarray, y: np.ndarray, penalty: float = 0.1, steps: int = 20) -> np.ndarray:
-    """Weights (the last one is the bias) of a linear SVM with squared hinge loss, by Newton steps; y is -1 or 1."""
-    x = np.c_[x, np.ones(len(x), dtype=x.dtype)]
-    gram, active = x @ x.T, np.ones(len(x), dtype=bool)
+    """Weights (the last one is the bias) of a linear SVM with squared hinge loss, by Newton steps; y is -1 or 1.
+
+    Each step is solved by conjugate gradients, which need no copy of the products of all rows.
+    """
+    gram, y = x @ x.T, y.astype(x.dtype)
+    gram += 1                                                   # the bias is the weight of a column of ones
+    active, dual = np.ones(len(x), dtype=bool), np.zeros_like(y)
     for _ in range(steps):
-        part = gram[np.ix_(active, active)]
-        part[np.diag_indices(len(part))] += penalty
-        dual = np.zeros(len(x), dtype=x.dtype)
-        dual[active] = np.linalg.solve(part, y[active].astype(x.dtype))
+        dual *= active
+        rest = (y - gram @ dual) * active - penalty * dual
+        way, size = rest.copy(), rest @ rest
+        for _ in range(1000):
+            if size <= 1e-10 * len(y):
+                break
+            ahead = (gram @ way) * active + penalty * way
+            length = size / (way @ ahead)
+            dual += length * way
+            rest -= length * ahead
+            size, before = rest @ rest, size
+            way = rest + size / before * way
         inside = y * (gram @ dual) < 1
         if (inside == active).all() or not inside.any():
             break
         active = inside
-    return (dual @ x).astype(np.float32)
+    return np.r_[dual @ x, dual.sum()].astype(np.float32)
 
 
 class PairwiseSvm:
@@ -72,7 +84,8 @@ class PairwiseSvm:
         weights = []
         for a, b in self.pairs:
             of_a, of_b = labels == self.classes[a], labels == self.classes[b]
-            weights.append(fit_svm(x[of_a | of_b], np.where(of_a[of_a | of_b], 1.0, -1.0)))
+            both = of_a | of_b
+            weights.append(fit_svm(x if both.all() else x[both], np.where(of_a[both], 1.0, -1.0)))
         self.weights = np.array(weights, dtype=np.float32).reshape(len(weights), x.shape[1] + 1)
 
     def predict(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
