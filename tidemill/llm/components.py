@@ -35,7 +35,8 @@ def connected(links: DataFrame) -> DataFrame:
     edges = saved(links.select(F.col("a").cast("long"), F.col("b").cast("long")).where("a <> b").distinct())
     steps = []
     while not edges.isEmpty():
-        order = lambda c, seed=len(steps): F.struct(F.xxhash64(F.lit(seed), c).alias("h"), F.col(c).alias("to"))
+        # a text seed: Spark compiles numbers into the code, which would then be new in every round
+        order = lambda c, seed=str(len(steps)): F.struct(F.xxhash64(F.lit(seed), c).alias("h"), F.col(c).alias("to"))
         both = edges.select(F.col("a").alias("node"), F.least(order("a"), order("b")).alias("next")).unionByName(
             edges.select(F.col("b").alias("node"), F.least(order("a"), order("b")).alias("next")))
         step = saved(both.groupBy("node").agg(F.min("next.h").alias("h"), F.min_by("next.to", "next").alias("to"))
