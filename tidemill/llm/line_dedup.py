@@ -96,18 +96,22 @@ def repeated_lines(docs: DataFrame, similarity: float) -> DataFrame:
     # First each line meets only one of those that share a key, so that links stay as few as lines.
     links = saved(_searched(shared.withColumns({"group": F.col("whole"), "marked": F.lit(0)})).distinct())
     compared = saved(_compared(docs, distinct, links, similarity))
-    near = compared.where("alike").select("a", "b")
+    known = connected(compared.where("alike").select("a", "b")).toDF("whole", "group")
     # A line that differs too much from that one is compared with all that share a key and are not in its group yet.
     failed = compared.where(~F.col("alike")).select(F.explode(F.array("a", "b")).alias("whole")).distinct().withColumn("marked", F.lit(1))
     if not failed.isEmpty():
-        known = connected(near).toDF("whole", "group")
         marked = (shared.join(known, "whole", "left").join(failed, "whole", "left")
                   .select("whole", "key", F.coalesce("group", "whole").alias("group"), F.coalesce("marked", F.lit(0)).alias("marked")))
         more = saved(_searched(marked, thorough=True).distinct().join(links, ["a", "b"], "left_anti"))
-        near = near.unionByName(_compared(docs, distinct, more, similarity).where("alike").select("a", "b"))
-
-    groups = (distinct.join(connected(near), F.col("whole") == F.col("node"), "left")
-              .withColumn("group", F.coalesce("component", "whole")))
+        near = _compared(docs, distinct, more, similarity).where("alike").select("a", "b")
+        # Only the groups found before are joined up by these links, not their lines once more.
+        for end in ("a", "b"):
+            near = near.join(known.toDF(end, "group"), end, "left").withColumn(end, F.coalesce("group", end)).drop("group")
+        joined = connected(near)
+        known = (known.join(joined, F.col("group") == F.col("node"), "left").select("whole", F.coalesce("component", "group").alias("group"))
+                 .unionByName(joined.select(F.col("node").alias("whole"), F.col("component").alias("group"))).dropDuplicates(["whole"]))
+
+    groups = distinct.join(known, "whole", "left").withColumn("group", F.coalesce("group", "whole"))
     stays = groups.groupBy("group").agg(F.min("first").alias("stays"), F.sum("n").alias("all")).where("all > 1").drop("all")
     repeated = saved(groups.join(stays, "group").select("whole", "stays"))
     return saved(lines.drop("keys").join(repeated, "whole").where(place != F.col("stays"))
