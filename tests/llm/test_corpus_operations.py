@@ -250,7 +250,7 @@ def test_languages_are_learned_from_about_600_texts_each(spark, monkeypatch):
 def test_masked_model_prefers_word_order(spark):
     rng = random.Random(2)
     text = lambda n: " ".join(w for _ in range(n) for w in rng.choice((("ba", "ce", "di"), ("fo", "gu", "ha"), ("ke", "li", "mo"))))
-    docs = spark.createDataFrame([(i, text(40)) for i in range(60)] + [(98, None), (99, " ")], "doc_id long, text string")
+    docs = spark.createDataFrame([(i, text(40)) for i in range(600)] + [(998, None), (999, " ")], "doc_id long, text string")
     model = masked_lm.fit(docs)
     held_out = text(50)
     mixed = held_out.split()
@@ -261,6 +261,40 @@ def test_masked_model_prefers_word_order(spark):
     assert tuple(got[3]) == (3, 0, 0.0, None)
 
 
+def test_masked_model_gives_all_words_a_chance_of_one_in_total():
+    rng = np.random.default_rng(3)
+    slots, counts = np.arange(0, 900, 3), rng.integers(1, 500, 300)
+    model = masked_lm.MaskedModel(slots, counts)
+    model.weights += rng.normal(0, 0.3, model.weights.shape).astype(np.float32)
+    known = np.r_[slots, 1]                                                     # slot 1 stands for all words never seen
+    alone = model.score(known, np.arange(len(known) + 1))
+    assert np.exp(alone).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_masked_model_knows_where_rare_words_belong(spark):
+    docs = spark.read.parquet(os.path.join(data_dir("sf0.1"), "documents.parquet")).select("doc_id", "text")
+    model = masked_lm.fit(docs)
+    common = {"the", "of", "and", "to", "a", "in", "is", "for"}
+    rng, rows = random.Random(1), []
+    for doc_id, text in docs.where("doc_id % 40 = 1 AND length(text) > 500").collect():
+        words = text.split()
+        rare = [i for i, w in enumerate(words) if w.lower() not in common and len(w) > 4]
+        moved = words[:]
+        for i, j in zip(rare, rng.sample(rare, len(rare))):
+            moved[i] = words[j]
+        rows += [(2 * doc_id, " ".join(words)), (2 * doc_id + 1, " ".join(moved))]
+    got = {r["doc_id"]: r["log_likelihood"] for r in
+           masked_lm.pseudo_likelihood(spark.createDataFrame(rows, "doc_id long, text string"), model).collect()}
+    assert np.mean([got[i] > got[i + 1] for i in got if i % 2 == 0]) > 0.8
+
+
+def test_equal_rows_get_equal_masked_scores(spark):
+    docs = spark.createDataFrame([(1, "ba ce di"), (1, "ba ce di"), (None, "ba ce di"), (2, "ba " * 50_000)], "doc_id long, text string")
+    got = masked_lm.own_likelihood(docs.withColumn("slots", F.lit("clash"))).collect()
+    assert sorted(r["n_words"] for r in got) == [3, 3, 3, 50_000]
+    assert len({r["log_likelihood"] for r in got if r["n_words"] == 3}) == 1
+
+
 @pytest.mark.parametrize("operation", [
     exact_dedup.exact_groups, simhash.near_groups, simhash.without_near_copies, passages.without_repeats, line_dedup.without_repeated_lines,
     mixing.mixture, mixing.mixed, lambda d: masked_lm.pseudo_likelihood(d, masked_lm.fit(d)), lambda d: language_id.identify(d, language_id.fit(d)),

@@ -51,8 +51,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def masked_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely a masked language model of the corpus finds each document."""
-    docs = table(spark, data_dir, "documents")
-    return masked_lm.pseudo_likelihood(docs, masked_lm.fit(docs))
+    return masked_lm.own_likelihood(table(spark, data_dir, "documents"))
 
 
 def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
