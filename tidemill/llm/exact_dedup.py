@@ -7,7 +7,7 @@ in full.  Only built-in DataFrame functions run.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemill.llm.common import WHITE, saved
@@ -27,6 +27,11 @@ FROM texts WINDOW best AS (PARTITION BY text_sha256 ORDER BY points DESC, doc_id
 """
 
 
+def digest(content: Column) -> Column:
+    """The hash that brings equal texts together; it never decides that texts are equal."""
+    return F.sha2(content.cast("binary"), 256)
+
+
 def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The group of equal texts that each document belongs to, one row per input row.
 
@@ -40,22 +45,31 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     text = F.coalesce(F.col(text_col), F.lit(""))
     bare = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.char_length(text).alias("points"),
                        F.regexp_replace(text, WHITE, "").alias("content"))
-    bare = bare.withColumn("text_sha256", F.sha2(F.col("content").cast("binary"), 256))
+    bare = bare.withColumn("text_sha256", digest(F.col("content")))
     prints = saved(bare.drop("content"))
 
     # Splitters are sampled from short beginnings, as whole texts would burden the driver; neighbours are compared in full.
     # A group with over a thousandth of all rows is dealt to several sort ranges; there are under 1000 such groups.
     hot = (prints.groupBy("text_sha256").count().where(F.col("count") > max(HOT_ROWS, prints.count() // HOT_SHARE))
            .select("text_sha256", F.lit(HOT_PARTS).alias("parts")))
-    part = F.pmod(F.xxhash64("doc_id"), F.coalesce("parts", F.lit(1)))
-    sorted_texts = (bare.join(F.broadcast(hot), "text_sha256", "left").withColumn("part", part).drop("parts")
-                    .withColumn("start", F.left("content", F.lit(16)))
-            .repartitionByRange("start", "text_sha256", "part").sortWithinPartitions("start", "text_sha256", "part", "content"))
+    sorted_texts = (bare.join(F.broadcast(hot), "text_sha256", "left")
+                    .withColumns({"part": F.pmod(F.xxhash64("doc_id"), F.col("parts")), "start": F.left("content", F.lit(16))}).drop("parts")
+                    .repartitionByRange("start", "text_sha256", "part").sortWithinPartitions("start", "text_sha256", "part", "content"))
 
     order = F.struct(-F.col("points"), F.col("doc_id").isNull(), F.col("doc_id"))
-    runs = sorted_texts.groupBy("start", "text_sha256", "part", "content").agg(
-        F.min(order).alias("best"), F.count("*").alias("rows"))
-    groups = runs.groupBy("text_sha256").agg(
-        F.min("best").getField("doc_id").alias("keep_id"), F.sum("rows").alias("group_size"))
-    return prints.join(groups, "text_sha256").select(
-        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
+    best, rows = F.min(order).alias("best"), F.count("*").alias("rows")
+    runs = sorted_texts.groupBy("start", "text_sha256", "part", "content").agg(best, rows)
+    # Texts differ under one hash if a sort range holds two runs of it, or if the runs of a dealt group differ between ranges.
+    dealt = F.when(F.col("part").isNotNull(), F.col("content"))
+    groups = saved(runs.groupBy("text_sha256").agg(
+        F.min("best").getField("doc_id").alias("keep_id"), F.sum("rows").alias("group_size"),
+        ((F.count_if(F.col("part").isNull()) > 1) | F.coalesce(F.min(dealt) != F.max(dealt), F.lit(False))).alias("differ")))
+    found = prints.join(groups.where("not differ"), "text_sha256")
+
+    differing = groups.where("differ").select("text_sha256")
+    if not differing.isEmpty():
+        texts = bare.join(differing, "text_sha256", "left_semi")
+        by_text = texts.groupBy("text_sha256", "content").agg(best, rows).select(
+            "text_sha256", "content", F.col("best.doc_id").alias("keep_id"), F.col("rows").alias("group_size"))
+        found = found.drop("differ").unionByName(texts.join(by_text, ["text_sha256", "content"]).drop("content"))
+    return found.select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
