@@ -74,6 +74,30 @@ def test_exact_groups_split_hot_groups(docs, monkeypatch, texts):
     assert {got[i]["keep_id"] for i in (150, 151, 152)} == {152}
 
 
+@pytest.mark.parametrize("hot_rows", [1000, 2])
+def test_texts_under_one_hash_stay_apart(spark, monkeypatch, hot_rows):
+    monkeypatch.setattr(exact_dedup, "HOT_ROWS", hot_rows)
+    monkeypatch.setattr(exact_dedup, "digest", lambda content: F.left(content, F.lit(1)))
+    rows = [(i, f"{'ab'[i % 2]} same start of a text {i % 3}") for i in range(24)] + [(30, "c alone"), (31, None), (32, " ")]
+    got = {r["doc_id"]: (r["keep_id"], r["group_size"], r["kept"]) for r in
+           exact_dedup.exact_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: (i % 6, 4, i < 6) for i in range(24)} | {30: (30, 1, True), 31: (32, 2, False), 32: (32, 2, True)}
+
+
+def test_callers_columns_pass_through_unchanged(spark):
+    rng = random.Random(9)
+    names = "of until rounds copy copies size toxic _cut _row row row_key lines place finish n".split()
+    docs = spark.createDataFrame([(i, prose(rng, 30), "ab"[i % 2]) for i in range(12)], "doc_id long, text string, source string")
+    docs = docs.withColumns({c: F.concat(F.lit(c), F.col("doc_id")) for c in names})
+    labels = docs.select("doc_id", F.lit(0).alias("toxic"))
+    for operation in (mixing.mixed, simhash.without_near_copies, line_dedup.without_repeated_lines, mixing.mixture,
+                      lambda d: toxicity.without_toxic(d, toxicity.learn(toxicity.sampled_labels(d, labels)))):
+        result = operation(docs)
+        kept = [c for c in names if operation is not mixing.mixture or c not in mixing.FACTS]
+        rows = result.collect()
+        assert rows and all(r[c] == f"{c}{r['doc_id']}" for r in rows for c in kept)
+
+
 def test_near_groups_match_brute_force(docs, texts):
     def fingerprint(text):
         words = (text or "").encode().lower().split()

@@ -61,6 +61,15 @@ def keyed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
             .withColumn("row_key", F.xxhash64("doc_id", "text")))
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """Each row of ``docs`` as one column ``row``, with its ``row_key`` (see ``keyed``).
+
+    So an operation can add columns of any name without a clash with the caller's.
+    """
+    return docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"),
+                       F.xxhash64(F.col("doc_id").cast("long"), F.coalesce("text", F.lit(""))).alias("row_key"))
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Regroup batches sorted by the integer column ``key`` so that no key is spread over two tables."""
     held = []

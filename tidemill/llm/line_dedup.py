@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.llm.common import WHITE, beside, keyed, saved, text_slices, whole_groups
+from tidemill.llm.common import WHITE, beside, keyed, packed, saved, text_slices, whole_groups
 from tidemill.llm.components import connected
 from tidemill.llm.words import run_hashes, scrambled, word_hashes
 
@@ -187,9 +187,9 @@ def without_repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFram
     """
     docs = docs.drop("n_removed")
     texts = keyed(docs).withColumn("order", F.coalesce("doc_id", F.lit(LAST_ID)))
-    cuts = repeated_lines(texts, similarity).withColumnRenamed("row_key", "_row").withColumnRenamed("lines", "_cut")
-    marked = docs.withColumn("_row", F.xxhash64(F.col("doc_id").cast("long"), F.coalesce("text", F.lit(""))))
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_cut", i)), "\n")
-    found = beside(marked, cuts, "_row", "left", BROADCAST_ROWS)
-    return found.select(*(F.when(F.col("_cut").isNull(), F.col("text")).otherwise(kept).alias("text") if c == "text" else F.col(f"`{c}`")
-                          for c in docs.columns), F.coalesce(F.array_size("_cut"), F.lit(0)).alias("n_removed"))
+    cuts = repeated_lines(texts, similarity)
+    text = F.col("row.text")
+    kept = F.array_join(F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("lines", i)), "\n")
+    found = beside(packed(docs), cuts, "row_key", "left", BROADCAST_ROWS)
+    return found.select(*(F.when(F.col("lines").isNull(), text).otherwise(kept).alias(c) if c == "text" else F.col("row").getField(c).alias(c)
+                          for c in docs.columns), F.coalesce(F.array_size("lines"), F.lit(0)).alias("n_removed"))

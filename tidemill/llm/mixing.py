@@ -8,12 +8,13 @@ give more than it holds passes through the queue again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemill.llm.common import NOT_WHITE, saved
+from tidemill.llm.common import NOT_WHITE, packed, saved
 
 ROWS_PER_RANGE = 10_000
+FACTS = ("size", "source_size", "target", "copies")
 
 
 def source_targets(sizes: list[int], weights: tuple[float, ...] = (5, 2, 1), most: float = 3.0) -> list[float]:
@@ -41,19 +42,31 @@ def mixture(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: int =
     new ones are replaced.  One row per source, never per document, comes to
     the driver.
     """
-    docs = docs.drop("size", "source_size", "target", "copies")
-    size = F.coalesce(F.regexp_count("text", F.lit(NOT_WHITE)), F.lit(0)).cast("long")
-    place = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text"))
-    queue = saved(docs.select("source", size.alias("size"), place.alias("place")))
+    kept = [c for c in docs.columns if c not in FACTS]
+    return _planned(docs, weights, most, seed).select(*(F.col("row").getField(c).alias(c) for c in kept), *FACTS)
+
+
+def _words(prefix: str = "") -> Column:
+    return F.coalesce(F.regexp_count(f"{prefix}text", F.lit(NOT_WHITE)), F.lit(0)).cast("long")
+
+
+def _place(seed: int, prefix: str = "") -> Column:
+    """A document's place in the shuffled order."""
+    return F.xxhash64(F.lit(seed), F.col(f"{prefix}doc_id"), F.col(f"{prefix}text"))
+
+
+def _planned(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: int = 3, seed: int = 7) -> DataFrame:
+    """``row``, a document with all its columns, and the facts that ``mixture`` adds."""
+    queue = saved(docs.select("source", _words().alias("size"), _place(seed).alias("place")))
     sources = queue.groupBy("source").agg(F.sum("size").alias("size")).orderBy(F.col("source").asc_nulls_last()).collect()
     targets = source_targets([s["size"] for s in sources], weights, most)
     last = _last_taken(queue, [(s["source"], s["size"], t) for s, t in zip(sources, targets)], most)
     plan = docs.sparkSession.createDataFrame(
         [(s["source"], s["size"], t, *last.get(s["source"], (0, None))) for s, t in zip(sources, targets)],
         "of string, source_size long, target double, rounds int, until long")
-    taken = F.col("rounds") + F.coalesce((place <= F.col("until")).cast("int"), F.lit(0))
-    return (docs.join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("of")))
-            .withColumns({"size": size, "copies": taken}).drop("of", "rounds", "until"))
+    taken = F.col("rounds") + F.coalesce((F.col("place") <= F.col("until")).cast("int"), F.lit(0))
+    rows = packed(docs).withColumns({"size": _words("row."), "place": _place(seed, "row.")})
+    return rows.join(F.broadcast(plan), F.col("row.source").eqNullSafe(F.col("of"))).select("row", "size", "source_size", "target", taken.alias("copies"))
 
 
 def _last_taken(queue: DataFrame, plan: list[tuple], most: int) -> dict:
@@ -97,5 +110,5 @@ def _last_taken(queue: DataFrame, plan: list[tuple], most: int) -> dict:
 
 def mixed(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` as the mix holds them: taken documents only, repeated ones as often as taken."""
-    plan = mixture(docs, **options).where("copies > 0")
-    return plan.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
+    taken = _planned(docs, **options).where("copies > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("row.*")

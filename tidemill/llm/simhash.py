@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemill.llm.common import keyed, saved, text_slices, whole_groups
+from tidemill.llm.common import keyed, packed, saved, text_slices, whole_groups
 from tidemill.llm.components import connected, local_groups
 
 SEED = 42
@@ -170,6 +170,5 @@ def without_near_copies(docs: DataFrame, words: int = 3, bits: int = 3) -> DataF
 
     Rows without an id, or with the id of an unlike text, are documents of their own.
     """
-    staying = _first_rows(saved(fingerprints(docs, words)), bits).select(F.col("first.row_key").alias("_row")).distinct()
-    marked = docs.withColumn("_row", F.xxhash64(F.col("doc_id").cast("long"), F.coalesce("text", F.lit(""))))
-    return marked.dropDuplicates(["_row"]).join(staying, "_row").select(*(F.col(f"`{c}`") for c in docs.columns))
+    staying = _first_rows(saved(fingerprints(docs, words)), bits).select(F.col("first.row_key").alias("row_key")).distinct()
+    return packed(docs).dropDuplicates(["row_key"]).join(staying, "row_key").select("row.*")

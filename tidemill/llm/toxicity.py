@@ -153,7 +153,7 @@ def sampled_labels(docs: DataFrame, labels: DataFrame, rows: int = 12_000) -> Da
     labels = labels.where("doc_id is not null and toxic is not null").select(F.col("doc_id").alias("_id"), "toxic")
     share = rows / max(rows, labels.count())
     chosen = labels.where(F.pmod(F.xxhash64("_id"), F.lit(1_000_003)) < share * 1_000_003).dropDuplicates(["_id"])
-    return docs.join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select("text", "toxic")
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).select("text", "toxic")
 
 
 def toxicity(docs: DataFrame, grammar: Grammar) -> DataFrame:
