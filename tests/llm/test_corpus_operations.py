@@ -235,6 +235,7 @@ def test_toxicity_weighs_clauses():
     plain, aimed, denied, quoted = map(grammar.score, ("what an idiot", "you idiot", "he is not an idiot", "she said he was an idiot"))
     assert denied < 0.5 and quoted < 0.5 < plain < aimed
     assert grammar.score("I will kill you") > 0.5 > grammar.score("I will kill the lights")
+    assert min(map(grammar.score, ("I'll kill you", "I\u2019ll kill you", "I am going to kill you"))) > 0.5   # made up for the test
     assert grammar.score("") == grammar.score("a kind word") == 0
 
 

@@ -25,7 +25,7 @@ from tidemill.llm.common import keyed, text_slices
 INSULTS = ("idiot", "moron", "imbecile", "scumbag", "bastard", "asshole", "dumbass")
 #: Whole words behind the other symbols.
 SYMBOLS = {
-    "intent": frozenset("will shall gonna 'll should must deserve deserves".split()),
+    "intent": frozenset("will shall gonna going should must deserve deserves".split()),
     "harm": frozenset("kill hurt stab shoot strangle murder punch".split()),
     "target": frozenset("you your yours yourself u ur him her them those".split()),
     "negation": frozenset("not never isn't aren't wasn't don't doesn't won't nicht kein jamais nunca".split()),
@@ -44,7 +44,7 @@ TRANSDUCERS = {
     "report": {(0, "report"): (1, 1), (1, "insult"): (1, 0.2), (1, "target"): (1, 0.2)},
 }
 CLAUSE = re.compile(r"[^.!?;:,\n]+")
-WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?|'ll")
+WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 STEM = range(4, 9)
 CHANCE = 1e-7               # how likely a learned stem may be to be found in toxic texts by luck
 
@@ -81,7 +81,8 @@ class Grammar:
 
     def score(self, text: str) -> float:
         """0 to 1; one plain insult is enough for 0.5."""
-        clauses = (c for c in CLAUSE.findall(text.lower()) if self.clause_trigger.search(c))
+        text = text.lower().replace("\u2019", "'").replace("'ll ", " will ")
+        clauses = (c for c in CLAUSE.findall(text) if self.clause_trigger.search(c))
         return 1 - math.exp(-sum(map(self.clause_weight, clauses)))
 
     def scores(self, texts: pa.Array) -> list[float]:
