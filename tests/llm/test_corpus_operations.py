@@ -149,6 +149,13 @@ def test_repeats_match_brute_force(docs, texts, monkeypatch, hot_rows):
     assert {r["doc_id"]: (r["n_words"], r["n_removed"], r["text"]) for r in rows} == want
 
 
+def test_groups_along_a_chain_keep_size_estimates_small(spark):
+    chain = spark.range(300).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b"))
+    found = connected(chain)
+    assert found.groupBy("component").count().collect() == [(0, 301)]
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 300
+
+
 def test_repeated_lines_leave_first_occurrences(spark):
     line = "the quick brown fox jumps over the lazy dog near the old river bank while twelve small birds watch from a tall green tree"
     rows = [(2, f"{line}\nonly here are these seven words\n\nok", "a"), (1, f"first words of this one are new\n{line.upper()}", "b"),
