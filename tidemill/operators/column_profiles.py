@@ -16,12 +16,14 @@ from tidemill.operators.shape import SchemaMismatch
 
 BUCKETS = 256
 MARGIN = 0.2            # by which another column must be more alike than the own one, of 1
-CLASSES = ("[0-9]", "[a-z]", "[A-Z]", "[^\\x00-\\x7F]", "/", "-", "[.]", ":", "_", " ")
+RANGES = ("[0-9]", "[a-z]", "[A-Z]")
+SIGNS = ("/", "-", ".", ":", "_", " ")
 
 
 def _look(text: Column) -> Column:
     """The length of a text and the kinds of characters in it."""
-    return F.concat_ws("", F.least(F.length(text), F.lit(64)), *[F.when(text.rlike(c), F.lit(f"|{i}")) for i, c in enumerate(CLASSES)])
+    classes = [*[text.rlike(c) for c in RANGES], F.octet_length(text) > F.length(text), *[F.contains(text, F.lit(c)) for c in SIGNS]]
+    return F.concat_ws("", F.least(F.length(text), F.lit(64)), *[F.when(c, F.lit(f"|{i}")) for i, c in enumerate(classes)])
 
 
 def column_profiles(df: DataFrame) -> list[dict]:
@@ -31,11 +33,13 @@ def column_profiles(df: DataFrame) -> list[dict]:
     """
     texts = [F.struct(F.lit(i).alias("column"), value_text(F.col(f"`{f.name}`"), f.dataType).alias("text")) for i, f in enumerate(df.schema.fields)]
     values = df.select(F.explode(F.array(*texts)).alias("v")).select("v.*").where(F.col("text").isNotNull())
-    marks = [F.struct(F.lit(kind).alias("kind"), F.pmod(F.xxhash64(c), F.lit(BUCKETS)).alias("bucket")) for kind, c in enumerate((_look(F.col("text")), F.col("text")))]
-    counts = values.select("column", F.explode(F.array(*marks)).alias("m")).groupBy("column", "m.kind", "m.bucket").count().collect()
-    profiles = [{} for _ in texts]
+    # one number for the column, look or value, and the bucket
+    places = [F.pmod(F.xxhash64(c), F.lit(BUCKETS)) + (2 * F.col("column") + kind) * BUCKETS for kind, c in enumerate((_look(F.col("text")), F.col("text")))]
+    counts = values.select(F.explode(F.array(*places)).alias("place")).groupBy("place").count().collect()
+    profiles = [{} for _ in df.columns]
     for r in counts:
-        profiles[r["column"]][r["kind"], r["bucket"]] = r["count"]
+        column, place = divmod(r["place"], 2 * BUCKETS)
+        profiles[column][divmod(place, BUCKETS)] = r["count"]
     totals = [sum(n for (kind, _), n in p.items() if kind == 0) for p in profiles]
     return [{place: n / total for place, n in p.items()} for p, total in zip(profiles, totals)]
 
