@@ -11,7 +11,7 @@ from conftest import data_dir, spark_rows
 from tidemill.functions.times import TimeColumn
 from tidemill.jobs import loads, source_checks
 from tidemill.jobs.common import FILE_TIME_COLUMNS, LANDING_TABLE, UPDATE_TIME, landing_with_history, make_target, new_database, read_table, source
-from tidemill.operators.column_profiles import column_profiles, shifted_columns
+from tidemill.operators.column_profiles import _look, column_profiles, shifted_columns
 from tidemill.operators.shape import SchemaMismatch
 from tidemill.operators.text_ranges import text_key_ranges
 from tidemill.operators.time_patterns import as_time_columns, time_patterns
@@ -36,6 +36,18 @@ def test_every_form_of_time_is_recognised(spark):
     assert time_patterns(spark.range(3)).collect() == []
 
 
+def test_each_value_is_matched_once(spark):
+    found = time_patterns(spark.createDataFrame([("20240229",)], "t string").repartition(2))
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("(20[0-9]{2})") == 2        # either form of time
+
+
+def test_looks_tell_all_kinds_of_characters_apart(spark):
+    texts = ["", "7", "a", "A", "é", "/", "-", ".", ":", "_", " ", "aé", "\n"]
+    looks = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "t string").coalesce(1).select(_look(F.col("t"))).collect()]
+    assert looks == ["0", *[f"1|{i}" for i in range(10)], "2|1|3", "1"]
+    assert str(_look(F.col("t"))).upper().count("RLIKE") <= 3
+
+
 def test_found_patterns_load_the_same_rows(spark):
     d = data_dir("sf0.01")
     found = as_time_columns(time_patterns(read_table(spark, d, "monitored_files")), "create_time")
