@@ -6,13 +6,14 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from conftest import assert_same_rows, data_dir
-from tidemill.llm import embedding_dedup, exact_dedup, jobs, language_id, line_dedup, masked_lm, mixing, passages, pieces, simhash, toxicity
+from tidemill.llm import edits, embedding_dedup, exact_dedup, jobs, language_id, line_dedup, masked_lm, mixing, passages, pieces, simhash, toxicity
 from tidemill.llm.components import connected
 
 WORDS = [a + b for a in "ba ce di fo gu ha ke li mo nu".split() for b in "r st lin ta vo x".split()]
@@ -179,6 +180,41 @@ def test_lines_with_changed_words_and_short_lines_are_found(spark):
     assert got[2][1] >= 78
 
 
+def test_line_comparison_matches_brute_force():
+    def distance(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    # made-up lines, each with an edited copy
+    rng, lines = random.Random(4), []
+    for size in (1, 2, 5, 9, 40, 63, 64, 65, 128, 130, 200) * 8:
+        line = rng.choices("abcé日\U0001f600 ", k=size)
+        lines.append("".join(line))
+        for _ in range(rng.randint(0, size // 4)):
+            i = rng.randrange(len(line) + 1)
+            line[i:i + rng.randint(0, 1)] = rng.choice(["", "x", "日"])
+        lines.append("".join(line) or "x")
+    a = list(range(len(lines)))
+    b = [i ^ 1 for i in a[::2]] + rng.choices(a, k=len(a) // 2)
+    a = a[::2] + a[1::2]
+    want = [distance(lines[i], lines[j]) <= int(max(len(lines[i]), len(lines[j])) * (1 - 0.8) + 1e-9) for i, j in zip(a, b)]
+    assert edits.Lines(pa.array(lines)).alike(np.array(a), np.array(b), 0.8).tolist() == want
+    points = [list(map(ord, line)) for line in lines]
+    assert [edits.within(points[i], points[j], int(max(len(lines[i]), len(lines[j])) * (1 - 0.8) + 1e-9)) for i, j in zip(a, b)] == want
+
+
+def test_one_common_phrase_makes_no_candidates():
+    # made-up lines that have only their opening phrase in common
+    rng = random.Random(5)
+    lines = ["as was said here before, " + "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=180)) for _ in range(400)]
+    keys = line_dedup.line_keys(pa.array(lines))[1]
+    assert len(np.unique(keys)) == len(keys)
+
+
 def test_embedding_links_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "TILE_ROWS", 40)
     rng = np.random.default_rng(3)
