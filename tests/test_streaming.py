@@ -43,6 +43,14 @@ def test_landing_is_exactly_once_across_redelivery_and_restarts(spark, tmp_path)
                     (3, T0 + dt.timedelta(days=2), 20240510)]
 
 
+def test_landing_writes_one_file_a_day_however_many_tasks(spark, tmp_path):
+    landed, day_ms = tmp_path / "landed", 24 * 3600 * 1000
+    rows = [_event(i, "INSERT", HOUR + i % 3 * day_ms, i, T0) for i in range(60)]
+    cs.land_batch(spark.createDataFrame(rows, cs.CHANGE_SCHEMA).repartition(6), str(landed))
+    assert [len(list(day.glob("*.parquet"))) for day in sorted(landed.glob("dt=*"))] == [1, 1, 1]
+    assert cs.read_landed(spark, str(landed)).count() == 60
+
+
 def test_compacting_days_keeps_rows_and_reduces_files(spark, tmp_path):
     import glob
 
