@@ -215,6 +215,27 @@ def test_one_common_phrase_makes_no_candidates():
     assert len(np.unique(keys)) == len(keys)
 
 
+def test_lines_of_one_key_join_up_as_if_all_pairs_were_compared(spark):
+    # made-up lines: edited copies of a few, and others that only share the key
+    rng, lines = random.Random(6), []
+    for base in [prose(rng, n) for n in (3, 6, 9, 12, 20, 40)]:
+        for _ in range(25):
+            line = list(base)
+            for _ in range(rng.randint(0, len(line) // 5)):
+                line[rng.randrange(len(line))] = rng.choice("xyz")
+            lines.append("".join(line))
+    lines += [prose(rng, rng.randint(2, 8)) for _ in range(150)]
+    rng.shuffle(lines)
+    n = len(lines)
+    a, b = np.triu_indices(n, 1)
+    alike = edits.Lines(pa.array(lines)).alike(a, b, 0.8)
+    want = linked(list(range(n)), list(zip(a[alike].tolist(), b[alike].tolist())))
+    rows = spark.createDataFrame([(7, i, line) for i, line in enumerate(lines)], "key long, group long, text string")
+    links = [tuple(r) for r in line_dedup._joined(rows, 0.8).collect()]
+    assert linked(list(range(n)), links) == want
+    assert len(links) == n - len(set(want.values())) < alike.sum()
+
+
 def test_embedding_links_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "TILE_ROWS", 40)
     rng = np.random.default_rng(3)
