@@ -350,6 +350,12 @@ def test_masked_model_prefers_word_order(spark):
     assert tuple(got[3]) == (3, 0, 0.0, None)
 
 
+def test_every_word_is_learned_from_once():
+    starts = np.array([0, 5, 5, 6, 17])
+    hidden = np.concatenate([masked_lm.hidden_words(starts, turn) for turn in range(masked_lm.ROUNDS)])
+    assert sorted(hidden.tolist()) == list(range(17))
+
+
 def test_masked_model_gives_all_words_a_chance_of_one_in_total():
     rng = np.random.default_rng(3)
     slots, counts = np.arange(0, 900, 3), rng.integers(1, 500, 300)
