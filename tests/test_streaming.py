@@ -51,6 +51,22 @@ def test_landing_writes_one_file_a_day_however_many_tasks(spark, tmp_path):
     assert cs.read_landed(spark, str(landed)).count() == 60
 
 
+def test_landed_ids_are_not_broadcast(spark, tmp_path, monkeypatch):
+    landed, plans = str(tmp_path / "landed"), []
+    cs.land_batch(spark.createDataFrame([_event(i, "INSERT", HOUR, i, T0) for i in range(20)], cs.CHANGE_SCHEMA), landed)
+    batch = spark.createDataFrame([_event(i, "INSERT", HOUR, i, T0) for i in range(10, 30)], cs.CHANGE_SCHEMA)
+    repartition = type(batch).repartition
+
+    def planned(df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return repartition(df, *args)
+
+    monkeypatch.setattr(type(batch), "repartition", planned)
+    cs.land_batch(batch, landed)
+    assert len(plans) == 1 and "LeftAnti" in plans[0] and "Broadcast" not in plans[0]
+    assert cs.read_landed(spark, landed).count() == 30
+
+
 def test_compacting_days_keeps_rows_and_reduces_files(spark, tmp_path):
     import glob
 
