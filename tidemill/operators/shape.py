@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemill.functions.text import strict_integer, value_text
-from tidemill.functions.times import TimeColumn, day_number, epoch_ms, ms_to_day, text_day
+from tidemill.functions.times import TimeColumn, day_number, epoch_ms, ms_to_local, parse_local
 
 
 class SchemaMismatch(ValueError):
@@ -109,15 +109,29 @@ def stringify_columns(df: DataFrame, exclude=()) -> DataFrame:
         for f in df.schema.fields])
 
 
-def time_column_day(tc: TimeColumn, tz: str = "UTC") -> Column:
-    """``yyyyMMdd`` int of one time column; NULL when absent or unusable."""
+def time_column_local(tc: TimeColumn, tz: str = "UTC") -> Column:
+    """Date or wall-clock time of one time column; NULL when absent or unusable."""
     if tc.unit == "date" and tc.is_typed:
-        return day_number(F.col(tc.name))
+        return F.col(tc.name)
     if tc.is_typed:
-        return ms_to_day(F.unix_millis(F.col(tc.name)), tz)
+        return ms_to_local(F.unix_millis(F.col(tc.name)), tz)
     if tc.is_epoch:
-        return ms_to_day(epoch_ms(F.col(tc.name), tc.unit), tz)
-    return text_day(F.col(tc.name), tc.pattern)
+        return ms_to_local(epoch_ms(F.col(tc.name), tc.unit), tz)
+    return parse_local(F.col(tc.name), tc.pattern)
+
+
+def time_column_day(tc: TimeColumn, tz: str = "UTC") -> Column:
+    """``yyyyMMdd`` int of one time column; NULL when absent or unusable."""
+    return day_number(time_column_local(tc, tz))
+
+
+def _row_date(time_columns, tz: str) -> Column:
+    """Date of the last listed time column that has a usable value."""
+    date = F.lit(None).cast("date")
+    for tc in time_columns:
+        own = time_column_local(tc, tz).cast("date")
+        date = F.when(F.col(tc.name).isNotNull(), own).otherwise(date) if tc.is_epoch else F.coalesce(own, date)
+    return date
 
 
 def day_partition(time_columns, tz: str = "UTC") -> Column:
@@ -125,11 +139,16 @@ def day_partition(time_columns, tz: str = "UTC") -> Column:
 
     An epoch number beyond year 9999 gives no day, rather than that of another column.
     """
-    day = F.lit(None).cast("int")
-    for tc in time_columns:
-        own = time_column_day(tc, tz)
-        day = F.when(F.col(tc.name).isNotNull(), own).otherwise(day) if tc.is_epoch else F.coalesce(own, day)
-    return day
+    return day_number(_row_date(time_columns, tz))
+
+
+def has_day_partition(time_columns, tz: str = "UTC") -> Column:
+    """Whether :func:`day_partition` finds a day.
+
+    Filter with this: a filter on the day itself reads the time columns once each
+    for year, month and day, and code that long may be left uncompiled by the JVM.
+    """
+    return _row_date(time_columns, tz).isNotNull()
 
 
 def derive_day_partition(df: DataFrame, time_columns, name: str = "dt", tz: str = "UTC",
@@ -153,12 +172,11 @@ def untimed_reason(time_columns, tz: str = "UTC") -> Column:
     all_null = reduce(lambda a, b: a & b, [F.col(tc.name).isNull() for tc in time_columns])
     reason = F.lit("no_time")
     for tc in time_columns:
-        bad = F.col(tc.name).isNotNull() & time_column_day(tc, tz).isNull()
+        bad = F.col(tc.name).isNotNull() & time_column_local(tc, tz).isNull()
         reason = F.when(~all_null & bad & (reason == "no_time"), F.lit(f"bad_{tc.name}")).otherwise(reason)
-    return F.when(day_partition(time_columns, tz).isNull(), reason)
+    return F.when(~has_day_partition(time_columns, tz), reason)
 
 
 def untimed_rows(df: DataFrame, time_columns, tz: str = "UTC", name: str = "reason") -> DataFrame:
     """The rows no time column can place in a day partition, with the reason."""
-    reason = untimed_reason(time_columns, tz)
-    return df.where(reason.isNotNull()).withColumn(name, reason)
+    return df.where(~has_day_partition(time_columns, tz)).withColumn(name, untimed_reason(time_columns, tz))

@@ -25,8 +25,8 @@ from tidemill.operators.column_profiles import require_own_columns
 from tidemill.operators.shape import (
     SchemaMismatch,
     conform_to_table,
-    day_partition,
     derive_day_partition,
+    has_day_partition,
     stringify_columns,
     unreadable_texts,
     untimed_rows,
@@ -183,7 +183,7 @@ def incremental_load(spark: SparkSession, source, table: str, time_columns, *, w
         untimed_rows(batch, tcs, tz).write.mode("overwrite").parquet(f"{quarantine}/batch={rid}")
     batch = batch.observe(read, F.count(F.lit(1)).alias("n_rows"))
     if quarantine is not None:
-        batch = batch.where(day_partition(tcs, tz).isNotNull())
+        batch = batch.where(has_day_partition(tcs, tz))
     try:
         rows = landing_rows(batch, time_columns, tz, target)
         if check_columns:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemill.functions.text import value_text
-from tidemill.operators.shape import day_partition, untimed_reason
+from tidemill.operators.shape import day_partition, has_day_partition, untimed_rows
 
 
 @dataclass(frozen=True)
@@ -46,15 +46,13 @@ def read_extract_stream(spark: SparkSession, watch: str, schema: T.StructType,
 
 def landing_projection(rows: DataFrame, time_columns, tz: str = "UTC") -> DataFrame:
     """Rows that have a day partition, as text landing rows plus ``dt``."""
-    dt = day_partition(time_columns, tz)
     texts = [value_text(F.col(f"`{f.name}`"), f.dataType).alias(f.name) for f in rows.schema.fields]
-    return rows.where(dt.isNotNull()).select(*texts, dt.alias("dt"))
+    return rows.where(has_day_partition(time_columns, tz)).select(*texts, day_partition(time_columns, tz).alias("dt"))
 
 
 def quarantine_projection(rows: DataFrame, time_columns, tz: str = "UTC") -> DataFrame:
     """Rows that no time column can place, unchanged, with the reason."""
-    reason = untimed_reason(time_columns, tz)
-    return rows.where(reason.isNotNull()).withColumn("reason", reason)
+    return untimed_rows(rows, time_columns, tz)
 
 
 def ingest_files(spark: SparkSession, paths: FileIngestPaths, schema: T.StructType, time_columns,
