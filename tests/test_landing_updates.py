@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from tidemill.functions.times import TimeColumn
-from tidemill.plans.updates import apply_changes
+from pyspark.sql import functions as F
+
+from tidemill.functions.times import TimeColumn, epoch_ms
+from tidemill.plans.updates import apply_changes, reload_silent_changes
 from tidemill.sinks.tables import TableSpec, create_table, overwrite_partitions
 
 TIMES = (TimeColumn("create_time", "yyyy-MM-dd-HH"), TimeColumn("update_time", None, "auto"))
@@ -50,3 +52,36 @@ def test_changes_move_replace_and_remove_rows(spark, tmp_path):
     assert first.removed and first.added and {tuple(r) for r in spark.table(table).collect()} == want
     again = apply_changes(spark, table, changes, TIMES)
     assert not again.removed and not again.added and {tuple(r) for r in spark.table(table).collect()} == want
+
+
+def read_counter(df):
+    """The table, and an accumulator that counts its rows each time they are read."""
+    read = df.sparkSession.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(counted, df.schema), read
+
+
+def test_silent_changes_are_reloaded_from_one_read(spark, tmp_path):
+    old, new = MAY_10 + 5, MAY_10 + DAY
+    table = landing(spark, tmp_path, [
+        ("1", "7", "NEW", "10", None, str(old), 20240510), ("1", "7", "NEW", "10", None, str(old), 20240509),
+        ("2", "7", "NEW", None, None, str(old), 20240510), ("3", "7", "NEW", None, "2024-05-10-00", str(old), 20240510),
+        ("4", "7", "NEW", None, None, str(old), 20240510), ("5", "7", "NEW", None, None, str(old), 20240510), (None, "7", "NEW", None, None, None, 20240510)])
+    source, read = read_counter(spark.createDataFrame([
+        (1, 7, "DONE", 10, None, old), (2, 7, "NEW", None, None, old), (3, 7, "NEW", None, "bad", None),
+        (4, 7, "DONE", None, None, old), (4, 7, "SENT", None, None, new), (5, 7, "DONE", None, None, new), (6, 7, "NEW", None, None, None)],
+        "id long, task_id long, status string, file_size long, create_time string, update_time long"))
+    found = reload_silent_changes(spark, table, source, epoch_ms(F.col("update_time")), TIMES, str(tmp_path / "quarantine"))
+    assert read.value <= 4 * 7                  # its bounds, sums, silent changes, and the rows to reload
+    assert {(r["id"], *r["changed_columns"]) for r in found.collect()} == {("1", "status"), ("3", "create_time", "update_time"), ("4", "status")}
+    assert [r["id"] for r in spark.read.parquet(str(tmp_path / "quarantine")).collect()] == [3]
+    assert sorted(map(tuple, spark.table(table).collect()), key=repr) == sorted([
+        ("1", "7", "DONE", "10", None, str(old), 20240510), ("2", "7", "NEW", None, None, str(old), 20240510),
+        ("3", "7", "NEW", None, "2024-05-10-00", str(old), 20240510), ("4", "7", "DONE", None, None, str(old), 20240510),
+        ("4", "7", "SENT", None, None, str(new), 20240511), ("5", "7", "NEW", None, None, str(old), 20240510),
+        (None, "7", "NEW", None, None, None, 20240510)], key=repr)

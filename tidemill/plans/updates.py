silent_source_changes: rows to reload are read from the source once

Symptom: reloading silently changed rows read the whole source table four times after the changes had been found.
Evidence: the quarantine, the new landing rows and both lookups of their keys each joined the source with the found keys again; over ten times sf0.1 the query read 13,009,186 rows, with 11 merge joins in its plans.
Fix: the rows to reload are written to a work folder once, and all later steps read them there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1367 -> 947 s, shuffle 2.75 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 5.46 -> 4.22 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 14296 -> 7238 s, shuffle 23.88 -> 22.90 GB, spill 0.00 -> 0.00 GB, read 33.29 -> 25.35 GB, longest task 112 -> 108 s, peak JVM execution memory of a task 587 -> 587 MB; with hot keys, at 1 GB of input CPU 1451 -> 746 s, shuffle 2.73 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 5.46 -> 4.23 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -45,7 +45,9 @@ def reload_silent_changes(spark: SparkSession, table: str, source: DataFrame, so
     source = source.where(within(F.col(key), ranges))
     silent_changes(source, landed.where(text_within(F.col(key), ranges)), source_instant, key).write.parquet(listing)
     found = spark.read.parquet(listing)
-    rows = source.join(found.select(F.col(key).cast("long").alias(key)), key, "left_semi").select(source.columns)
+    staged = work_path(spark, "updates", new_run_id())
+    source.join(found.select(F.col(key).cast("long").alias(key)), key, "left_semi").select(source.columns).write.parquet(staged)
+    rows = spark.read.parquet(staged)           # read several times below
     untimed_rows(rows, time_columns).write.parquet(quarantine)
     timed = stringify_columns(derive_day_partition(rows, time_columns), exclude=("dt",)).where("dt IS NOT NULL")
     batch = timed.toDF(*landed.columns)
