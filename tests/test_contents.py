@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir, spark_rows
+from conftest import data_dir, read_counter, spark_rows
 from tidemill.jobs.common import read_table
 from tidemill.operators import ranges
 from tidemill.operators.contents import ContentMismatch, contents, partition_fingerprints, verified_write
@@ -76,6 +76,20 @@ def test_only_differing_ranges_are_compared(spark, tmp_path, monkeypatch):
     assert {tuple(r) for r in diff_by_ranges(source, landed, rows_per_range=100).collect()} == {("500", "updated"), ("700000", "updated"), ("705", "inserted")}
 
 
+def test_a_gap_in_the_keys_takes_no_further_reads(spark):
+    jump = 10 ** 12
+    rows = spark.range(2000).selectExpr(f"id % 1000 + id div 1000 * {jump} as id", "'x' as update_time")
+    landed = rows.selectExpr("cast(id as string) id", "IF(id % 50 = 7, NULL, update_time) update_time", "1 dt")
+    source, read = read_counter(rows)
+    found = differing_ranges(source, landed, rows_per_range=100)
+    assert read.value == 3 * 2000               # the bounds, and two rounds of sums
+    assert all(any(a <= i + start <= b for a, b in found) for i in range(7, 1000, 50) for start in (0, jump))
+    assert sum(b - a + 1 for a, b in found) < 1000
+    hot = spark.range(500).selectExpr("'7' id", "cast(id as string) update_time", "1 dt")       # one key that no split makes smaller
+    assert any(a <= 7 <= b for a, b in differing_ranges(rows, landed.union(hot), rows_per_range=100))
+
+
 def test_joined_ranges_close_the_smallest_gaps():
+    assert joined_up([(0, 9), (2, 3), (20, 21)], 9) == [(0, 9), (20, 21)]
     assert joined_up([(0, 1), (2, 3), (10, 11), (14, 15), (99, 99)], 9) == [(0, 3), (10, 11), (14, 15), (99, 99)]
     assert joined_up([(0, 1), (10, 11), (14, 15), (99, 99)], 2) == [(0, 15), (99, 99)]

@@ -7,6 +7,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
+from conftest import read_counter
 from tidemill.functions.times import TimeColumn, epoch_ms
 from tidemill.plans.updates import apply_changes, reload_silent_changes
 from tidemill.sinks.tables import TableSpec, create_table, overwrite_partitions
@@ -54,18 +55,6 @@ def test_changes_move_replace_and_remove_rows(spark, tmp_path):
     assert not again.removed and not again.added and {tuple(r) for r in spark.table(table).collect()} == want
 
 
-def read_counter(df):
-    """The table, and an accumulator that counts its rows each time they are read."""
-    read = df.sparkSession.sparkContext.accumulator(0)
-
-    def counted(batches):
-        for batch in batches:
-            read.add(batch.num_rows)
-            yield batch
-
-    return df.mapInArrow(counted, df.schema), read
-
-
 def test_silent_changes_are_reloaded_from_one_read(spark, tmp_path):
     old, new = MAY_10 + 5, MAY_10 + DAY
     table = landing(spark, tmp_path, [

silent_source_changes: gaps in the keys take no further reads

Symptom: comparing the source with the landing table by key ranges read both tables in full more often than needed.
Evidence: ids jump from about a million to billions, so nearly all rows stayed in one range until it had been split twice; over ten times sf0.1 the query read 9,413,282 rows and took 888 CPU seconds a GB.
Fix: each round of sums also tells the first and last key that a range holds, and the next split goes by these.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1367 -> 947 s, shuffle 2.75 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 5.46 -> 4.22 GB, longest task 20 -> 16 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 14296 -> 7238 s, shuffle 23.88 -> 22.90 GB, spill 0.00 -> 0.00 GB, read 33.29 -> 25.35 GB, longest task 112 -> 108 s, peak JVM execution memory of a task 587 -> 587 MB; with hot keys, at 1 GB of input CPU 1451 -> 746 s, shuffle 2.73 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 5.46 -> 4.23 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -41,7 +41,7 @@ def joined_up(ranges: list[tuple[int, int]], most: int) -> list[tuple[int, int]]
     out = ranges[:1]
     for low, high in ranges[1:]:
         if low - out[-1][1] <= closed:
-            out[-1] = (out[-1][0], high)
+            out[-1] = (out[-1][0], max(out[-1][1], high))
         else:
             out.append((low, high))
     return out
@@ -52,7 +52,9 @@ def differing_ranges(source: DataFrame, landed: DataFrame, key: str = "id", part
     """Key ranges in which a source and its text landing table do not hold the same rows.
 
     Ranges are split until one holds at most ``rows_per_range`` rows, or too many
-    differ.  Landed rows whose key is not written as a plain integer belong to no range.
+    differ.  They are split by where their keys lie, so that gaps in the keys take no
+    further reads.  Landed rows whose key is not written as a plain integer belong to
+    no range.
     """
     columns = [c for c in landed.columns if c != partition]
     new = source.select(F.col(key).alias("__key"), *[value_text(F.col(f"`{f.name}`"), f.dataType).alias(c) for f, c in zip(source.schema.fields, columns)])
@@ -68,15 +70,19 @@ def differing_ranges(source: DataFrame, landed: DataFrame, key: str = "id", part
         width = -(-width // SPLITS)
         number = F.call_function("div", F.col("__key") - low, F.lit(width))
         filters = joined_up(open_, MOST_FILTERS)
-        sums = [df.where(within(F.col("__key"), filters)).groupBy(number.alias("__range")).agg(*content_sums(text)) for df in (new, old)]
+        held = F.min("__key").alias("first"), F.max("__key").alias("last")
+        sums = [df.where(within(F.col("__key"), filters)).groupBy(number.alias("__range")).agg(*held, *content_sums(text)) for df in (new, old)]
         mine, theirs = (s.select("__range", F.struct(*s.columns[1:]).alias(side)) for s, side in zip(sums, ("mine", "theirs")))
         found = (mine.join(theirs, "__range", "full").where(~F.col("mine").eqNullSafe(F.col("theirs")))
-                 .select("__range", F.greatest("mine.rows", "theirs.rows").alias("rows")).limit(MOST_RANGES + 1).collect())
+                 .select("__range", F.greatest("mine.rows", "theirs.rows").alias("rows"),
+                         F.least("mine.first", "theirs.first").alias("first"), F.greatest("mine.last", "theirs.last").alias("last"))
+                 .limit(MOST_RANGES + 1).collect())
         if len(found) > MOST_RANGES:
             break
         parts = [((low + r["__range"] * width, low + (r["__range"] + 1) * width - 1), r["rows"]) for r in found]
         done += [p for p, rows in parts if rows <= rows_per_range]
         open_ = [p for p, rows in parts if rows > rows_per_range]
+        width = max((r["last"] - r["first"] + 1 for r in found if r["rows"] > rows_per_range), default=1)
     return joined_up(done + open_, MOST_FILTERS) if done or open_ else []
 
 
