@@ -32,3 +32,20 @@ def test_records_of_another_width_stop_the_read(spark, tmp_path):
         read_dump(spark, str(tmp_path / "dump"), ["id", "a"]).collect()
     write_dump(spark.createDataFrame([], "id long, a string"), str(tmp_path / "empty"))
     assert read_dump(spark, str(tmp_path / "empty"), ["id", "a"]).collect() == []
+
+
+def test_text_is_read_again_only_for_records_cut_by_a_border(spark, tmp_path):
+    scans = lambda df: df._jdf.queryExecution().executedPlan().toString().count("FileScan text")
+    with session_conf(spark, {"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.files.openCostInBytes": "1"}):
+        for name, text, most in (("plain", "one line", 1), ("broken", "two\nlines" * 9, 2)):
+            want = [(str(i), text) for i in range(2000)]
+            write_dump(spark.createDataFrame(want, "id string, a string").coalesce(1), str(tmp_path / name))
+            df = read_dump(spark, str(tmp_path / name), ["id", "a"])
+            assert scans(df) == most
+            assert sorted(map(tuple, df.collect())) == sorted(want)
+
+
+def test_a_dump_that_ends_within_a_record_stops_the_read(spark, tmp_path):
+    (tmp_path / "short").write_text('1,"a"\n2,"b')                 # cut off on purpose
+    with pytest.raises(Exception):
+        read_dump(spark, str(tmp_path / "short"), ["id", "a"]).collect()

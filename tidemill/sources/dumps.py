@@ -115,30 +115,37 @@ def read_dump(spark: SparkSession, path: str, names: list[str]) -> DataFrame:
     lines = spark.read.option("lineSep", "\n").text(path).select("value", F.xxhash64(file, start).alias("piece"), file.alias("file"), start.alias("start"))
     quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
     before = F.sum("quotes").over(Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1))
-    counted = lines.groupBy("file", "start", "piece").agg(F.sum(quotes).alias("quotes")).withColumn("before", before)
-    inside = {r["piece"]: (r["before"] or 0) % 2 == 1 for r in counted.collect()}           # one entry a piece
-    shared = spark.sparkContext.broadcast(inside)
+    counted = lines.groupBy("file", "start", "piece").agg(F.sum(quotes).alias("quotes")).withColumn("before", before).collect()
+    inside = {r["piece"]: (r["before"] or 0) % 2 == 1 for r in counted}                     # one entry a piece
+    # only pieces that begin or end within quotes hold parts of a record
+    places = {r["piece"]: (r["file"], r["start"]) for r in counted if inside[r["piece"]] or r["quotes"] % 2 == 1}
+    shared = spark.sparkContext.broadcast((inside, places))
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (as_columns(text, names) for _, kind, text in cut_pieces(batches, shared.value) if kind == WHOLE)
+        return (as_columns(text, names) for _, kind, text in cut_pieces(batches, shared.value[0]) if kind == WHOLE)
 
     def others(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece, kind, text in cut_pieces(batches, shared.value):
+        inside, places = shared.value
+        for piece, kind, text in cut_pieces(batches, inside):
             if kind != WHOLE:
-                yield pa.RecordBatch.from_pydict({"piece": [piece], "kind": [kind], "text": [text.decode()]})
+                file, start = places[piece]
+                yield pa.RecordBatch.from_pydict({"file": [file], "start": [start], "kind": [kind], "text": [text.decode()]})
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (as_columns("".join(b.column("text").to_pylist()).encode(), names) for b in batches if b.num_rows)
 
     schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
     pieces = lines.select("value", "piece")
+    records = pieces.mapInArrow(whole, schema)
+    if not places:
+        return records
     # a beginning and the ends after it make one record; there are two at most for each piece
     in_order = Window.partitionBy("file").orderBy("start", "kind")
-    cut = (pieces.mapInArrow(others, "piece long, kind long, text string").join(counted.select("piece", "file", "start"), "piece")
+    cut = (pieces.where(F.col("piece").isin(list(places))).mapInArrow(others, "file string, start long, kind long, text string")
            .withColumn("record", F.sum((F.col("kind") == BEGINNING).cast("int")).over(in_order)))
     parts = F.array_sort(F.collect_list(F.struct("start", "kind", "text")))
-    records = cut.groupBy("file", "record").agg(F.array_join(F.transform(parts, lambda p: p["text"]), "").alias("text"))
-    return pieces.mapInArrow(whole, schema).unionByName(records.select("text").mapInArrow(joined, schema))
+    cut_records = cut.groupBy("file", "record").agg(F.array_join(F.transform(parts, lambda p: p["text"]), "").alias("text"))
+    return records.unionByName(cut_records.select("text").mapInArrow(joined, schema))
 
 
 @dataclass(frozen=True)
